@@ -96,3 +96,29 @@ def transfer_amount_transcendental(spark: SparkSession, root: str) -> DataFrame:
         F.radians(x).alias("radians_x"),
         F.pi().alias("pi_value"),
     )
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+ACCOUNT_TRANSFERS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM transfers),
+v AS (SELECT * FROM t WHERE from_account IN (SELECT account_id FROM accounts)
+        AND to_account IN (SELECT account_id FROM accounts) AND from_account <> to_account AND amount > 0),
+legs AS (SELECT from_account AS account_id, -amount AS delta FROM v UNION ALL SELECT to_account, amount FROM v),
+net AS (SELECT account_id, sum(delta) AS net FROM legs GROUP BY 1)
+SELECT a.account_id, a.balance AS balance_before, CAST(a.balance + coalesce(net.net, 0) AS DECIMAL(18,2)) AS balance_after
+FROM accounts a LEFT JOIN net USING (account_id)
+"""
+
+TRANSFER_AMOUNT_TRANSCENDENTAL_SQL = """
+SELECT transfer_id,
+       CASE WHEN x >= 0 THEN sqrt(x) END AS sqrt_x, CASE WHEN x > 0 THEN ln(x) END AS ln_x,
+       CASE WHEN x > 0 THEN log10(x) END AS log10_x, CASE WHEN x > 0 THEN log2(x) END AS log2_x,
+       CASE WHEN x > 0 THEN ln(x) / ln(3) END AS log3_x, exp(x / 100000) AS exp_scaled,
+       sin(x) AS sin_x, cos(x) AS cos_x, tan(x) AS tan_x, atan(x) AS atan_x, atan2(x, 1000) AS atan2_x,
+       CASE WHEN abs(x / 10000) <= 1 THEN asin(x / 10000) END AS asin_scaled,
+       CASE WHEN abs(x / 10000) <= 1 THEN acos(x / 10000) END AS acos_scaled,
+       CASE WHEN x <> 0 THEN cos(x) / sin(x) END AS cot_x, degrees(x / 1000) AS degrees_x, radians(x) AS radians_x,
+       pi() AS pi_value
+FROM (SELECT transfer_id, CAST(amount AS DOUBLE) AS x FROM transfers) t
+"""

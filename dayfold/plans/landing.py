@@ -175,3 +175,126 @@ def manifest_record_reconciliation(spark: SparkSession, root: str) -> DataFrame:
             (F.col("total_records") == found).alias("matches"),
         )
     )
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+_READABLE_SQL = "coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)"
+_DOC_SQL = f"CAST(CASE WHEN {_READABLE_SQL} THEN body END AS JSON)"
+
+UNREADABLE_DOCUMENTS_SQL = f"""
+SELECT file_id, dataset, member FROM landed_files
+WHERE NOT member LIKE '%/' AND NOT {_READABLE_SQL}
+"""
+
+_RECORDS_SQL = f"""
+SELECT file_id, CAST(i AS INTEGER) AS record_index, json_extract(body, '$.results[' || i || ']') AS r
+FROM (
+  SELECT file_id, doc AS body, unnest(range(CAST(coalesce(json_array_length(doc, '$.results'), 0) AS BIGINT))) AS i
+  FROM (SELECT file_id, {_DOC_SQL} AS doc FROM landed_files
+        WHERE dataset = '{{dataset}}' AND NOT member LIKE '%/') d
+  WHERE doc IS NOT NULL
+) t
+"""
+
+LANDED_SHORTAGE_RECORDS_SQL = f"""
+SELECT file_id, record_index, r->>'drug_name' AS drug_name, r->>'ndc' AS ndc,
+       r->>'manufacturer_name' AS manufacturer_name, r->>'status' AS status, r->>'shortage_reason' AS shortage_reason,
+       CAST(r->'related_treatments' AS VARCHAR[]) AS related_treatments, r->>'first_reported_date' AS first_reported_date
+FROM ({_RECORDS_SQL.format(dataset='shortages')}) x
+"""
+
+APPLICATION_RECORDS_SQL = f"""
+SELECT file_id, record_index, r->>'application_number' AS application_number, r->>'sponsor_name' AS sponsor_name,
+       CAST(coalesce(json_array_length(r, '$.products'), 0) AS INTEGER) AS product_count,
+       CAST(coalesce(json_array_length(r, '$.submissions'), 0) AS INTEGER) AS submission_count
+FROM ({_RECORDS_SQL.format(dataset='applications')}) x
+"""
+
+APPLICATION_SUBMISSIONS_SQL = f"""
+SELECT file_id, record_index, r->>'application_number' AS application_number,
+       s->>'submission_type' AS submission_type, s->>'submission_number' AS submission_number,
+       s->>'submission_status' AS submission_status,
+       CASE WHEN regexp_full_match(s->>'submission_status_date', '[0-9]{{8}}')
+            THEN CAST(try_strptime(s->>'submission_status_date', '%Y%m%d') AS DATE) END AS status_date
+FROM (SELECT *, unnest(CAST(r->'submissions' AS JSON[])) AS s
+      FROM ({_RECORDS_SQL.format(dataset='applications')}) x) y
+"""
+
+APPLICATION_PRODUCTS_OUTER_SQL = f"""
+SELECT file_id, record_index, r->>'application_number' AS application_number,
+       CAST(CASE WHEN n > 0 THEN k END AS INTEGER) AS product_index,
+       p->>'product_number' AS product_number, p->>'dosage_form' AS dosage_form,
+       p->>'marketing_status' AS marketing_status,
+       CAST(CASE WHEN n > 0 THEN coalesce(json_array_length(p, '$.active_ingredients'), 0) END AS INTEGER)
+           AS ingredient_count
+FROM (
+  SELECT *, CASE WHEN n > 0 THEN json_extract(r, '$.products[' || k || ']') END AS p
+  FROM (
+    SELECT *, unnest(CASE WHEN n > 0 THEN range(CAST(n AS BIGINT)) ELSE [0] END) AS k
+    FROM (SELECT *, coalesce(json_array_length(r, '$.products'), 0) AS n
+          FROM ({_RECORDS_SQL.format(dataset='applications')}) x) y
+  ) z
+) w
+"""
+
+STACKED_DOCUMENT_RECORDS_SQL = f"""
+SELECT 'shortages' AS dataset, file_id, record_index, r->>'drug_name' AS drug_name,
+       r->>'manufacturer_name' AS manufacturer_name, r->>'status' AS status,
+       NULL AS application_number, NULL AS sponsor_name
+FROM ({_RECORDS_SQL.format(dataset='shortages')}) a
+UNION ALL
+SELECT 'applications', file_id, record_index, NULL, NULL, NULL, r->>'application_number', r->>'sponsor_name'
+FROM ({_RECORDS_SQL.format(dataset='applications')}) b
+"""
+
+INGEST_SUMMARY_SQL = """
+WITH l AS (SELECT dataset, export_date,
+                  list_sort(list_distinct(list(member) FILTER (WHERE NOT member LIKE '%/'))) AS files
+           FROM landed_files GROUP BY 1, 2),
+m AS (SELECT endpoint AS dataset, export_date, sum(total_records) AS declared FROM export_manifest GROUP BY 1, 2)
+SELECT coalesce(l.dataset, m.dataset) AS dataset, CAST(coalesce(l.export_date, m.export_date) AS DATE) AS export_date,
+       coalesce(l.files, []::VARCHAR[]) AS files, CAST(len(coalesce(l.files, []::VARCHAR[])) AS INTEGER) AS file_count,
+       CAST(m.declared AS BIGINT) AS declared_records
+FROM l FULL OUTER JOIN m ON l.dataset = m.dataset AND l.export_date = m.export_date
+"""
+
+MANIFEST_ARCHIVES_SQL = """
+SELECT endpoint, CAST(export_date AS DATE) AS export_date, file, total_records FROM export_manifest m
+WHERE export_date = (SELECT max(export_date) FROM export_manifest x WHERE x.endpoint = m.endpoint)
+"""
+
+BRONZE_LANDING_SQL = """
+SELECT dataset, CAST(export_date AS DATE) AS export_date, archive, member, body AS content FROM (
+  SELECT *, row_number() OVER (PARTITION BY dataset, export_date, archive, member
+                               ORDER BY landed_at DESC, file_id DESC) AS rn
+  FROM landed_files WHERE NOT member LIKE '%/' AND archive IN (SELECT file FROM export_manifest)
+) t WHERE rn = 1
+"""
+
+MANIFEST_RECORD_RECONCILIATION_SQL = f"""
+WITH f AS (SELECT * FROM landed_files WHERE NOT member LIKE '%/'),
+good AS (
+  SELECT archive, sum(coalesce(json_array_length(doc, '$.results'), 0)) AS found FROM (
+    SELECT *, row_number() OVER (PARTITION BY archive, member ORDER BY landed_at DESC, file_id DESC) AS rn
+    FROM (SELECT *, {_DOC_SQL} AS doc FROM f) r WHERE doc IS NOT NULL) g
+  WHERE rn = 1 GROUP BY archive),
+bad AS (SELECT archive, count(DISTINCT member) AS n FROM f WHERE NOT {_READABLE_SQL} GROUP BY archive)
+SELECT m.listing_id, m.file, m.total_records, CAST(coalesce(good.found, 0) AS BIGINT) AS found_records,
+       coalesce(bad.n, 0) AS unreadable_members, m.total_records = coalesce(good.found, 0) AS matches
+FROM export_manifest m LEFT JOIN good ON good.archive = m.file LEFT JOIN bad ON bad.archive = m.file
+"""
+
+DOCUMENT_FIELD_PROFILE_SQL = f"""
+WITH r AS ({_RECORDS_SQL.format(dataset='applications')}),
+n AS (SELECT count(*) AS total FROM r)
+SELECT c AS column_name, k AS non_null_count, (SELECT total FROM n) AS total_rows FROM (
+  SELECT 'application_number' AS c, count(r->>'application_number') AS k FROM r
+  UNION ALL SELECT 'sponsor_name', count(r->>'sponsor_name') FROM r
+  UNION ALL SELECT 'labeling.brand_name', count(r->'labeling'->'brand_name') FROM r
+  UNION ALL SELECT 'labeling.generic_name', count(r->'labeling'->'generic_name') FROM r
+  UNION ALL SELECT 'labeling.manufacturer_name', count(r->'labeling'->'manufacturer_name') FROM r
+  UNION ALL SELECT 'products', count(r->'products') FROM r
+  UNION ALL SELECT 'submissions', count(r->'submissions') FROM r
+) x
+"""

@@ -335,3 +335,151 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("rule_name", F.coalesce("violating_rows", F.lit(0)).cast("bigint").alias("violating_rows"))
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+ORDERS_MISSING_TOTALS_SQL = """
+SELECT order_id, false AS has_total, 1 AS rows FROM retail_orders WHERE order_total IS NULL
+UNION ALL SELECT NULL, true, count(order_total) FROM retail_orders
+"""
+LARGE_OPEN_ORDERS_SQL = """
+SELECT order_id, customer_id, order_status, order_total FROM retail_orders
+WHERE order_total > 1000 AND (order_status = 'PENDING' OR order_status = 'PROCESSING') AND NOT customer_id = 7
+"""
+DISTINCT_ORDER_STATUSES_SQL = "SELECT DISTINCT order_status FROM retail_orders"
+CUSTOMER_ORDER_SUMMARY_SQL = """
+SELECT customer_id, count(*) AS orders, sum(order_total) AS spent, CAST(avg(order_total) AS DOUBLE) AS avg_total,
+       max(order_total) AS max_total, min(order_total) AS min_total, min(order_date) AS first_order,
+       max(order_date) AS last_order, count(DISTINCT order_status) AS statuses
+FROM retail_orders GROUP BY customer_id
+"""
+DAILY_ORDER_REVENUE_SQL = """
+SELECT order_date, revenue, orders, CAST(sum(revenue) OVER (ORDER BY order_date) AS DECIMAL(32,2)) AS running_revenue
+FROM (SELECT order_date, CAST(sum(quantity * item_price) AS DECIMAL(22,2)) AS revenue,
+             count(DISTINCT order_id) AS orders
+      FROM retail_order_items GROUP BY order_date) d
+"""
+ORDER_RECONCILIATION_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders),
+l AS (SELECT order_id, order_date AS day, count(*) AS lines, CAST(sum(quantity * item_price) AS DECIMAL(22,2)) AS total
+      FROM retail_order_items GROUP BY 1, 2)
+SELECT o.order_id, o.order_total, l.lines, l.total AS lines_total,
+       CAST(o.order_total - l.total AS DECIMAL(23,2)) AS difference, o.order_total - l.total = 0 AS matches
+FROM o JOIN l ON o.order_id = l.order_id AND strftime(o.order_date, '%Y-%m-%d') = l.day
+"""
+ORDERS_WITH_ITEMS_SQL = """
+SELECT * FROM retail_orders o WHERE EXISTS (SELECT 1 FROM retail_order_items i WHERE i.order_id = o.order_id)
+"""
+ORDERS_WITHOUT_ITEMS_SQL = """
+SELECT * FROM retail_orders o WHERE NOT EXISTS (SELECT 1 FROM retail_order_items i WHERE i.order_id = o.order_id)
+"""
+ORDER_PAGE_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY order_date, order_id) AS position, order_id, order_date, order_status, order_total
+  FROM retail_orders
+) t WHERE position BETWEEN 101 AND 150
+"""
+ORDERS_BY_VALUE_SQL = """
+SELECT row_number() OVER (ORDER BY order_total DESC NULLS LAST, order_id) AS position, order_id, order_total
+FROM retail_orders
+"""
+ORDER_TEXT_FORMATTING_SQL = """
+SELECT order_id, 'ORD-' || order_id AS order_label, total_text,
+       CAST(coalesce(list_position(['PENDING', 'PROCESSING', 'COMPLETE', 'CLOSED'], order_status), 0) AS INTEGER)
+           AS status_field,
+       CAST(CASE WHEN order_status IS NULL THEN NULL
+                 ELSE coalesce(list_position(['PENDING', 'PROCESSING', 'ON_HOLD'], order_status), 0) END AS INTEGER)
+           AS status_in_set,
+       CASE WHEN length(c) >= 2 THEN left(c, 1) || '***' || substr(c, 5) ELSE c END AS masked_customer,
+       CAST(CASE WHEN order_status < 'PENDING' THEN -1 WHEN order_status > 'PENDING' THEN 1
+                 WHEN order_status = 'PENDING' THEN 0 END AS INTEGER) AS status_cmp,
+       CAST(CASE WHEN order_status = '' THEN 0 ELSE unicode(order_status) END AS INTEGER) AS first_code,
+       concat_ws(' | ', order_status, total_text) AS summary
+FROM (SELECT *, CAST(customer_id AS VARCHAR) AS c,
+             CASE WHEN order_total IS NOT NULL THEN format('{:,.2f}', order_total) END AS total_text
+      FROM retail_orders) t
+"""
+LINE_AMOUNT_MATH_SQL = """
+SELECT order_item_id, CAST(quantity * item_price AS DECIMAL(21,2)) AS line_amount,
+       CAST(abs(quantity) AS INTEGER) AS abs_quantity, CAST(sign(quantity) AS INTEGER) AS quantity_sign,
+       CAST(ceil(item_price) AS BIGINT) AS price_ceil, CAST(floor(item_price) AS BIGINT) AS price_floor,
+       CAST(round(item_price, 1) AS DECIMAL(11,1)) AS price_round1,
+       CAST(trunc(item_price * 10) / 10 AS DECIMAL(11,1)) AS price_trunc1,
+       CAST(quantity % 3 AS INTEGER) AS quantity_mod3,
+       CAST(CASE WHEN quantity <> 0 THEN trunc(item_price / quantity) END AS BIGINT) AS price_div_qty,
+       CAST(greatest(quantity, 1) AS INTEGER) AS at_least_one, CAST(least(quantity, 3) AS INTEGER) AS at_most_three,
+       pow(CAST(item_price AS DOUBLE), 2) AS price_squared
+FROM retail_order_items
+"""
+ORDER_CALENDAR_PARTS_SQL = """
+SELECT order_id, CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(month(d) AS INTEGER) AS month, monthname(d) AS month_name, CAST(day(d) AS INTEGER) AS day,
+       dayname(d) AS day_name, CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week,
+       CAST((dayofweek(d) + 6) % 7 AS INTEGER) AS weekday, CAST(dayofyear(d) AS INTEGER) AS day_of_year,
+       CAST(weekofyear(d) AS INTEGER) AS iso_week, CAST(isoyear(d) * 100 + weekofyear(d) AS INTEGER) AS iso_yearweek,
+       CAST((dayofyear(d) + 7 - (dayofweek(d) + 1)) // 7 AS INTEGER) AS sunday_week,
+       last_day(d) AS last_day, CAST(d - DATE '0001-01-01' + 366 AS INTEGER) AS to_days,
+       strftime(d, '%A, %B %d, %Y') AS long_date
+FROM (SELECT order_id, CAST(order_date AS DATE) AS d FROM retail_orders) t
+"""
+ORDER_DATE_ARITHMETIC_SQL = """
+SELECT order_id, CAST(d + 10 AS DATE) AS plus_10_days, CAST(d - INTERVAL 1 MONTH AS DATE) AS minus_1_month,
+       CAST(DATE '2024-06-30' - d AS INTEGER) AS days_to_end, p AS period,
+       CAST(strftime(make_date(p // 100, p % 100, 1) + INTERVAL 3 MONTH, '%Y%m') AS INTEGER) AS period_plus_3,
+       CAST((2024 - p // 100) * 12 + 6 - p % 100 AS INTEGER) AS months_to_june,
+       CAST(make_date(year(d), 1, 1) + 99 AS DATE) AS makedate_100, CAST(d + 1 AS DATE) AS next_day_from_number,
+       order_date + INTERVAL 36 HOUR AS ts_plus_36h
+FROM (SELECT order_id, order_date, CAST(order_date AS DATE) AS d,
+             CAST(year(order_date) * 100 + month(order_date) AS INTEGER) AS p FROM retail_orders) t
+"""
+LINE_NUMBER_CONVERSIONS_SQL = """
+SELECT order_item_id, bin(product_id) AS product_bin,
+       CASE WHEN product_id = 0 THEN '0' ELSE
+         ltrim(concat_ws('', list_transform(range(20, -1, -1), lambda k: CAST((product_id // CAST(pow(8, k) AS BIGINT)) % 8 AS VARCHAR))), '0')
+       END AS product_oct,
+       upper(hex(product_id)) AS product_hex, CAST(quantity AS VARCHAR) AS quantity_text,
+       CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) END AS order_day,
+       CAST(item_price AS VARCHAR) AS price_text
+FROM retail_order_items
+"""
+ORPHAN_ITEMS_CHECK_SQL = """
+SELECT 'item_order' AS relation, order_item_id AS child_id, order_id AS parent_key FROM retail_order_items i
+WHERE order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM retail_orders o WHERE o.order_id = i.order_id)
+UNION ALL
+SELECT 'employee_department', employee_id, department_id FROM employees e
+WHERE department_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM departments d WHERE d.department_id = e.department_id)
+"""
+BUSINESS_RULE_CHECK_SQL = """
+SELECT 'item_quantity_positive' AS rule_name, order_item_id AS row_id FROM retail_order_items WHERE NOT (quantity > 0)
+UNION ALL SELECT 'item_price_positive', order_item_id FROM retail_order_items WHERE NOT (item_price > 0)
+UNION ALL SELECT 'transfer_amount_positive', transfer_id FROM transfers WHERE NOT (amount > 0)
+UNION ALL SELECT 'transfer_distinct_accounts', transfer_id FROM transfers WHERE NOT (from_account <> to_account)
+"""
+QUALITY_REPORT_SQL = """
+SELECT 'employee_pk' AS rule_name, count(*) AS violating_rows FROM employees
+  WHERE employee_id IS NULL OR employee_id IN (SELECT employee_id FROM employees GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'employee_email_unique', count(*) FROM employees
+  WHERE email IN (SELECT email FROM employees WHERE email IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'employee_name_not_null', count(*) FROM employees WHERE name IS NULL
+UNION ALL SELECT 'employee_department_fk', count(*) FROM employees e
+  WHERE department_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM departments d WHERE d.department_id = e.department_id)
+UNION ALL SELECT 'employee_salary_positive', count(*) FROM employees WHERE NOT (salary > 0)
+UNION ALL SELECT 'order_pk', count(*) FROM retail_orders
+  WHERE order_id IN (SELECT order_id FROM retail_orders GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'item_order_fk', count(*) FROM retail_order_items i
+  WHERE NOT EXISTS (SELECT 1 FROM retail_orders o WHERE o.order_id = i.order_id)
+UNION ALL SELECT 'item_quantity_positive', count(*) FROM retail_order_items WHERE NOT (quantity > 0)
+UNION ALL SELECT 'account_balance_not_null', count(*) FROM accounts WHERE balance IS NULL
+UNION ALL SELECT 'transfer_amount_positive', count(*) FROM transfers WHERE NOT (amount > 0)
+"""
+ORDER_TIME_OF_DAY_SQL = """
+SELECT order_id, CAST(hour(order_date) AS INTEGER) AS hour, CAST(minute(order_date) AS INTEGER) AS minute,
+       CAST(second(order_date) AS INTEGER) AS second, CAST(microsecond(order_date) % 1000000 AS INTEGER) AS microsecond,
+       tod AS time_of_day, CAST(floor(epoch(tod)) AS BIGINT) AS seconds_of_day,
+       to_seconds(CAST(floor(epoch(tod)) AS BIGINT) + 90) AS from_seconds, tod - INTERVAL 12 HOUR AS gap_to_noon,
+       order_date + INTERVAL 90 MINUTE AS plus_90_min, order_date - INTERVAL 30500 MILLISECOND AS minus_30_5_s,
+       strftime(order_date, '%H:%M:%S') AS time_text
+FROM (SELECT *, order_date - CAST(CAST(order_date AS DATE) AS TIMESTAMP) AS tod FROM retail_orders) t
+"""

@@ -362,3 +362,263 @@ def ndc_text_parts(spark: SparkSession, root: str) -> DataFrame:
             ),
         ).alias("normalized"),
     )
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+# Set-based statements of what the jobs above return, used by the tests as an
+# independent check.  Tables are views named after the data-set tables.
+
+def _iso(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) END")
+
+
+SHORTAGE_KEY_SQL = (
+    "md5(lower(coalesce(drug_name, 'None') || '_' || coalesce(manufacturer_name, 'None') "
+    "|| '_' || coalesce(ndc, 'None')))"
+)
+
+SNAPSHOTS_SQL = f"""
+SELECT shortage_id, drug_name, ndc, manufacturer_name, status, shortage_reason, related_treatments,
+       first_reported_date, estimated_resolution_date, actual_resolution_date, export_date
+FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY export_date, shortage_id
+      ORDER BY first_reported_date DESC NULLS LAST, status DESC NULLS LAST, shortage_reason DESC NULLS LAST,
+               estimated_resolution_date DESC NULLS LAST, actual_resolution_date DESC NULLS LAST,
+               drug_name DESC NULLS LAST, manufacturer_name DESC NULLS LAST, ndc DESC NULLS LAST,
+               related_treatments DESC NULLS LAST) AS pick
+  FROM (
+    SELECT CAST(export_date AS DATE) AS export_date, {SHORTAGE_KEY_SQL} AS shortage_id,
+           drug_name, ndc, manufacturer_name, status, shortage_reason, related_treatments,
+           {_iso('first_reported_date')} AS first_reported_date,
+           {_iso('estimated_resolution_date')} AS estimated_resolution_date,
+           {_iso('actual_resolution_date')} AS actual_resolution_date
+    FROM shortage_feed
+  ) keyed
+) ranked
+WHERE pick = 1
+"""
+
+SILVER_SQL = f"""
+WITH snap AS ({SNAPSHOTS_SQL}),
+prev AS (SELECT * REPLACE (CAST(export_date + 1 AS DATE) AS export_date) FROM snap),
+dates AS (SELECT DISTINCT export_date FROM snap)
+SELECT coalesce(c.shortage_id, p.shortage_id) AS shortage_id,
+       CASE WHEN c.shortage_id IS NOT NULL THEN c.drug_name ELSE p.drug_name END AS drug_name,
+       CASE WHEN c.shortage_id IS NOT NULL THEN c.ndc ELSE p.ndc END AS ndc,
+       CASE WHEN c.shortage_id IS NOT NULL THEN c.manufacturer_name ELSE p.manufacturer_name END AS manufacturer_name,
+       CASE WHEN c.shortage_id IS NOT NULL THEN c.status ELSE p.status END AS status,
+       CASE WHEN c.shortage_id IS NOT NULL THEN c.shortage_reason ELSE p.shortage_reason END AS shortage_reason,
+       CASE WHEN c.shortage_id IS NOT NULL THEN c.related_treatments ELSE p.related_treatments END AS related_treatments,
+       CASE WHEN c.shortage_id IS NOT NULL THEN c.first_reported_date ELSE p.first_reported_date END AS first_reported_date,
+       CASE WHEN c.shortage_id IS NOT NULL THEN c.estimated_resolution_date ELSE p.estimated_resolution_date END
+           AS estimated_resolution_date,
+       CASE WHEN c.shortage_id IS NOT NULL THEN c.actual_resolution_date ELSE p.actual_resolution_date END
+           AS actual_resolution_date,
+       coalesce(c.export_date, p.export_date) AS export_date,
+       CASE WHEN p.shortage_id IS NULL THEN 'new'
+            WHEN c.shortage_id IS NULL THEN 'resolved'
+            WHEN c.status IS DISTINCT FROM p.status THEN 'updated'
+            ELSE 'unchanged' END AS change_type
+FROM snap c FULL OUTER JOIN prev p ON c.shortage_id = p.shortage_id AND c.export_date = p.export_date
+WHERE coalesce(c.export_date, p.export_date) IN (SELECT export_date FROM dates)
+"""
+
+SILVER_DAILY_SNAPSHOTS_SQL = SILVER_SQL
+
+MANUFACTURER_DAILY_CHANGES_SQL = f"""
+SELECT export_date, manufacturer_name,
+       count(*) FILTER (WHERE change_type = 'new') AS new_count,
+       count(*) FILTER (WHERE change_type = 'updated') AS updated_count,
+       count(*) FILTER (WHERE change_type = 'resolved') AS resolved_count,
+       count(*) FILTER (WHERE change_type = 'unchanged') AS unchanged_count
+FROM ({SILVER_SQL}) s GROUP BY export_date, manufacturer_name
+"""
+
+SILVER_PARTITION_READ_SQL = f"""
+SELECT shortage_id, status, export_date, change_type FROM ({SILVER_SQL}) s WHERE export_date = DATE '2024-03-15'
+"""
+
+STATUS_CASE_SQL = (
+    "CASE status WHEN 'Active' THEN 1 WHEN 'Resolved' THEN 2 WHEN 'Discontinued' THEN 3 "
+    "WHEN 'PartiallyResolved' THEN 4 END"
+)
+
+GOLD_STAR_SCHEMA_SQL = f"""
+SELECT shortage_id, md5(concat_ws('_', drug_name, ndc)) AS drug_id, md5(manufacturer_name) AS manufacturer_id,
+       CAST({STATUS_CASE_SQL} AS BIGINT) AS status_id, first_reported_date, estimated_resolution_date,
+       actual_resolution_date, export_date AS last_updated_date, change_type <> 'resolved' AS is_current
+FROM ({SILVER_SQL}) s
+WHERE drug_name IS NOT NULL AND ndc IS NOT NULL AND manufacturer_name IS NOT NULL AND {STATUS_CASE_SQL} IS NOT NULL
+"""
+
+FACT_REJECTS_SQL = f"""
+SELECT export_date, shortage_id, status,
+       CASE WHEN drug_name IS NULL THEN 'null_drug_name' WHEN ndc IS NULL THEN 'null_ndc'
+            WHEN manufacturer_name IS NULL THEN 'null_manufacturer' ELSE 'unknown_status' END AS reason
+FROM ({SILVER_SQL}) s
+WHERE drug_name IS NULL OR ndc IS NULL OR manufacturer_name IS NULL OR {STATUS_CASE_SQL} IS NULL
+"""
+
+DRUG_DIMENSION_SQL = f"""
+SELECT drug_name, ndc,
+       coalesce(list_sort(list_distinct(flatten(list(related_treatments)))), []::VARCHAR[]) AS related_treatments,
+       md5(concat_ws('_', drug_name, ndc)) AS drug_id
+FROM ({SILVER_SQL}) s GROUP BY drug_name, ndc
+"""
+
+MANUFACTURER_DIMENSION_SQL = f"""
+SELECT DISTINCT manufacturer_name, md5(manufacturer_name) AS manufacturer_id FROM ({SILVER_SQL}) s
+"""
+
+CURRENT_SHORTAGES_SQL = f"""
+SELECT shortage_id, drug_name, manufacturer_name, status, first_seen_date, export_date AS last_seen_date,
+       change_type AS last_change_type, change_type <> 'resolved' AS is_open
+FROM (
+  SELECT *, min(export_date) OVER (PARTITION BY shortage_id) AS first_seen_date,
+         row_number() OVER (PARTITION BY shortage_id ORDER BY export_date DESC) AS rn
+  FROM ({SILVER_SQL}) s
+) t WHERE rn = 1
+"""
+
+STATUS_TRANSITIONS_SQL = f"""
+WITH s AS ({SILVER_SQL})
+SELECT p.status AS from_status, c.status AS to_status, count(*) AS transitions
+FROM s c JOIN s p ON c.shortage_id = p.shortage_id AND p.export_date = c.export_date - 1
+WHERE c.change_type = 'updated' AND p.change_type <> 'resolved'
+GROUP BY ALL
+"""
+
+MANUFACTURER_ACTIVE_RANKING_SQL = f"""
+SELECT * FROM (
+  SELECT last_updated_date, manufacturer_name, active_shortages,
+         CAST(rank() OVER (PARTITION BY last_updated_date ORDER BY active_shortages DESC) AS INTEGER) AS rank
+  FROM (
+    SELECT export_date AS last_updated_date, manufacturer_name, count(*) AS active_shortages
+    FROM ({SILVER_SQL}) s
+    WHERE drug_name IS NOT NULL AND ndc IS NOT NULL AND manufacturer_name IS NOT NULL
+      AND status IN ('Active', 'PartiallyResolved') AND change_type <> 'resolved'
+    GROUP BY ALL
+  ) c
+) r WHERE rank <= 10
+"""
+
+OPEN_SHORTAGE_AGE_SQL = f"""
+WITH s AS ({SILVER_SQL})
+SELECT shortage_id, manufacturer_name, first_reported_date,
+       CAST(export_date - first_reported_date AS INTEGER) AS days_open,
+       CAST(trunc((export_date - first_reported_date) / 7) AS INTEGER) AS weeks_open
+FROM s WHERE export_date = (SELECT max(export_date) FROM s) AND change_type <> 'resolved'
+"""
+
+DAILY_SNAPSHOT_TOTALS_SQL = f"""
+WITH s AS ({SILVER_SQL}),
+raw AS (SELECT CAST(export_date AS DATE) AS export_date, count(*) AS raw_rows FROM shortage_feed GROUP BY 1)
+SELECT t.export_date, shortages, resolved, drugs, manufacturers, coalesce(raw_rows, 0) AS raw_rows
+FROM (
+  SELECT export_date,
+         count(*) FILTER (WHERE change_type <> 'resolved') AS shortages,
+         count(*) FILTER (WHERE change_type = 'resolved') AS resolved,
+         count(DISTINCT CASE WHEN change_type <> 'resolved' AND drug_name IS NOT NULL AND ndc IS NOT NULL
+                             THEN [drug_name, ndc] END) AS drugs,
+         count(DISTINCT CASE WHEN change_type <> 'resolved' THEN manufacturer_name END) AS manufacturers
+  FROM s GROUP BY export_date
+) t LEFT JOIN raw USING (export_date)
+"""
+
+FIRST_LOAD_CHANGES_SQL = f"""
+WITH snap AS ({SNAPSHOTS_SQL})
+SELECT shortage_id, drug_name, manufacturer_name, ndc, status, export_date, 'new' AS change_type
+FROM snap WHERE export_date = (SELECT min(export_date) FROM snap)
+"""
+
+CHANGE_DETECTION_PAIR_SQL = f"""
+WITH snap AS ({SNAPSHOTS_SQL}),
+a AS (SELECT shortage_id, status FROM snap WHERE export_date = DATE '2024-03-01'),
+b AS (SELECT shortage_id, status FROM snap WHERE export_date = DATE '2024-03-02')
+SELECT coalesce(a.shortage_id, b.shortage_id) AS shortage_id, a.status AS status_before, b.status AS status_after,
+       CASE WHEN a.shortage_id IS NULL THEN 'new' WHEN b.shortage_id IS NULL THEN 'resolved'
+            WHEN a.status IS DISTINCT FROM b.status THEN 'updated' ELSE 'unchanged' END AS change_type
+FROM a FULL OUTER JOIN b ON a.shortage_id = b.shortage_id
+"""
+
+PREVIOUS_EXPORT_LOOKUP_SQL = """
+WITH d AS (SELECT CAST(export_date AS DATE) AS export_date, count(*) AS n FROM shortage_feed GROUP BY 1)
+SELECT d.export_date, p.export_date AS previous_date,
+       lag(d.export_date) OVER (ORDER BY d.export_date) AS latest_earlier_date,
+       coalesce(p.n, 0) AS previous_rows
+FROM d LEFT JOIN d p ON p.export_date = d.export_date - 1
+"""
+
+SHORTAGE_RECORD_KEYS_SQL = f"""
+SELECT export_date, drug_name, manufacturer_name, ndc, {SHORTAGE_KEY_SQL} AS shortage_id FROM shortage_feed
+"""
+
+SHORTAGE_DATE_PARSING_SQL = f"""
+SELECT drug_name, ndc, manufacturer_name, {_iso('first_reported_date')} AS first_reported,
+       {_iso('estimated_resolution_date')} AS estimated_resolution,
+       {_iso('actual_resolution_date')} AS actual_resolution, CAST(export_date AS DATE) AS export_date
+FROM shortage_feed
+"""
+
+REPEATED_EXPORT_KEYS_SQL = f"""
+SELECT export_date, shortage_id, count(*) AS copies,
+       count(DISTINCT [to_json([drug_name, ndc, manufacturer_name, status, shortage_reason,
+                                first_reported_date, estimated_resolution_date, actual_resolution_date]),
+                       to_json(related_treatments)]) AS distinct_versions
+FROM (SELECT *, {SHORTAGE_KEY_SQL} AS shortage_id FROM shortage_feed) f
+GROUP BY export_date, shortage_id HAVING count(*) > 1
+"""
+
+SHORTAGE_EPISODES_SQL = f"""
+WITH d AS (SELECT export_date, row_number() OVER (ORDER BY export_date) AS k
+           FROM (SELECT DISTINCT CAST(export_date AS DATE) AS export_date FROM shortage_feed)),
+p AS (SELECT DISTINCT {SHORTAGE_KEY_SQL} AS shortage_id, CAST(export_date AS DATE) AS export_date FROM shortage_feed),
+g AS (SELECT p.shortage_id, p.export_date, d.k - row_number() OVER (PARTITION BY p.shortage_id ORDER BY d.k) AS grp
+      FROM p JOIN d USING (export_date))
+SELECT shortage_id, CAST(row_number() OVER (PARTITION BY shortage_id ORDER BY min(export_date)) AS INTEGER) AS episode_no,
+       min(export_date) AS episode_start, max(export_date) AS episode_end, CAST(count(*) AS INTEGER) AS exports
+FROM g GROUP BY shortage_id, grp
+"""
+
+SHORTAGE_STATUS_HISTORY_SQL = f"""
+WITH d AS (SELECT export_date, row_number() OVER (ORDER BY export_date) AS k
+           FROM (SELECT DISTINCT CAST(export_date AS DATE) AS export_date FROM shortage_feed)),
+s AS (SELECT shortage_id, status, export_date, k FROM ({SILVER_SQL}) x JOIN d USING (export_date)
+      WHERE change_type <> 'resolved'),
+f AS (SELECT *, CASE WHEN lag(k) OVER w IS NULL OR lag(k) OVER w <> k - 1
+                          OR lag(status) OVER w IS DISTINCT FROM status THEN 1 ELSE 0 END AS start
+      FROM s WINDOW w AS (PARTITION BY shortage_id ORDER BY k)),
+r AS (SELECT *, sum(start) OVER (PARTITION BY shortage_id ORDER BY k ROWS UNBOUNDED PRECEDING) AS run FROM f)
+SELECT shortage_id, any_value(status) AS status, min(export_date) AS valid_from, max(export_date) AS valid_to,
+       run = max(run) OVER (PARTITION BY shortage_id) AS is_latest
+FROM r GROUP BY shortage_id, run
+"""
+
+SHORTAGE_DATE_TEXT_SQL = """
+SELECT first_reported_date, iso_date, us_date, coalesce(iso_date, us_date) AS parsed,
+       strftime(coalesce(iso_date, us_date), '%d %b %Y') AS display,
+       CAST(CAST(export_date AS DATE) AS TIMESTAMP) AS export_ts
+FROM (
+  SELECT *,
+    CASE WHEN regexp_full_match(first_reported_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN CAST(try_strptime(first_reported_date, '%Y-%m-%d') AS DATE) END AS iso_date,
+    CASE WHEN regexp_full_match(first_reported_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+         THEN CAST(try_strptime(first_reported_date, '%m/%d/%Y') AS DATE) END AS us_date
+  FROM shortage_feed
+) t
+"""
+
+NDC_TEXT_PARTS_SQL = """
+SELECT ndc, parts[1] AS labeler, parts[2] AS product, parts[3] AS package,
+       CAST(strpos(ndc, '-') AS INTEGER) AS dash_pos,
+       CAST(CASE WHEN strpos(ndc, '-') = 0 THEN 0
+                 WHEN strpos(substr(ndc, strpos(ndc, '-') + 1), '-') = 0 THEN 0
+                 ELSE strpos(ndc, '-') + strpos(substr(ndc, strpos(ndc, '-') + 1), '-') END AS INTEGER)
+            AS second_dash_pos,
+       replace(ndc, '-', '') AS digits_only,
+       CASE WHEN len(parts) = 3 THEN lpad(parts[1], 5, '0') || '-' || lpad(parts[2], 4, '0') || '-'
+                                     || lpad(parts[3], 2, '0') END AS normalized
+FROM (SELECT DISTINCT ndc, string_split(ndc, '-') AS parts FROM shortage_feed WHERE ndc IS NOT NULL) t
+"""

@@ -281,3 +281,124 @@ def staff_null_handling(spark: SparkSession, root: str) -> DataFrame:
         cf.if_(F.col("bonus").isNotNull(), F.lit("yes"), F.lit("no")).alias("has_bonus"),
         F.coalesce(F.col("email"), F.col("name"), F.lit("n/a")).alias("first_contact"),
     )
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+EMPLOYEES_IN_DEPARTMENTS_SQL = (
+    "SELECT employee_id, name, department_id FROM employees WHERE department_id IN (10, 20, 30)"
+)
+EMPLOYEES_OUTSIDE_DEPARTMENTS_SQL = (
+    "SELECT employee_id, name, department_id FROM employees WHERE department_id NOT IN (10, 20, 30)"
+)
+SALARY_RANGE_SQL = "SELECT name, salary FROM employees WHERE salary BETWEEN 50000 AND 100000"
+EMPLOYEE_NAME_PATTERNS_SQL = """
+SELECT employee_id, name, coalesce(name LIKE 'A%', false) AS starts_with, coalesce(name LIKE '%Rosa%', false) AS contains
+FROM employees WHERE name LIKE 'A%' OR name LIKE '%Rosa%'
+"""
+SALARY_BANDS_SQL = """
+SELECT name, salary, CASE WHEN salary > 80000 THEN 'High' WHEN salary BETWEEN 50000 AND 80000 THEN 'Medium'
+                          ELSE 'Low' END AS salary_category
+FROM employees
+"""
+EMPLOYEE_DIRECTORY_SQL = "SELECT employee_id AS id, name AS full_name, email AS mail FROM employees"
+EMPLOYEE_KEY_CHECK_SQL = """
+SELECT employee_id, count(*) AS occurrences, count(DISTINCT to_json(e)) = 1 AS identical_copies
+FROM employees e GROUP BY employee_id HAVING employee_id IS NULL OR count(*) > 1
+"""
+EMAIL_UNIQUE_CHECK_SQL = """
+SELECT email, count(*) AS rows, count(DISTINCT employee_id) AS employees
+FROM employees WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1
+"""
+REQUIRED_FIELDS_CHECK_SQL = """
+SELECT employee_id, 'name' AS column_name FROM employees WHERE name IS NULL
+UNION ALL SELECT employee_id, 'salary' FROM employees WHERE salary IS NULL
+UNION ALL SELECT employee_id, 'department_id' FROM employees WHERE department_id IS NULL
+"""
+EMPLOYEE_DEPARTMENT_INNER_SQL = """
+SELECT e.employee_id, e.name, e.department_id, d.department_name
+FROM employees e JOIN departments d ON e.department_id = d.department_id
+"""
+EMPLOYEE_DEPARTMENT_LEFT_SQL = """
+SELECT e.employee_id, e.name, e.department_id, d.department_name
+FROM employees e LEFT JOIN departments d ON e.department_id = d.department_id
+"""
+DEPARTMENT_EMPLOYEES_RIGHT_SQL = """
+SELECT d.department_id, d.department_name, e.employee_id, e.name
+FROM employees e RIGHT JOIN departments d ON e.department_id = d.department_id
+"""
+EMPLOYEE_DEPARTMENT_FULL_SQL = """
+SELECT e.employee_id, e.name, e.department_id AS emp_department_id, d.department_id AS dept_department_id,
+       d.department_name
+FROM employees e FULL OUTER JOIN departments d ON e.department_id = d.department_id
+"""
+EMPLOYEE_MANAGER_PAIRS_SQL = """
+SELECT e.employee_id, e.name AS employee, e.manager_id, m.name AS manager
+FROM employees e JOIN employees m ON e.manager_id = m.employee_id
+"""
+SALARY_ABOVE_ALL_IN_DEPARTMENT_SQL = """
+SELECT * FROM (
+  SELECT employee_id, salary,
+         salary > ALL (SELECT salary FROM employees WHERE department_id = 30) AS above_all,
+         salary > ANY (SELECT salary FROM employees WHERE department_id = 30) AS above_any
+  FROM employees
+) t WHERE above_all OR above_any
+"""
+DEPARTMENT_SALARY_STATS_SQL = """
+SELECT department_id, count(*) AS headcount, sum(salary) AS salary_sum, CAST(avg(salary) AS DOUBLE) AS salary_avg,
+       min(salary) AS salary_min, max(salary) AS salary_max, count(DISTINCT salary) AS distinct_salaries
+FROM employees GROUP BY department_id
+"""
+LARGE_DEPARTMENTS_SQL = """
+SELECT department_id, count(*) AS headcount, CAST(avg(salary) AS DOUBLE) AS avg_salary
+FROM employees GROUP BY department_id HAVING count(*) >= 5
+"""
+DEPARTMENT_SALARY_VS_AVERAGE_SQL = """
+WITH a AS (SELECT department_id, avg(salary) AS avg_salary FROM employees WHERE department_id IS NOT NULL GROUP BY 1)
+SELECT e.name, e.department_id, e.salary, CAST(a.avg_salary AS DOUBLE) AS avg_salary
+FROM employees e JOIN a ON e.department_id = a.department_id
+"""
+DEPARTMENT_AVERAGE_ON_ROWS_SQL = """
+SELECT employee_id, name, department_id, salary,
+       CAST(avg(salary) OVER (PARTITION BY department_id) AS DOUBLE) AS dept_avg_salary
+FROM employees
+"""
+SALARY_RUNNING_TOTAL_SQL = """
+SELECT employee_id, name, salary,
+       CASE WHEN salary IS NOT NULL THEN
+         CAST(sum(salary) OVER (ORDER BY salary ASC NULLS FIRST RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+              AS DECIMAL(22,2)) END AS running_total
+FROM employees
+"""
+SALARY_ROW_NUMBERS_SQL = """
+SELECT employee_id, name, salary,
+       CAST(row_number() OVER (ORDER BY salary DESC NULLS LAST, employee_id ASC) AS INTEGER) AS row_number
+FROM employees
+"""
+SALARY_RANKS_SQL = """
+SELECT employee_id, salary, CAST(rank() OVER (ORDER BY salary DESC NULLS LAST) AS INTEGER) AS rank,
+       CAST(dense_rank() OVER (ORDER BY salary DESC NULLS LAST) AS INTEGER) AS dense_rank
+FROM employees
+"""
+TOP_PAID_EMPLOYEES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY salary DESC NULLS LAST, employee_id) AS INTEGER) AS position,
+       employee_id, name, salary
+FROM employees ORDER BY salary DESC NULLS LAST, employee_id LIMIT 10
+"""
+PEOPLE_NAMES_DISTINCT_SQL = "SELECT name FROM employees UNION SELECT manager_name FROM managers"
+PEOPLE_NAMES_ALL_SQL = "SELECT name FROM employees UNION ALL SELECT manager_name FROM managers"
+STAFF_NAME_TEXT_SQL = """
+SELECT employee_id, trim(name, ' ') AS trimmed, ltrim(name, ' ') AS ltrimmed, rtrim(name, ' ') AS rtrimmed,
+       upper(name) AS upper_name, lower(name) AS lower_name, CAST(length(name) AS INTEGER) AS char_count,
+       CAST(octet_length(encode(name)) AS INTEGER) AS byte_count,
+       split_part(trim(name, ' '), ' ', 1) AS first_word, left(name, 4) AS left4, right(name, 3) AS right3,
+       reverse(name) AS reversed, name = upper(name) AS is_all_caps,
+       lpad(CAST(employee_id AS VARCHAR), 14, '0') AS padded_id
+FROM employees
+"""
+STAFF_NULL_HANDLING_SQL = """
+SELECT employee_id, coalesce(bonus, 0.00)::DECIMAL(10,2) AS bonus_or_zero, coalesce(department_id, -1) AS department_or_unknown,
+       nullif(salary, 60000) AS salary_unless_60k, CASE WHEN bonus IS NOT NULL THEN 'yes' ELSE 'no' END AS has_bonus,
+       coalesce(email, name, 'n/a') AS first_contact
+FROM employees
+"""

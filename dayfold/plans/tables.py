@@ -224,3 +224,41 @@ def read_text_orders(spark: SparkSession, db: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"Column", "DataFrame", "SparkSession", "F"}]
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+INSERT_EMPLOYEE_ROWS_SQL = """
+SELECT * FROM employees
+UNION ALL SELECT 900000000001, 'Alice Example', NULL, 60000.00, NULL, NULL, NULL, NULL
+UNION ALL SELECT 900000000002, 'Bob Example', NULL, 55000.00, NULL, NULL, NULL, NULL
+UNION ALL SELECT 900000000003, 'Charlie Example', NULL, 58000.00, NULL, NULL, NULL, NULL
+"""
+ARCHIVE_CLOSED_ORDERS_SQL = "SELECT * FROM retail_orders WHERE order_status IN ('CLOSED', 'COMPLETE')"
+SALARY_UPDATES_SQL = """
+WITH s1 AS (SELECT * REPLACE (CASE WHEN employee_id = 1 THEN 65000.00 ELSE salary END::DECIMAL(12,2) AS salary)
+            FROM employees)
+SELECT employee_id, name, salary,
+       CASE WHEN salary > 60000 THEN 40 ELSE department_id END AS department_id,
+       CASE WHEN salary > 60000 THEN 1000.00 ELSE bonus END::DECIMAL(10,2) AS bonus
+FROM s1
+"""
+CANCELLED_ORDER_DELETE_SQL = "SELECT * FROM retail_orders WHERE NOT coalesce(order_status = 'CANCELED', false)"
+STAFF_TABLE_EVOLUTION_SQL = """
+SELECT employee_id AS ID, name AS Name, CAST(salary AS DECIMAL(12,2)) AS Salary, CAST(NULL AS DATE) AS JoinDate
+FROM employees
+"""
+RETAIL_DATABASE_VIEWS_SQL = """
+SELECT order_id, customer_id, order_status FROM retail_orders WHERE order_status IN ('PENDING', 'PENDING_PAYMENT')
+"""
+PARAMETERIZED_ORDER_LOOKUP_SQL = """
+SELECT order_id, order_date, order_status, order_total FROM retail_orders
+WHERE customer_id = 7 AND CAST(order_date AS DATE) BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'
+"""
+COLUMN_DEFAULT_INSERT_SQL = """
+SELECT order_id, customer_id, 'PENDING' AS order_status FROM retail_orders WHERE order_status IS NOT NULL
+UNION ALL SELECT order_id, customer_id, order_status FROM retail_orders WHERE order_status IS NULL
+"""
+RETAIL_TEXT_TABLES_SQL = (
+    "SELECT order_item_id, order_id, product_id, quantity, item_price, order_date FROM retail_order_items"
+)
