@@ -85,18 +85,18 @@ def silver_for_dates(feed: DataFrame, dates: Iterable[str | dt.date] | None = No
     date filter is pushed into the feed scan.
     """
     if dates is None:
-        return silver_history(dedup_snapshot(keyed_records(feed)))
+        return silver_history(keyed_records(feed))
     wanted = _as_dates(dates)
     needed = sorted(set(wanted) | {d - dt.timedelta(days=1) for d in wanted})
     texts = [d.isoformat() for d in needed]
     scoped = feed.where(F.col("export_date").isin(texts))
-    snapshots = dedup_snapshot(keyed_records(scoped))
+    records = keyed_records(scoped)
     export_dates = (
         scoped.select(F.to_date("export_date").alias("export_date"))
         .where(F.col("export_date").isin(wanted))
         .distinct()
     )
-    return silver_history(snapshots, export_dates)
+    return silver_history(records, export_dates)
 
 
 def publish_silver(spark: SparkSession, feed: DataFrame, silver_root: str,

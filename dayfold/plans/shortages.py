@@ -43,7 +43,7 @@ def snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def silver(spark: SparkSession, root: str) -> DataFrame:
     """The full silver history, computed lazily from the feed."""
-    return silver_history(snapshots(spark, root)).select(*SILVER_OUT)
+    return silver_history(keyed_records(feed(spark, root))).select(*SILVER_OUT)
 
 
 def export_calendar(spark: SparkSession, root: str) -> DataFrame:
