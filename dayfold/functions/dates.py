@@ -91,8 +91,13 @@ def str_to_date(c: str | Column, fmt: str = "%Y-%m-%d") -> Column:
 
 
 def iso_date(c: str | Column) -> Column:
-    """Exactly ``yyyy-mm-dd`` text as a date, else NULL (never an error)."""
-    return str_to_date(c, "%Y-%m-%d")
+    """Exactly ``yyyy-mm-dd`` text as a date, else NULL (never an error).
+
+    The layout test makes the fast text-to-date cast exact; ``try_cast``
+    turns impossible days such as 2024-02-30 into NULL.
+    """
+    col = _c(c)
+    return F.when(col.rlike(_layout_regex("%Y-%m-%d")), col.try_cast("date"))
 
 
 def date_format(c: str | Column, fmt: str) -> Column:

@@ -122,3 +122,23 @@ SELECT transfer_id,
        pi() AS pi_value
 FROM (SELECT transfer_id, CAST(amount AS DOUBLE) AS x FROM transfers) t
 """
+
+
+def transfer_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct transfer requests that cannot be applied, with the first rule each breaks."""
+    _, rejects = apply_transfers(read_table(spark, root, "accounts"), read_table(spark, root, "transfers"))
+    return rejects.select("transfer_id", "from_account", "to_account", "amount", "requested_at", "reason")
+
+
+TRANSFER_REJECTS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM transfers)
+SELECT transfer_id, from_account, to_account, amount, requested_at,
+       CASE WHEN from_account NOT IN (SELECT account_id FROM accounts) THEN 'unknown_from_account'
+            WHEN to_account NOT IN (SELECT account_id FROM accounts) THEN 'unknown_to_account'
+            WHEN from_account = to_account THEN 'same_account'
+            WHEN amount IS NULL THEN 'missing_amount'
+            ELSE 'non_positive_amount' END AS reason
+FROM t
+WHERE from_account NOT IN (SELECT account_id FROM accounts) OR to_account NOT IN (SELECT account_id FROM accounts)
+   OR from_account = to_account OR amount IS NULL OR amount <= 0
+"""

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -156,11 +157,18 @@ def publish_gold(spark: SparkSession, silver: DataFrame, gold_root: str) -> dict
         "fact_shortages": f"{gold_root}/fact_shortages",
         "fact_rejects": f"{gold_root}/fact_rejects",
     }
-    write_table(dim_drug(silver), paths["dim_drug"])
-    write_table(dim_manufacturer(silver), paths["dim_manufacturer"])
-    write_table(dim_status(spark), paths["dim_status"])
-    write_partitions(fact_shortages(silver), paths["fact_shortages"], ["last_updated_date"])
-    write_partitions(fact_rejects(silver), paths["fact_rejects"], ["export_date"])
+    writes = [
+        lambda: write_table(dim_drug(silver), paths["dim_drug"]),
+        lambda: write_table(dim_manufacturer(silver), paths["dim_manufacturer"]),
+        lambda: write_table(dim_status(spark), paths["dim_status"]),
+        lambda: write_partitions(fact_shortages(silver), paths["fact_shortages"], ["last_updated_date"]),
+        lambda: write_partitions(fact_rejects(silver), paths["fact_rejects"], ["export_date"]),
+    ]
+    # The five tables are independent jobs over stored silver; submitting them
+    # together lets the scheduler fill the cluster instead of running them in turn.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
     return paths
 
 

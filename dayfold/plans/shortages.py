@@ -622,3 +622,53 @@ SELECT ndc, parts[1] AS labeler, parts[2] AS product, parts[3] AS package,
                                      || lpad(parts[3], 2, '0') END AS normalized
 FROM (SELECT DISTINCT ndc, string_split(ndc, '-') AS parts FROM shortage_feed WHERE ndc IS NOT NULL) t
 """
+
+
+# ------------------------------------------------------------------ added reports
+
+def manufacturer_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Manufacturer names that differ only in letter case or surrounding spaces.
+
+    Names are grouped by their trimmed upper-case form; a group is reported
+    when it holds more than one exact spelling.  Spellings are collected per
+    group after a distinct, so a group's list is bounded by its spellings,
+    not by its rows.
+    """
+    f = feed(spark, root).where(F.col("manufacturer_name").isNotNull())
+    spellings = f.groupBy("manufacturer_name").agg(F.count(F.lit(1)).alias("rows"))
+    normal = F.upper(F.trim(F.col("manufacturer_name")))
+    return (
+        spellings.groupBy(normal.alias("normalized_name"))
+        .agg(
+            F.count(F.lit(1)).alias("variants"),
+            F.array_sort(F.collect_list("manufacturer_name")).alias("spellings"),
+            F.sum("rows").alias("rows"),
+        )
+        .where(F.col("variants") > 1)
+    )
+
+
+MANUFACTURER_NAME_VARIANTS_SQL = """
+SELECT upper(trim(manufacturer_name, ' ')) AS normalized_name, count(*) AS variants,
+       list_sort(list(manufacturer_name)) AS spellings, sum(n) AS rows
+FROM (SELECT manufacturer_name, count(*) AS n FROM shortage_feed WHERE manufacturer_name IS NOT NULL GROUP BY 1) s
+GROUP BY 1 HAVING count(*) > 1
+"""
+
+
+def silver_replayed_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Silver built the daily way: each export date in order against the stored previous day.
+
+    This is the production path for a new day's export; it gives the same
+    rows as the set-based :func:`silver_daily_snapshots`.
+    """
+    f = feed(spark, root)
+    path = scratch_path(spark, "silver_daily")
+    # One row per export day: a bounded list of dates, not data.
+    days = [r[0] for r in f.select("export_date").distinct().orderBy("export_date").collect()]
+    for day in days:
+        pipeline.append_silver_day(spark, f, path, day)
+    return pipeline.read_silver(spark, path).select(*SILVER_OUT)
+
+
+SILVER_REPLAYED_DAILY_SQL = SILVER_SQL

@@ -179,6 +179,8 @@ def column_default_insert(spark: SparkSession, root: str) -> DataFrame:
         f"INSERT INTO {db}.order_intake SELECT order_id, customer_id, order_status FROM {src} "
         "WHERE order_status IS NULL"
     )
+    # Later inserts must name a status again; rows already stored keep theirs.
+    spark.sql(f"ALTER TABLE {db}.order_intake ALTER COLUMN order_status DROP DEFAULT")
     return spark.table(f"{db}.order_intake")
 
 

@@ -10,7 +10,7 @@ split off for quarantine instead of failing the load.  Directory members
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -161,3 +161,31 @@ def records(landed: DataFrame, dataset: str, keep_empty: bool = False) -> DataFr
 def record_count(record: T.StructType = ANY_RECORD) -> Column:
     """Number of ``results`` elements of a readable body (0 when empty or missing)."""
     return F.coalesce(F.size(F.from_json("body", envelope_schema(record)).getField("results")), F.lit(0))
+
+
+def read_documents(spark: SparkSession, path: str, glob: str = "*.json", recursive: bool = True) -> DataFrame:
+    """Every file below ``path`` matching ``glob`` as one row: ``member`` (its path) and ``body``.
+
+    Each file is read whole, as a JSON document is one unit; ``_metadata``
+    supplies the path because recursive lookup drops partition columns.
+    """
+    return (
+        spark.read.option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", str(recursive).lower())
+        .text(path, wholetext=True)
+        .select(F.col("_metadata.file_path").alias("member"), F.col("value").alias("body"))
+    )
+
+
+def read_envelope_files(spark: SparkSession, path: str, record: T.StructType, glob: str = "*.json",
+                        recursive: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Read JSON envelope files below ``path``: (records, unreadable files).
+
+    Readability and parsing follow the landed-member rules: a file that is not
+    one JSON object is reported by name instead of failing the load, and the
+    explicit record schema turns absent fields into NULL.
+    """
+    docs = read_documents(spark, path, glob, recursive)
+    records = explode_records(parse_envelopes(docs, record)).withColumnRenamed("member", "file_path").drop("body")
+    bad = unreadable(docs).select(F.col("member").alias("file_path"))
+    return records, bad

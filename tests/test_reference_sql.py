@@ -99,6 +99,9 @@ CASES = [
     (tables.parameterized_order_lookup, tables.PARAMETERIZED_ORDER_LOOKUP_SQL),
     (tables.column_default_insert, tables.COLUMN_DEFAULT_INSERT_SQL),
     (tables.retail_text_tables, tables.RETAIL_TEXT_TABLES_SQL),
+    (shortages.manufacturer_name_variants, shortages.MANUFACTURER_NAME_VARIANTS_SQL),
+    (accounts.transfer_rejects, accounts.TRANSFER_REJECTS_SQL),
+    (shortages.silver_replayed_daily, shortages.SILVER_REPLAYED_DAILY_SQL),
 ]
 
 
