@@ -23,6 +23,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dayfold.session import cut_lineage
+
 
 def _partitions(df: DataFrame, n: int | None) -> int:
     if n:
@@ -37,15 +39,28 @@ def prefix_sums(df: DataFrame, order: Sequence[Column], sums: Mapping[str, str |
     Rows whose ordering keys are equal land in the same range partition; the
     running sum among such ties follows the local sort order, so callers
     that need tie-sharing sums should pass distinct keys.
+
+    With more than one range partition, the locally summed rows are
+    checkpointed (a reliable copy in the checkpoint folder) before the
+    partition totals are taken from them: the partition ids and local sums
+    are then fixed, even if a lost executor forces recomputation.
     """
     n = _partitions(df, num_partitions)
+    inputs = {name: (F.col(c) if isinstance(c, str) else c) for name, c in sums.items()}
     ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
     local_w = (
         Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    inputs = {name: (F.col(c) if isinstance(c, str) else c) for name, c in sums.items()}
-    local = ranged.withColumns({f"_l_{name}": F.sum(col).over(local_w) for name, col in inputs.items()})
-    totals = ranged.groupBy("_pid").agg(*[F.sum(col).alias(f"_t_{name}") for name, col in inputs.items()])
+    whole_w = Window.partitionBy("_pid")
+    local = ranged.withColumns(
+        {
+            **{f"_l_{name}": F.sum(col).over(local_w) for name, col in inputs.items()},
+            **{f"_t_{name}": F.sum(col).over(whole_w) for name, col in inputs.items()},
+        }
+    )
+    if n > 1:
+        local = cut_lineage(local)
+    totals = local.select("_pid", *[f"_t_{name}" for name in inputs]).distinct()
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # One row per range partition: bounded by the partition count, safe to broadcast.
     offsets = totals.select(

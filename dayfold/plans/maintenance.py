@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +45,8 @@ def row_fingerprint(df: DataFrame) -> DataFrame:
 
 def backup_and_verify(spark: SparkSession, tables: dict[str, DataFrame], backup_root: str) -> DataFrame:
     """Write each table to ``backup_root/<name>``, read it back and compare fingerprints and types."""
-    rows = []
-    for name, df in tables.items():
+
+    def copy_and_check(name: str, df: DataFrame) -> tuple:
         target = f"{backup_root}/{name}"
         df.write.mode("overwrite").parquet(target)
         copy = spark.read.parquet(target)
@@ -53,7 +54,12 @@ def backup_and_verify(spark: SparkSession, tables: dict[str, DataFrame], backup_
         dst_fp = row_fingerprint(copy).first()
         same_types = [f.dataType for f in df.schema.fields] == [f.dataType for f in copy.schema.fields]
         identical = same_types and tuple(src_fp) == tuple(dst_fp)
-        rows.append((name, int(src_fp["rows"]), int(dst_fp["rows"]), bool(identical)))
+        return (name, int(src_fp["rows"]), int(dst_fp["rows"]), bool(identical))
+
+    # Tables are independent jobs; submitting them together keeps the cluster busy.
+    with ThreadPoolExecutor(max_workers=min(8, max(len(tables), 1))) as pool:
+        futures = [pool.submit(copy_and_check, name, df) for name, df in tables.items()]
+        rows = [f.result() for f in futures]
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 

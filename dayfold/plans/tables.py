@@ -213,8 +213,8 @@ def retail_text_tables(spark: SparkSession, root: str) -> DataFrame:
     items = _view(read_table(spark, root, "retail_order_items"), "items_src")
     spark.sql(f"INSERT OVERWRITE TABLE {db}.orders SELECT * FROM {orders}")
     spark.sql(
-        f"INSERT OVERWRITE TABLE {db}.order_items SELECT order_item_id, order_id, product_id, quantity, "
-        f"item_price, order_date FROM {items}"
+        f"INSERT OVERWRITE TABLE {db}.order_items SELECT /*+ REBALANCE(order_date) */ order_item_id, order_id, "
+        f"product_id, quantity, item_price, order_date FROM {items}"
     )
     return spark.table(f"{db}.order_items").select(
         "order_item_id", "order_id", "product_id", "quantity", "item_price", "order_date"
