@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dayfold.operators.changes import (
-    RECORD_COLUMNS,
     SILVER_COLUMNS,
     dedup_snapshot,
     detect_changes,

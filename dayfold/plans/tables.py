@@ -9,7 +9,10 @@ into a new table that then takes the old name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayfold.operators.rewrite import delete_where, update_where
@@ -24,10 +27,15 @@ def work_database(spark: SparkSession, label: str) -> str:
     return name
 
 
-def _view(df: DataFrame, label: str) -> str:
+@contextmanager
+def _view(df: DataFrame, label: str) -> Iterator[str]:
+    """A uniquely named temporary view of ``df`` for SQL statements, dropped afterwards."""
     name = unique_name(label)
     df.createOrReplaceTempView(name)
-    return name
+    try:
+        yield name
+    finally:
+        df.sparkSession.catalog.dropTempView(name)
 
 
 STAFF_DDL = (
@@ -46,9 +54,9 @@ NEW_EMPLOYEE_ROWS = [
 def insert_employee_rows(spark: SparkSession, root: str) -> DataFrame:
     """Copy staff into a new typed table, then INSERT literal rows with a column list."""
     db = work_database(spark, "staff_insert")
-    src = _view(read_table(spark, root, "employees"), "employees_src")
     spark.sql(f"CREATE TABLE {db}.employees ({STAFF_DDL}) USING parquet")
-    spark.sql(f"INSERT INTO {db}.employees SELECT * FROM {src}")
+    with _view(read_table(spark, root, "employees"), "employees_src") as src:
+        spark.sql(f"INSERT INTO {db}.employees SELECT * FROM {src}")
     values = ", ".join(f"({i}, '{n}', {s})" for i, n, s in NEW_EMPLOYEE_ROWS)
     spark.sql(f"INSERT INTO {db}.employees (employee_id, name, salary) VALUES {values}")
     return spark.table(f"{db}.employees")
@@ -57,11 +65,11 @@ def insert_employee_rows(spark: SparkSession, root: str) -> DataFrame:
 def archive_closed_orders(spark: SparkSession, root: str) -> DataFrame:
     """SELECT ... INTO: create the archive from a query, then INSERT ... SELECT more rows."""
     db = work_database(spark, "order_archive")
-    src = _view(read_table(spark, root, "retail_orders"), "orders_src")
-    spark.sql(
-        f"CREATE TABLE {db}.closed_orders USING parquet AS SELECT * FROM {src} WHERE order_status = 'CLOSED'"
-    )
-    spark.sql(f"INSERT INTO {db}.closed_orders SELECT * FROM {src} WHERE order_status = 'COMPLETE'")
+    with _view(read_table(spark, root, "retail_orders"), "orders_src") as src:
+        spark.sql(
+            f"CREATE TABLE {db}.closed_orders USING parquet AS SELECT * FROM {src} WHERE order_status = 'CLOSED'"
+        )
+        spark.sql(f"INSERT INTO {db}.closed_orders SELECT * FROM {src} WHERE order_status = 'COMPLETE'")
     return spark.table(f"{db}.closed_orders")
 
 
@@ -95,14 +103,14 @@ def _rewrite_table(spark: SparkSession, db: str, table: str, select_sql: str) ->
 def staff_table_evolution(spark: SparkSession, root: str) -> DataFrame:
     """CREATE, INSERT, ADD COLUMN, widen a type, DROP COLUMN, RENAME, TRUNCATE and DROP."""
     db = work_database(spark, "staff_ddl")
-    src = _view(read_table(spark, root, "employees"), "employees_src")
     spark.sql(
         f"CREATE TABLE {db}.staff (ID BIGINT, Name VARCHAR(100), Salary DECIMAL(10,2), Department VARCHAR(50)) "
         "USING parquet"
     )
-    spark.sql(
-        f"INSERT INTO {db}.staff SELECT employee_id, name, salary, CAST(department_id AS STRING) FROM {src}"
-    )
+    with _view(read_table(spark, root, "employees"), "employees_src") as src:
+        spark.sql(
+            f"INSERT INTO {db}.staff SELECT employee_id, name, salary, CAST(department_id AS STRING) FROM {src}"
+        )
     spark.sql(f"ALTER TABLE {db}.staff ADD COLUMNS (JoinDate DATE)")
     _rewrite_table(spark, db, "staff", "ID, Name, CAST(Salary AS DECIMAL(12,2)) AS Salary, Department, JoinDate")
     _rewrite_table(spark, db, "staff", "ID, Name, Salary, JoinDate")
@@ -166,19 +174,19 @@ def parameterized_order_lookup(spark: SparkSession, root: str, customer: int = 7
 def column_default_insert(spark: SparkSession, root: str) -> DataFrame:
     """A DEFAULT column value fills omitted statuses; an explicit NULL stays NULL."""
     db = work_database(spark, "order_intake")
-    src = _view(read_table(spark, root, "retail_orders"), "orders_src")
     spark.sql(
         f"CREATE TABLE {db}.order_intake (order_id BIGINT, customer_id BIGINT, "
         "order_status STRING DEFAULT 'PENDING') USING parquet"
     )
-    spark.sql(
-        f"INSERT INTO {db}.order_intake (order_id, customer_id) "
-        f"SELECT order_id, customer_id FROM {src} WHERE order_status IS NOT NULL"
-    )
-    spark.sql(
-        f"INSERT INTO {db}.order_intake SELECT order_id, customer_id, order_status FROM {src} "
-        "WHERE order_status IS NULL"
-    )
+    with _view(read_table(spark, root, "retail_orders"), "orders_src") as src:
+        spark.sql(
+            f"INSERT INTO {db}.order_intake (order_id, customer_id) "
+            f"SELECT order_id, customer_id FROM {src} WHERE order_status IS NOT NULL"
+        )
+        spark.sql(
+            f"INSERT INTO {db}.order_intake SELECT order_id, customer_id, order_status FROM {src} "
+            "WHERE order_status IS NULL"
+        )
     # Later inserts must name a status again; rows already stored keep theirs.
     spark.sql(f"ALTER TABLE {db}.order_intake ALTER COLUMN order_status DROP DEFAULT")
     return spark.table(f"{db}.order_intake")
@@ -209,13 +217,13 @@ def retail_text_tables(spark: SparkSession, root: str) -> DataFrame:
     """Store orders and order lines as text tables and read the lines back."""
     db = work_database(spark, "retail_text")
     create_text_tables(spark, db)
-    orders = _view(read_table(spark, root, "retail_orders"), "orders_src")
-    items = _view(read_table(spark, root, "retail_order_items"), "items_src")
-    spark.sql(f"INSERT OVERWRITE TABLE {db}.orders SELECT * FROM {orders}")
-    spark.sql(
-        f"INSERT OVERWRITE TABLE {db}.order_items SELECT /*+ REBALANCE(order_date) */ order_item_id, order_id, "
-        f"product_id, quantity, item_price, order_date FROM {items}"
-    )
+    with _view(read_table(spark, root, "retail_orders"), "orders_src") as orders:
+        spark.sql(f"INSERT OVERWRITE TABLE {db}.orders SELECT * FROM {orders}")
+    with _view(read_table(spark, root, "retail_order_items"), "items_src") as items:
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {db}.order_items SELECT /*+ REBALANCE(order_date) */ order_item_id, "
+            f"order_id, product_id, quantity, item_price, order_date FROM {items}"
+        )
     return spark.table(f"{db}.order_items").select(
         "order_item_id", "order_id", "product_id", "quantity", "item_price", "order_date"
     )
@@ -225,7 +233,6 @@ def read_text_orders(spark: SparkSession, db: str) -> DataFrame:
     return spark.table(f"{db}.orders")
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"Column", "DataFrame", "SparkSession", "F"}]
 
 
 # ------------------------------------------------------------ reference SQL (DuckDB)
