@@ -158,9 +158,13 @@ def records(landed: DataFrame, dataset: str, keep_empty: bool = False) -> DataFr
     return explode_records(parse_envelopes(subset, DATASET_RECORDS[dataset]), keep_empty)
 
 
-def record_count(record: T.StructType = ANY_RECORD) -> Column:
-    """Number of ``results`` elements of a readable body (0 when empty or missing)."""
-    return F.coalesce(F.size(F.from_json("body", envelope_schema(record)).getField("results")), F.lit(0))
+def record_count(body: str | Column = "body") -> Column:
+    """Number of ``results`` elements of a readable body (0 when empty or missing).
+
+    Only the array is located and counted; the records are not converted.
+    """
+    b = F.col(body) if isinstance(body, str) else body
+    return F.coalesce(F.json_array_length(F.get_json_object(b, "$.results")), F.lit(0))
 
 
 def read_documents(spark: SparkSession, path: str, glob: str = "*.json", recursive: bool = True) -> DataFrame:
