@@ -77,3 +77,18 @@ def left(s: str | Column, n: int) -> Column:
 
 def right(s: str | Column, n: int) -> Column:
     return F.right(_c(s), F.lit(n))
+
+
+def substring(s: str | Column, pos: int, length: int) -> Column:
+    """MID / SUBSTR / SUBSTRING: ``length`` characters from 1-based ``pos`` (0 acts as 1)."""
+    return F.substring(_c(s), max(pos, 1), length)
+
+
+def binary(s: str | Column) -> Column:
+    """BINARY s: the UTF-8 bytes, for byte-exact (case- and accent-sensitive) comparison."""
+    return _c(s).cast("binary")
+
+
+def fixed_width(s: str | Column, width: int, pad: str = " ") -> Column:
+    """Cut or right-pad text to exactly ``width`` characters (NULL becomes blanks)."""
+    return F.rpad(F.coalesce(_c(s), F.lit("")), width, pad)

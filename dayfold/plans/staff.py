@@ -283,6 +283,27 @@ def staff_null_handling(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def staff_fixed_width_export(spark: SparkSession, root: str) -> DataFrame:
+    """The staff directory as fixed-width text lines for loaders that read column positions.
+
+    Layout: id (14, zero-padded), a space, name (30), a space, department id
+    (6, zero-padded, blanks when unknown), a space, the first 3 letters of the
+    e-mail domain in upper case (3).  Every line has the same length.
+    """
+    domain = F.substring_index(F.col("email"), "@", -1)
+    dept = F.when(F.col("department_id").isNotNull(), F.lpad(F.col("department_id").cast("string"), 6, "0"))
+    line = F.concat(
+        F.lpad(F.col("employee_id").cast("string"), 14, "0"),
+        sf.space(1),
+        sf.fixed_width("name", 30),
+        sf.space(1),
+        sf.fixed_width(dept, 6),
+        sf.space(1),
+        sf.fixed_width(F.upper(sf.substring(domain, 1, 3)), 3),
+    )
+    return employees(spark, root).select("employee_id", line.alias("line"))
+
+
 # ------------------------------------------------------------ reference SQL (DuckDB)
 
 EMPLOYEES_IN_DEPARTMENTS_SQL = (
@@ -402,3 +423,10 @@ SELECT employee_id, coalesce(bonus, 0.00)::DECIMAL(10,2) AS bonus_or_zero, coale
        coalesce(email, name, 'n/a') AS first_contact
 FROM employees
 """
+STAFF_FIXED_WIDTH_EXPORT_SQL = """
+SELECT employee_id,
+       lpad(CAST(employee_id AS VARCHAR), 14, '0') || ' ' || rpad(coalesce(name, ''), 30, ' ') || ' '
+       || rpad(coalesce(lpad(CAST(department_id AS VARCHAR), 6, '0'), ''), 6, ' ') || ' '
+       || rpad(coalesce(upper(substr(split_part(email, '@', -1), 1, 3)), ''), 3, ' ') AS line
+FROM employees
+"""

@@ -115,10 +115,12 @@ def staff_table_evolution(spark: SparkSession, root: str) -> DataFrame:
     _rewrite_table(spark, db, "staff", "ID, Name, CAST(Salary AS DECIMAL(12,2)) AS Salary, Department, JoinDate")
     _rewrite_table(spark, db, "staff", "ID, Name, Salary, JoinDate")
     spark.sql(f"ALTER TABLE {db}.staff RENAME TO {db}.staff_v2")
-    spark.sql(f"CREATE TABLE {db}.staff_scratch (ID BIGINT, Note STRING) USING parquet")
-    spark.sql(f"INSERT INTO {db}.staff_scratch SELECT ID, Name FROM {db}.staff_v2")
-    spark.sql(f"TRUNCATE TABLE {db}.staff_scratch")
-    spark.sql(f"DROP TABLE {db}.staff_scratch")
+    scratch_db = work_database(spark, "staff_scratch")
+    spark.sql(f"CREATE TABLE {scratch_db}.staff_scratch (ID BIGINT, Note STRING) USING parquet")
+    spark.sql(f"INSERT INTO {scratch_db}.staff_scratch SELECT ID, Name FROM {db}.staff_v2")
+    spark.sql(f"TRUNCATE TABLE {scratch_db}.staff_scratch")
+    spark.sql(f"DROP TABLE {scratch_db}.staff_scratch")
+    spark.sql(f"DROP DATABASE {scratch_db}")
     return spark.table(f"{db}.staff_v2").select(
         "ID", F.col("Name").cast("string").alias("Name"), "Salary", "JoinDate"
     )

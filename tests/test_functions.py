@@ -130,3 +130,12 @@ def test_flatten_and_profile(spark):
     assert flat.columns == ["a", "b.c", "b.d.e", "f"]
     prof = {r["column_name"]: r["non_null_count"] for r in column_profile(flat).collect()}
     assert prof == {"a": 1, "b.c": 1, "b.d.e": 1, "f": 1}
+
+
+def test_substring_binary_and_fixed_width(spark):
+    assert one(spark, strings.substring(F.lit("Hello"), 0, 2)) == "He"
+    assert one(spark, strings.substring(F.lit("Hello"), 2, 3)) == "ell"
+    assert one(spark, strings.binary(F.lit("a")) == strings.binary(F.lit("A"))) is False
+    assert one(spark, strings.fixed_width(F.lit("abc"), 5)) == "abc  "
+    assert one(spark, strings.fixed_width(F.lit("abcdefg"), 5)) == "abcde"
+    assert one(spark, strings.space(3)) == "   "

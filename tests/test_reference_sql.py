@@ -102,6 +102,7 @@ CASES = [
     (shortages.manufacturer_name_variants, shortages.MANUFACTURER_NAME_VARIANTS_SQL),
     (accounts.transfer_rejects, accounts.TRANSFER_REJECTS_SQL),
     (shortages.silver_replayed_daily, shortages.SILVER_REPLAYED_DAILY_SQL),
+    (staff.staff_fixed_width_export, staff.STAFF_FIXED_WIDTH_EXPORT_SQL),
 ]
 
 
