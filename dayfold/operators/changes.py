@@ -7,9 +7,10 @@ the snapshot of calendar day d-1.
 The non-resolved rows of silver d-1 are exactly the de-duplicated records of
 export d-1, so a silver day depends on two consecutive exports and nothing
 earlier.  That lets the whole history be computed set-based, pairing each
-date's records with the previous day's on ``(shortage_id, export_date)``.  One
-shuffle on the key replaces a sequential day-by-day replay, and refreshing any
-set of dates only needs those dates and their previous days.
+date's records with the previous day's on ``(shortage_id, export_date)``: a
+de-duplication and one self-join on the key replace a sequential day-by-day
+replay, and refreshing any set of dates only needs those dates and their
+previous days.
 """
 
 from __future__ import annotations
@@ -136,11 +137,12 @@ def silver_history(records: DataFrame, export_dates: DataFrame | None = None,
     both are updated or unchanged.  A skipped day therefore means a first
     load: every row of the following date is new.
 
-    Every record is emitted twice: in role 0 on its own date and in role 1 on
-    the next day.  One window over ``(export_date, shortage_id)``, ordered by
-    role and the preference order, marks the preferred record of each role;
-    the pairing aggregation then reuses that partitioning and sort order, so
-    the whole classification costs a single shuffle.
+    Records are first reduced to one per (export_date, shortage_id); that
+    step drops repeated copies on the map side, so even a key flooded with
+    copies reaches the reducers as a handful of rows.  The snapshot is then
+    full-outer joined with itself shifted by one day on (shortage_id,
+    export_date); the unshifted side keeps the de-duplication's partitioning,
+    so only the shifted side is shuffled again.
 
     ``export_dates`` (column ``export_date``) restricts the dates produced; it
     defaults to the dates present in ``records``.  It has one row per
@@ -148,35 +150,26 @@ def silver_history(records: DataFrame, export_dates: DataFrame | None = None,
     """
     if export_dates is None:
         export_dates = records.select("export_date").distinct()
-    roles = F.explode(
-        F.array(
-            F.struct(F.lit(0).alias("role"), F.col("export_date").alias("day")),
-            F.struct(F.lit(1).alias("role"), F.date_add("export_date", 1).alias("day")),
-        )
-    ).alias("r")
-    doubled = records.select("shortage_id", *RECORD_COLUMNS, roles).select(
-        "shortage_id", F.col("r.day").alias("export_date"), F.col("r.role").alias("role"), *RECORD_COLUMNS
+    snapshot = dedup_snapshot(records, order)
+    cur = snapshot.select(
+        "shortage_id", "export_date", *[F.col(c).alias(f"c_{c}") for c in RECORD_COLUMNS], F.lit(True).alias("c_in")
     )
-    w = Window.partitionBy("export_date", "shortage_id").orderBy(
-        "role", *[F.col(c).desc_nulls_last() for c in order]
-    )
-    preferred = doubled.withColumn("_prev_role", F.lag("role").over(w)).where(
-        F.col("_prev_role").isNull() | (F.col("_prev_role") != F.col("role"))
-    )
-    record = F.struct(*RECORD_COLUMNS)
-    paired = preferred.groupBy("export_date", "shortage_id").agg(
-        F.first(F.when(F.col("role") == 0, record), ignorenulls=True).alias("c"),
-        F.first(F.when(F.col("role") == 1, record), ignorenulls=True).alias("p"),
+    prev = snapshot.select(
+        "shortage_id",
+        F.date_add("export_date", 1).alias("export_date"),
+        *[F.col(c).alias(f"p_{c}") for c in RECORD_COLUMNS],
+        F.lit(True).alias("p_in"),
     )
+    joined = cur.join(prev, ["export_date", "shortage_id"], "full_outer")
     # Resolved rows are only emitted on dates that are exports themselves.
-    paired = paired.join(F.broadcast(export_dates.select("export_date").distinct()), "export_date", "left_semi")
-    cur_in = F.col("c").isNotNull()
-    prev_in = F.col("p").isNotNull()
-    change = _classify(cur_in, prev_in, F.col("c.status"), F.col("p.status"),
-                       [(F.col(f"c.{c}"), F.col(f"p.{c}")) for c in compare])
-    return paired.select(
+    joined = joined.join(F.broadcast(export_dates.select("export_date").distinct()), "export_date", "left_semi")
+    cur_in = F.coalesce(F.col("c_in"), F.lit(False))
+    prev_in = F.coalesce(F.col("p_in"), F.lit(False))
+    change = _classify(cur_in, prev_in, F.col("c_status"), F.col("p_status"),
+                       [(F.col(f"c_{c}"), F.col(f"p_{c}")) for c in compare])
+    return joined.select(
         "shortage_id",
-        *[F.when(cur_in, F.col(f"c.{c}")).otherwise(F.col(f"p.{c}")).alias(c) for c in RECORD_COLUMNS],
+        *[F.when(cur_in, F.col(f"c_{c}")).otherwise(F.col(f"p_{c}")).alias(c) for c in RECORD_COLUMNS],
         "export_date",
         change.alias("change_type"),
     )

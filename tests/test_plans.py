@@ -54,3 +54,10 @@ def test_projection_reads_only_needed_columns(spark, sf001, capsys):
 def test_filters_reach_the_scan(spark, sf001, capsys):
     plan = plan_of(staff.salary_range(spark, sf001), capsys)
     assert "PushedFilters: [IsNotNull(salary), GreaterThanOrEqual(salary,50000.00), LessThanOrEqual(salary,100000.00)]" in plan
+
+
+def test_copies_collapse_before_the_shuffle(spark, sf001, capsys):
+    plan = plan_of(shortages.silver(spark, sf001), capsys)
+    head = plan.split("\n\n")[0]
+    assert "WindowGroupLimit" in head
+    assert "row_number(), 1, Partial" in plan
