@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayfold.functions import conditional as cf
@@ -300,41 +302,64 @@ def business_rule_check(spark: SparkSession, root: str) -> DataFrame:
     return lines.unionByName(transfers)
 
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Violating-row counts for the fixed rule list over staff, retail and account tables."""
-    emps = read_table(spark, root, "employees")
-    depts = read_table(spark, root, "departments")
-    o, it = orders(spark, root), items(spark, root)
-    accts = read_table(spark, root, "accounts")
-    trans = read_table(spark, root, "transfers")
+def _count(df: DataFrame) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("violating_rows"))
 
-    def named(df: DataFrame, rule: str) -> DataFrame:
-        return df.select(F.lit(rule).alias("rule_name"), F.col("violating_rows").cast("bigint"))
 
-    def counted(df: DataFrame, rule: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("violating_rows")).select(
-            F.lit(rule).alias("rule_name"), "violating_rows"
-        )
+def _repeated(df: DataFrame, key: str, null_violates: bool) -> DataFrame:
+    return quality.repeated_key_rows(df, key, null_violates)
+
+
+def _row_rule(df: DataFrame, rule: Column) -> DataFrame:
+    return df.agg(F.count_if(~F.coalesce(rule, F.lit(True))).alias("violating_rows"))
 
-    email_rows = emps.where(F.col("email").isNotNull()).groupBy("email").agg(F.count(F.lit(1)).alias("_n"))
+
+# The validation rules: name -> (table names, check returning one row with violating_rows).
+# Adding or dropping a constraint is adding or removing an entry.
+QUALITY_RULES: dict[str, tuple[tuple[str, ...], Callable[..., DataFrame]]] = {
+    "employee_pk": (("employees",), lambda e: _repeated(e, "employee_id", True)),
+    "employee_email_unique": (
+        ("employees",),
+        lambda e: e.where(F.col("email").isNotNull()).groupBy("email").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1).select(F.sum("_n").alias("violating_rows")),
+    ),
+    "employee_name_not_null": (("employees",), lambda e: _row_rule(e, F.col("name").isNotNull())),
+    "employee_department_fk": (
+        ("employees", "departments"),
+        lambda e, d: _count(quality.check_foreign_key(e, "department_id", d, "department_id")),
+    ),
+    "employee_salary_positive": (("employees",), lambda e: _row_rule(e, F.col("salary") > 0)),
+    "order_pk": (("retail_orders",), lambda o: _repeated(o, "order_id", False)),
+    "item_order_fk": (
+        ("retail_order_items", "retail_orders"),
+        lambda i, o: _count(i.join(o.select("order_id").distinct(), "order_id", "left_anti")),
+    ),
+    "item_quantity_positive": (("retail_order_items",), lambda i: _row_rule(i, F.col("quantity") > 0)),
+    "account_balance_not_null": (("accounts",), lambda a: _row_rule(a, F.col("balance").isNotNull())),
+    "transfer_amount_positive": (("transfers",), lambda t: _row_rule(t, F.col("amount") > 0)),
+}
+
+
+def quality_report(spark: SparkSession, root: str,
+                   rules: dict[str, tuple[tuple[str, ...], Callable[..., DataFrame]]] | None = None) -> DataFrame:
+    """Violating-row counts for a rule list over staff, retail and account tables.
+
+    Each rule is an aggregation (map-side combined) returning one row; the
+    report unions them, so it is one small row per rule.
+    """
+    chosen = QUALITY_RULES if rules is None else rules
+    tables = {name: read_table(spark, root, name) for deps, _ in chosen.values() for name in deps}
     parts = [
-        named(quality.repeated_key_rows(emps, "employee_id"), "employee_pk"),
-        named(email_rows.where(F.col("_n") > 1).select(F.sum("_n").alias("violating_rows")), "employee_email_unique"),
-        quality.count_violations(
-            emps,
-            {"employee_name_not_null": F.col("name").isNotNull(), "employee_salary_positive": F.col("salary") > 0},
-        ),
-        counted(quality.check_foreign_key(emps, "department_id", depts, "department_id"), "employee_department_fk"),
-        named(quality.repeated_key_rows(o, "order_id", null_violates=False), "order_pk"),
-        counted(it.join(o.select("order_id").distinct(), "order_id", "left_anti"), "item_order_fk"),
-        quality.count_violations(it, {"item_quantity_positive": F.col("quantity") > 0}),
-        quality.count_violations(accts, {"account_balance_not_null": F.col("balance").isNotNull()}),
-        quality.count_violations(trans, {"transfer_amount_positive": F.col("amount") > 0}),
+        check(*[tables[d] for d in deps]).select(
+            F.lit(name).alias("rule_name"),
+            F.coalesce(F.col("violating_rows"), F.lit(0)).cast("bigint").alias("violating_rows"),
+        )
+        for name, (deps, check) in chosen.items()
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("rule_name", F.coalesce("violating_rows", F.lit(0)).cast("bigint").alias("violating_rows"))
+    return out
 
 
 # ------------------------------------------------------------ reference SQL (DuckDB)

@@ -120,3 +120,15 @@ def test_transfers_conserve_money_between_known_balances(spark):
     assert got == {1: Decimal("87.00"), 2: Decimal("15.00"), 3: None}
     assert sorted((r["transfer_id"], r["reason"]) for r in rejects.collect()) == [
         (3, "same_account"), (4, "unknown_to_account"), (5, "missing_amount"), (6, "non_positive_amount")]
+
+
+def test_quality_rules_are_a_list(spark, sf001):
+    rules = dict(retail.QUALITY_RULES)
+    rules.pop("order_pk")
+    rules["order_total_not_null"] = (("retail_orders",), lambda o: o.agg(
+        F.count_if(F.col("order_total").isNull()).alias("violating_rows")))
+    out = {r["rule_name"]: r["violating_rows"] for r in retail.quality_report(spark, sf001, rules).collect()}
+    assert "order_pk" not in out and "order_total_not_null" in out
+    con = duckdb_for(sf001)
+    assert out["order_total_not_null"] == con.sql(
+        "SELECT count(*) FROM retail_orders WHERE order_total IS NULL").fetchall()[0][0]
