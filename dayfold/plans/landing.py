@@ -46,12 +46,10 @@ def manifest_archives(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unreadable_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine unreadable members: written with their names, then returned."""
-    path = scratch_path(spark, "quarantine")
-    landed.unreadable(landed_files(spark, root)).select(
-        "file_id", "dataset", "member", "export_date", "archive", "body", "landed_at"
-    ).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("file_id", "dataset", "member")
+    """Load the readable documents, quarantine the unreadable ones, and report the quarantine."""
+    base = scratch_path(spark, "document_load")
+    _, quarantine = landed.load_and_quarantine(landed_files(spark, root), f"{base}/records", f"{base}/quarantine")
+    return spark.read.parquet(quarantine).select("file_id", "dataset", "member")
 
 
 def landed_shortage_records(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,8 @@ split off for quarantine instead of failing the load.  Directory members
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -193,3 +195,26 @@ def read_envelope_files(spark: SparkSession, path: str, record: T.StructType, gl
     records = explode_records(parse_envelopes(docs, record)).withColumnRenamed("member", "file_path").drop("body")
     bad = unreadable(docs).select(F.col("member").alias("file_path"))
     return records, bad
+
+
+def load_and_quarantine(landed: DataFrame, loaded_root: str, quarantine_root: str) -> tuple[str, str]:
+    """Load readable envelopes' records and quarantine unreadable members, in one run.
+
+    Readable records of every dataset are written partitioned by dataset and
+    export date, flattened by the common record schema; unreadable members
+    are written with their names and bodies for inspection.  Both writes are
+    submitted together.  Returns the two paths.
+    """
+    records = explode_records(
+        parse_envelopes(landed, ANY_RECORD).select("file_id", "dataset", "export_date", "member", "envelope")
+    )
+    quarantined = unreadable(landed).select("file_id", "dataset", "export_date", "archive", "member", "body",
+                                            "landed_at")
+    jobs = [
+        lambda: records.write.mode("overwrite").partitionBy("dataset", "export_date").parquet(loaded_root),
+        lambda: quarantined.write.mode("overwrite").parquet(quarantine_root),
+    ]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for done in [pool.submit(j) for j in jobs]:
+            done.result()
+    return loaded_root, quarantine_root
