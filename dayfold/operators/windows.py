@@ -75,8 +75,15 @@ def prefix_sums(df: DataFrame, order: Sequence[Column], sums: Mapping[str, str |
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",
                       num_partitions: int | None = None) -> DataFrame:
-    """Number all rows 1..n in ``order``; rows with equal keys get distinct numbers."""
-    return prefix_sums(df, order, {name: F.lit(1)}, num_partitions)
+    """Number all rows 1..n in ``order``; rows with equal keys get distinct numbers.
+
+    A generated row id is the last tie-breaker, so rows with equal keys (even
+    a flood of identical copies) spread over several range partitions; their
+    relative order is arbitrary, as for any tie.
+    """
+    tagged = df.withColumn("_tie", F.monotonically_increasing_id())
+    numbered = prefix_sums(tagged, [*order, F.col("_tie").asc()], {name: F.lit(1)}, num_partitions)
+    return numbered.drop("_tie")
 
 
 def value_ranks(df: DataFrame, value: str, descending: bool = True, nulls_last: bool = True,

@@ -10,7 +10,6 @@ what unit tests use.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -21,7 +20,14 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting a private one only in local mode."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) name the folder in their conf.
+        configured = spark.conf.get(_CHECKPOINT_KEY, None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage") from None
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
@@ -55,10 +61,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can inspect a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -74,3 +74,13 @@ def test_no_single_partition_window_over_detail_rows(spark):
     df = spark.range(1000).withColumn("v", (F.col("id") % 7).cast("int"))
     plan = windows.value_ranks(df, "v")._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan or plan.count("SinglePartition") <= 1
+
+
+def test_identical_copies_spread_over_ranges(spark):
+    rows = [(1, 5)] * 600 + [(2, 7)] * 10
+    df = spark.createDataFrame(rows, "id int, v int")
+    out = windows.global_row_number(df, [F.col("v").desc(), F.col("id").asc()], num_partitions=4)
+    numbers = sorted(r["row_number"] for r in out.collect())
+    assert numbers == list(range(1, 611))
+    firsts = sorted((r["row_number"], r["v"]) for r in out.collect())[:10]
+    assert all(v == 7 for _, v in firsts)
