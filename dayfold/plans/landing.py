@@ -124,7 +124,7 @@ def landed_json_flatten(spark: SparkSession, root: str) -> DataFrame:
     """All readable envelopes of both datasets exploded and flattened into one wide table."""
     parsed = landed.parse_envelopes(landed_files(spark, root), landed.ANY_RECORD)
     rec = landed.explode_records(parsed.select("file_id", "dataset", "export_date", "member", "envelope"))
-    return flatten_structs(rec.select("file_id", "dataset", "export_date", "member", "record_index", "record"))
+    return flatten_structs(rec.select("file_id", "dataset", "export_date", "member", "record_index", "record.*"))
 
 
 def stacked_document_records(spark: SparkSession, root: str) -> DataFrame:

@@ -89,7 +89,7 @@ def test_flatten_keeps_every_record(spark):
         shortages = landing.landed_shortage_records(spark, folder).count()
         applications = landing.application_records(spark, folder).count()
         assert flat.count() == shortages + applications
-        assert "record.labeling.brand_name" in flat.columns and "record.drug_name" in flat.columns
+        assert "labeling.brand_name" in flat.columns and "drug_name" in flat.columns
 
 
 def test_unreadable_plus_readable_plus_directories_is_everything(spark):
