@@ -672,3 +672,37 @@ def silver_replayed_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 SILVER_REPLAYED_DAILY_SQL = SILVER_SQL
+
+
+def shortage_fact_report(spark: SparkSession, root: str) -> DataFrame:
+    """The published fact joined back to its dimensions: names, status and activity per day.
+
+    This is the star's read path.  The status dimension has four rows and is
+    broadcast; the drug and manufacturer joins are left to adaptive
+    execution, which broadcasts a dimension only when its measured size is
+    small and otherwise shuffles both sides on the id.
+    """
+    base = scratch_path(spark, "star_report")
+    stored_silver = pipeline.publish_silver(spark, feed(spark, root), f"{base}/silver")
+    paths = pipeline.publish_gold(spark, stored_silver, f"{base}/gold")
+    fact = pipeline.read_fact(spark, paths["fact_shortages"])
+    drugs = spark.read.parquet(paths["dim_drug"]).select("drug_id", "drug_name", "ndc")
+    makers = spark.read.parquet(paths["dim_manufacturer"]).select("manufacturer_id", "manufacturer_name")
+    statuses = spark.read.parquet(paths["dim_status"])
+    return (
+        fact.join(drugs, "drug_id")
+        .join(makers, "manufacturer_id")
+        .join(F.broadcast(statuses), "status_id")
+        .select(
+            "last_updated_date", "shortage_id", "drug_name", "ndc", "manufacturer_name",
+            "status_name", "is_active", "is_current",
+        )
+    )
+
+
+SHORTAGE_FACT_REPORT_SQL = f"""
+SELECT export_date AS last_updated_date, shortage_id, drug_name, ndc, manufacturer_name, status AS status_name,
+       status IN ('Active', 'PartiallyResolved') AS is_active, change_type <> 'resolved' AS is_current
+FROM ({SILVER_SQL}) s
+WHERE drug_name IS NOT NULL AND ndc IS NOT NULL AND manufacturer_name IS NOT NULL AND {STATUS_CASE_SQL} IS NOT NULL
+"""
