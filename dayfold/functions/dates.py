@@ -100,6 +100,11 @@ def iso_date(c: str | Column) -> Column:
     return F.when(col.rlike(_layout_regex("%Y-%m-%d")), col.try_cast("date"))
 
 
+def text_date(c: str | Column) -> Column:
+    """A yyyy-mm-dd partition or folder value as a date; malformed text gives NULL, never an error."""
+    return _c(c).try_cast("date")
+
+
 def date_format(c: str | Column, fmt: str) -> Column:
     """DATE_FORMAT with percent specifiers, e.g. ``'%W, %M %d, %Y'``."""
     return F.date_format(_c(c), spark_pattern(fmt))

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dayfold.functions.dates import iso_date
+from dayfold.functions.dates import iso_date, text_date
 from dayfold.operators.keys import record_key
 
 RECORD_COLUMNS = [
@@ -58,7 +58,7 @@ DEDUP_ORDER = [
 def parse_record_dates(df: DataFrame) -> DataFrame:
     """Turn the three date texts into dates (exact yyyy-mm-dd, else NULL) and type export_date."""
     return df.withColumns({c: iso_date(c) for c in DATE_COLUMNS}).withColumn(
-        "export_date", F.to_date("export_date")
+        "export_date", text_date("export_date")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dayfold.functions.dates import str_to_date
+from dayfold.functions.dates import str_to_date, text_date
 from dayfold.operators.nested import column_profile, flatten_structs
 from dayfold.session import scratch_path
 from dayfold.sources import bronze, landed
@@ -41,7 +41,7 @@ def manifest_archives(spark: SparkSession, root: str) -> DataFrame:
     mf = manifest(spark, root)
     latest = mf.groupBy("endpoint").agg(F.max("export_date").alias("export_date"))
     return mf.join(latest, ["endpoint", "export_date"], "left_semi").select(
-        "endpoint", F.to_date("export_date").alias("export_date"), "file", "total_records"
+        "endpoint", text_date("export_date").alias("export_date"), "file", "total_records"
     )
 
 

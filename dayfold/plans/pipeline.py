@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dayfold.functions.dates import text_date
 from dayfold.operators.changes import (
     SILVER_COLUMNS,
     dedup_snapshot,
@@ -92,7 +93,7 @@ def silver_for_dates(feed: DataFrame, dates: Iterable[str | dt.date] | None = No
     scoped = feed.where(F.col("export_date").isin(texts))
     records = keyed_records(scoped)
     export_dates = (
-        scoped.select(F.to_date("export_date").alias("export_date"))
+        scoped.select(text_date("export_date").alias("export_date"))
         .where(F.col("export_date").isin(wanted))
         .distinct()
     )

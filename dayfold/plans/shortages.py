@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dayfold.functions.dates import iso_date, str_to_date
+from dayfold.functions.dates import iso_date, str_to_date, text_date
 from dayfold.operators.changes import (
     change_between,
     dedup_snapshot,
@@ -54,7 +54,7 @@ def export_calendar(spark: SparkSession, root: str) -> DataFrame:
     """
     per_day = feed(spark, root).groupBy("export_date").agg(F.count(F.lit(1)).alias("raw_rows"))
     return per_day.select(
-        F.to_date("export_date").alias("export_date"),
+        text_date("export_date").alias("export_date"),
         "raw_rows",
         F.row_number().over(Window.orderBy("export_date")).alias("export_no"),
     )
@@ -133,7 +133,7 @@ def shortage_date_parsing(spark: SparkSession, root: str) -> DataFrame:
         iso_date("first_reported_date").alias("first_reported"),
         iso_date("estimated_resolution_date").alias("estimated_resolution"),
         iso_date("actual_resolution_date").alias("actual_resolution"),
-        F.to_date("export_date").alias("export_date"),
+        text_date("export_date").alias("export_date"),
     )
 
 
@@ -232,7 +232,7 @@ def shortage_episodes(spark: SparkSession, root: str) -> DataFrame:
     cal = export_calendar(spark, root).select("export_date", "export_no")
     present = (
         feed(spark, root)
-        .select(F.to_date("export_date").alias("export_date"), record_key().alias("shortage_id"))
+        .select(text_date("export_date").alias("export_date"), record_key().alias("shortage_id"))
         .distinct()
         .join(F.broadcast(cal), "export_date")
     )
@@ -334,7 +334,7 @@ def shortage_date_text(spark: SparkSession, root: str) -> DataFrame:
         us.alias("us_date"),
         parsed.alias("parsed"),
         F.date_format(parsed, "dd MMM yyyy").alias("display"),
-        F.to_date("export_date").cast("timestamp_ntz").alias("export_ts"),
+        text_date("export_date").cast("timestamp_ntz").alias("export_ts"),
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dayfold.functions.dates import text_date
 from dayfold.sources.landed import files
 from dayfold.sources.sinks import write_partitions
 
@@ -45,7 +46,7 @@ def listed_members(landed: DataFrame, manifest: DataFrame) -> DataFrame:
         .where(F.col("_copy") == 1)
         .select(
             "dataset",
-            F.to_date("export_date").alias("export_date"),
+            text_date("export_date").alias("export_date"),
             "archive",
             "member",
             F.col("body").alias("content"),
@@ -66,7 +67,7 @@ def ingest_summary(landed: DataFrame, manifest: DataFrame) -> DataFrame:
     names = F.coalesce(F.col("files"), F.array().cast("array<string>"))
     return both.select(
         "dataset",
-        F.to_date("export_date").alias("export_date"),
+        text_date("export_date").alias("export_date"),
         names.alias("files"),
         F.size(names).cast("int").alias("file_count"),
         F.col("declared_records").cast("bigint").alias("declared_records"),

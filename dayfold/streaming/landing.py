@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dayfold.functions.dates import text_date
 from dayfold.sources.landed import is_directory
 from dayfold.sources.tables import LANDED_FILES_SCHEMA
 
@@ -55,7 +56,7 @@ def land_incrementally(spark: SparkSession, inbox: str, bronze_root: str, checkp
         F.col("body").alias("content"),
         "landed_at",
         "dataset",
-        F.to_date("export_date").alias("export_date"),
+        text_date("export_date").alias("export_date"),
     )
     query = (
         members.writeStream.format("parquet")
@@ -76,7 +77,7 @@ def read_stream_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:
 
 def landing_counts(stream: DataFrame) -> DataFrame:
     """Running counts per dataset and export date; late means landed after the day following."""
-    files = stream.where(~is_directory("member")).withColumn("export_day", F.to_date("export_date"))
+    files = stream.where(~is_directory("member")).withColumn("export_day", text_date("export_date"))
     late = F.to_date("landed_at") > F.date_add("export_day", 1)
     return files.groupBy("dataset", F.col("export_day").alias("export_date")).agg(
         F.count(F.lit(1)).alias("files"),
