@@ -706,3 +706,21 @@ SELECT export_date AS last_updated_date, shortage_id, drug_name, ndc, manufactur
 FROM ({SILVER_SQL}) s
 WHERE drug_name IS NOT NULL AND ndc IS NOT NULL AND manufacturer_name IS NOT NULL AND {STATUS_CASE_SQL} IS NOT NULL
 """
+
+
+def silver_backfill_refresh(spark: SparkSession, root: str, changed: tuple[str, ...] = ("2024-03-15",)) -> DataFrame:
+    """Backfill: rewrite the silver dates a late export change affects, in place.
+
+    Silver is published once, then the changed export dates and the day after
+    each (whose comparison depends on them) are recomputed and replace their
+    partitions; every other date is left untouched.  Returns the whole table
+    afterwards, which equals a full rebuild.
+    """
+    path = scratch_path(spark, "silver_backfill")
+    f = feed(spark, root)
+    pipeline.publish_silver(spark, f, path)
+    pipeline.publish_silver(spark, f, path, pipeline.dates_to_refresh(changed))
+    return pipeline.read_silver(spark, path).select(*SILVER_OUT)
+
+
+SILVER_BACKFILL_REFRESH_SQL = SILVER_SQL

@@ -104,6 +104,7 @@ CASES = [
     (shortages.silver_replayed_daily, shortages.SILVER_REPLAYED_DAILY_SQL),
     (staff.staff_fixed_width_export, staff.STAFF_FIXED_WIDTH_EXPORT_SQL),
     (shortages.shortage_fact_report, shortages.SHORTAGE_FACT_REPORT_SQL),
+    (shortages.silver_backfill_refresh, shortages.SILVER_BACKFILL_REFRESH_SQL),
 ]
 
 
