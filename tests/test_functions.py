@@ -139,3 +139,17 @@ def test_substring_binary_and_fixed_width(spark):
     assert one(spark, strings.fixed_width(F.lit("abc"), 5)) == "abc  "
     assert one(spark, strings.fixed_width(F.lit("abcdefg"), 5)) == "abcde"
     assert one(spark, strings.space(3)) == "   "
+
+
+def test_less_than_all_and_any(spark):
+    df = spark.createDataFrame([(1, 5), (2, 50), (3, None)], "id int, x int")
+    s = spark.createDataFrame([(10,), (20,)], "y int")
+    out = relational.with_summary(df, s, "y").select(
+        "id", relational.less_than_all(F.col("x")).alias("all"), relational.less_than_any(F.col("x")).alias("any")
+    ).orderBy("id").collect()
+    assert [(r["all"], r["any"]) for r in out] == [(True, True), (False, False), (None, None)]
+    empty = spark.createDataFrame([], "y int")
+    row = relational.with_summary(df, empty, "y").select(
+        relational.less_than_all(F.col("x")).alias("all"), relational.less_than_any(F.col("x")).alias("any")
+    ).first()
+    assert (row["all"], row["any"]) == (True, False)
