@@ -137,6 +137,8 @@ def order_page(spark: SparkSession, root: str, page: int = 3, size: int = 50) ->
     Planned as a distributed take-ordered of page*size rows; only those rows
     are numbered.
     """
+    if page < 1 or size < 1:
+        raise ValueError("page and size start at 1")
     order = [F.col("order_date").asc_nulls_first(), F.col("order_id").asc_nulls_first()]
     first_rows = orders(spark, root).orderBy(*order).limit(page * size)
     numbered = windows.global_row_number(first_rows, order, "position", num_partitions=1)

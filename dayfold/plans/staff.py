@@ -221,6 +221,8 @@ def salary_ranks(spark: SparkSession, root: str) -> DataFrame:
 
 def top_paid_employees(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Top-n by salary: planned as a distributed take-ordered (each task keeps n rows)."""
+    if n < 1:
+        raise ValueError("n starts at 1")
     top = (
         employees(spark, root)
         .select("employee_id", "name", "salary")

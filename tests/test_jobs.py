@@ -6,9 +6,10 @@ import datetime as dt
 import math
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from dayfold.plans import accounts, landing, maintenance, retail, tables
+from dayfold.plans import accounts, landing, maintenance, retail, staff, tables
 from dayfold.sources.landed import readable
 from tests.conftest import data_sets
 from tests.oracle import duckdb_for
@@ -132,3 +133,12 @@ def test_quality_rules_are_a_list(spark, sf001):
     con = duckdb_for(sf001)
     assert out["order_total_not_null"] == con.sql(
         "SELECT count(*) FROM retail_orders WHERE order_total IS NULL").fetchall()[0][0]
+
+
+def test_paging_arguments_are_checked(spark, sf001):
+    with pytest.raises(ValueError):
+        retail.order_page(spark, sf001, page=0)
+    with pytest.raises(ValueError):
+        staff.top_paid_employees(spark, sf001, n=0)
+    last = retail.order_page(spark, sf001, page=10**6, size=50)
+    assert last.count() == 0
