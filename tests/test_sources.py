@@ -7,7 +7,10 @@ import os
 import tempfile
 import zipfile
 
+import pytest
+
 from dayfold.sources import archives, landed
+from dayfold.sources.sinks import read_parquet_or_none
 
 
 def test_archive_members_one_row_per_member(spark):
@@ -62,3 +65,15 @@ def test_envelope_files_skip_and_report_unreadable(spark):
     got = sorted((r["record"]["drug_name"] or "", r["record_index"]) for r in records.collect())
     assert got == [("", 0), ("A", 0), ("B", 1)]
     assert [os.path.basename(r["file_path"]) for r in bad.collect()] == ["c.json"]
+
+
+def test_only_absence_reads_as_nothing(spark):
+    folder = tempfile.mkdtemp(prefix="absent-")
+    assert read_parquet_or_none(spark, os.path.join(folder, "missing")) is None
+    broken = os.path.join(folder, "broken")
+    os.makedirs(broken)
+    # Made-up corrupt file for the test: not Parquet at all.
+    with open(os.path.join(broken, "part-0.parquet"), "w") as fh:
+        fh.write("not parquet")
+    with pytest.raises(Exception):
+        read_parquet_or_none(spark, broken).collect()
