@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from dayfold.operators import windows
@@ -84,3 +85,25 @@ def test_identical_copies_spread_over_ranges(spark):
     assert numbers == list(range(1, 611))
     firsts = sorted((r["row_number"], r["v"]) for r in out.collect())[:10]
     assert all(v == 7 for _, v in firsts)
+
+
+
+@pytest.mark.parametrize("descending", [True, False])
+@pytest.mark.parametrize("nulls_last", [True, False])
+def test_rank_in_every_order(spark, descending, nulls_last):
+    vals = [3, 1, None, 3, 2, None, 1, 1]
+    df = spark.createDataFrame(list(enumerate(vals)), "id int, v int")
+    out = windows.value_ranks(df, "v", descending=descending, nulls_last=nulls_last, num_partitions=3).collect()
+    got = {r["id"]: (r["rank"], r["dense_rank"]) for r in out}
+
+    def sort_key(v):
+        null_rank = 1 if nulls_last else -1
+        if v is None:
+            return (null_rank, 0)
+        return (0, -v if descending else v)
+
+    keys = [sort_key(v) for v in vals]
+    distinct = sorted(set(keys))
+    want = {i: (1 + sum(1 for k in keys if k < keys[i]), 1 + sum(1 for k in distinct if k < keys[i]))
+            for i in range(len(vals))}
+    assert got == want
