@@ -2,10 +2,10 @@
 
 A document needn't belong to one domain: a classifier trained on labelled
 documents gives its probability of each.  Every document gets a rate, the
-number of times it is to be seen.  The rates are the nonnegative ones nearest
-to 1 whose expected tokens of each domain match the targets, found by
-projected gradient steps.  All rates follow from one number per domain, so a
-step is a single aggregation over narrow rows.
+number of times it is to be seen.  Least squares picks nonnegative rates whose
+expected tokens of each domain match the targets, with a slight pull toward a
+rate of 1.  They are found by projected gradient steps.  All rates follow from
+one number per domain, so a step is a single aggregation over narrow rows.
 """
 
 from __future__ import annotations
@@ -55,47 +55,62 @@ def train_domains(docs: DataFrame, domains: DataFrame, names: list[str], max_row
                               predictionCol="_prediction", family="multinomial", regParam=0.01, maxIter=40).fit(rows)
 
 
-def _rate(steps: np.ndarray) -> Column:
-    """The rate of a document: 1 and its share in the steps taken for each domain, 0 at least."""
+def _rate(steps: np.ndarray, most: float) -> Column:
+    """The rate of a document: 1 and its share in the steps taken for each domain, projected to 0 to ``most``."""
     moved = sum((F.col("posterior")[d] * float(x) for d, x in enumerate(steps)), F.lit(1.0))
-    return F.greatest(moved, F.lit(0.0))
+    return F.least(F.greatest(moved, F.lit(0.0)), F.lit(most))
 
 
-def fit_rates(rows: DataFrame, targets: np.ndarray, growth: float, tolerance: float = 1e-4,
-              max_steps: int = 50) -> np.ndarray:
+def fit_rates(rows: DataFrame, targets: np.ndarray, growth: float, most: float, pull: float = 1e-3,
+              tolerance: float = 1e-4, max_steps: int = 40) -> np.ndarray:
     """Steps for :func:`_rate`: expected tokens of domain d are ``growth`` times its targeted share.
 
     ``rows`` has ``n_tokens`` and ``posterior``.  The first target's domain
-    sets the scale: it ends with ``growth`` times its present tokens.
+    sets the scale: it is to have ``growth`` times its present tokens.  At the
+    least-squares solution each domain's step is its missing share of tokens
+    over ``pull``, so a target that the documents can't reach stays a bounded
+    wish.  Gradients are scaled by the curvature, and halved if they overshoot.
     """
     n, p, tokens = len(targets), F.col("posterior"), F.col("n_tokens")
-    now = [F.sum(tokens * p[d]) for d in range(n)]
-    present = np.array([float(x or 0) for x in rows.agg(*now).first()])
+    present = np.array([float(x or 0) for x in rows.agg(*[F.sum(tokens * p[d]) for d in range(n)]).first()])
+    total = max(present.sum(), 1.0)
     wanted = growth * present[0] * targets / targets[0]
-    wanted = np.where(present > 0, wanted, 0)
+
+    def gradient(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rate = _rate(steps, most)
+        free = (rate > 0) & (rate < most)
+        curve = [F.sum(F.when(free, tokens * p[i] * p[j]).otherwise(0.0)) for i in range(n) for j in range(i, n)]
+        row = np.array([float(x or 0) for x in rows.agg(*[F.sum(tokens * p[d] * rate) for d in range(n)], *curve).first()])
+        scale = np.zeros((n, n))
+        scale[np.triu_indices(n)] = row[n:] / total
+        return (wanted - row[:n]) / total - pull * steps, scale + np.triu(scale, 1).T + pull * np.eye(n)
+
     steps = np.zeros(n)
+    missing, scale = gradient(steps)
     for _ in range(max_steps):
-        rate = _rate(steps)
-        slope = [F.sum(F.when(rate > 0, tokens * p[i] * p[j]).otherwise(0.0)) for i in range(n) for j in range(i, n)]
-        row = [float(x or 0) for x in rows.agg(*[F.sum(tokens * p[d] * rate) for d in range(n)], *slope).first()]
-        missing = wanted - np.array(row[:n])
-        if np.abs(missing).sum() <= tolerance * max(present.sum(), 1):
+        if np.abs(missing).max() <= tolerance:
             break
-        scale = np.zeros((n, n))
-        scale[np.triu_indices(n)] = row[n:]
-        scale = scale + np.triu(scale, 1).T
-        steps = steps + np.linalg.lstsq(scale + 1e-6 * max(scale.max(), 1e-9) * np.eye(n), missing, rcond=None)[0]
+        move = np.linalg.solve(scale, missing)
+        for _ in range(8):
+            then, scale_then = gradient(steps + move)
+            if np.linalg.norm(then) < np.linalg.norm(missing):
+                break
+            move = move / 2
+        else:
+            break
+        steps, missing, scale = steps + move, then, scale_then
     return steps
 
 
-def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], growth: float = 1.2) -> DataFrame:
+def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], growth: float = 1.2,
+                most: float = 3.0) -> DataFrame:
     """``docs`` with ``n_tokens``, ``posterior``, ``rate`` and ``copies``.
 
     ``posterior`` has the probability of each domain of ``targets``, in their
     order.  ``copies`` is the rate rounded up or down by a hash of the
     document's id, so that copies add up to the rates.  The first domain grows
-    by ``growth``, which leaves its documents with a rate of 1 or more.  A NULL
-    or empty text has no tokens.  Without labels of two domains all rates are 1.
+    by ``growth``, which leaves its documents with a rate of 1 or more; no rate
+    is above ``most``, so rare domains aren't repeated endlessly.  A NULL or empty text has no tokens.  Without labels of two domains all rates are 1.
     """
     names, shares = list(targets), np.array(list(targets.values()), float)
     model = train_domains(docs, labels, names)
@@ -108,9 +123,9 @@ def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]
     full = F.concat(posterior, F.array_repeat(F.lit(0.0), len(names) - model.numClasses))
     rows = cut_lineage(scored.select(F.col("doc_id").alias("_doc"), "n_tokens", full.alias("posterior")).groupBy("_doc").agg(
         F.max(F.struct("n_tokens", "posterior")).alias("x")).select("_doc", "x.*"))
-    steps = fit_rates(rows, shares, growth)
+    steps = fit_rates(rows, shares, growth, most)
     part = F.pmod(F.xxhash64("_doc", F.lit("copies")), F.lit(1 << 20)) / float(1 << 20)
-    rated = rows.withColumn("rate", _rate(steps)).withColumn("copies", F.floor(F.col("rate") + part).cast("int"))
+    rated = rows.withColumn("rate", _rate(steps, most)).withColumn("copies", F.floor(F.col("rate") + part).cast("int"))
     clashing = [c for c in ("n_tokens", "posterior", "rate", "copies") if c in docs.columns]
     return docs.drop(*clashing).join(rated, F.col("doc_id").eqNullSafe(F.col("_doc"))).drop("_doc")
 
