@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the longest path.  No node's neighbours are ever gathered in one place.
     Edges from a node to itself or with a NULL end are ignored.
     """
-    edges = edges.select("u", "v").where("u <> v").distinct()
+    edges = cut_lineage(edges.select("u", "v").where("u <> v").distinct())
     before = None
     while True:
         edges = cut_lineage(_toward_least(_toward_least(edges, larger=True), larger=False))

@@ -3,9 +3,10 @@
 Similarity is intersection over union.  The join loses no link:
 
 1. Texts with equal sets become one node, so copies cost nothing later.
-2. Every set is cut into parts by hash.  Two similar sets differ in so few
-   elements that some part, and not an empty one, is equal in both.  Nodes
-   that share a part join a candidate group; other texts never meet.
+2. The n-grams of a set are ordered from the rarest to the most common.  Two
+   similar sets share one among the first few of both, so nodes that share
+   such an n-gram join a candidate group.  Texts that only have a common
+   passage in common never meet: their rare n-grams differ.
 3. Inside a candidate group, sets already linked form small groups of their
    own, each with the union of its members' n-grams as a row of a bit matrix.
    The overlap of a new set with that union bounds its overlap with every
@@ -23,14 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayfold.llm.components import connected_components
-from dayfold.llm.packed import Packer, deal, partition_count, spread, unpack
+from dayfold.llm.packed import (
+    HASHES, Counts, Packer, ask_counts, count_hashes, deal, home_texts, homes, partition_count, spread, unpack,
+)
 from dayfold.llm.textbytes import LOWER, SpanHasher, mix, text_blocks, word_ngrams, word_spans
 from dayfold.session import cut_lineage
 from dayfold.sources.tables import read_table
 
 #: Columns of the bit matrix of unions; n-grams that share a column only raise the bound.
-_COLUMNS_LOG2 = 14
-_PART, _CLASS, _EMPTY = (np.uint64(x) for x in (0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB))
+_COLUMNS_LOG2 = 13
 
 
 def ngram_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -51,46 +53,6 @@ def set_node(grams: np.ndarray) -> int | None:
     return int(mix(np.array([total]))[0].astype(np.int64))
 
 
-class SizeClasses:
-    """Into how many parts sets of each size are cut.
-
-    Sets of similar size share a class.  Two sets whose larger one lies in a
-    class differ in at most ``differ`` elements, and are cut into more parts
-    than that.
-    """
-
-    def __init__(self, percent: int):
-        self.percent, self.low, self.parts, self.differ = percent, [1], [], []
-
-    def of(self, size: int) -> Iterator[int]:
-        """The classes in which a set of this size, or a similar larger one, lies."""
-        largest = size * 100 // self.percent
-        while self.low[-1] <= largest:
-            high = self.low[-1] * 5 // 4
-            differ = (100 - self.percent) * 2 * high // (100 + self.percent)
-            self.low.append(high + 1)
-            self.differ.append(differ)
-            self.parts.append(differ + differ // 5 + 4 if differ else 0)
-        for c, low in enumerate(self.low[:-1]):
-            if low <= largest and self.low[c + 1] > size and self.parts[c]:
-                yield c
-
-    def keys(self, grams: np.ndarray) -> np.ndarray:
-        """A hash of every part of the set, in each of its classes."""
-        out = []
-        for c in self.of(len(grams)):
-            parts = self.parts[c]
-            part = spread(grams, parts)
-            new = np.concatenate([[0], np.flatnonzero(part[1:] != part[:-1]) + 1])
-            salt = mix(_CLASS + np.arange(c, c + 1, dtype=np.uint64))
-            sums = np.add.reduceat(mix(grams ^ _PART), new)
-            out.append(mix(sums + (part[new] + 1).astype(np.uint64) * _PART + salt))
-            if len(new) <= self.differ[c]:  # only empty parts may be equal in both: meet there
-                none = np.setdiff1d(np.arange(parts), part[new]).astype(np.uint64)
-                out.append(mix(none * _PART + salt + _EMPTY))
-        return np.concatenate(out) if out else np.zeros(0, np.uint64)
-
-
 def _nodes_of(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,19 +68,38 @@ def _nodes_of(n: int):
     return run
 
 
-def _keys_of(n: int, percent: int, parts: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, packer, seen = SizeClasses(percent), Packer(["keys", "nodes"]), set()
-        for batch in batches:
-            for grams in ngram_sets(batch.column("text"), n):
-                node = set_node(grams)
-                if node is None or node in seen:
-                    continue
-                if len(seen) < 1_000_000:  # copies in one task send their keys once; more would only be repeated
-                    seen.add(node)
-                keys = classes.keys(grams)
-                yield from packer.add(spread(keys, parts), keys, np.full(len(keys), node))
-        yield from packer.flush()
+def _home_sets(table: pa.Table, n: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The distinct sets of a home and their nodes."""
+    seen = set()
+    for grams in ngram_sets(home_texts(table)[1], n):
+        node = set_node(grams)
+        if node is not None and node not in seen:
+            seen.add(node)
+            yield node, grams
+
+
+def _hashes(n: int, parts: int):
+    def run(table: pa.Table) -> pa.Table:
+        return ask_counts(table.column("home")[0].as_py(), [g for _, g in _home_sets(table, n)], parts)
+
+    return run
+
+
+def rare_first(grams: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The n-grams of which any similar set has one among its own: the rarest few, if others have them at all."""
+    few = len(grams) - -(-percent * len(grams) // 100) + 1
+    chosen = np.lexsort((grams, counts))[:few]
+    return grams[chosen[counts[chosen] > 0]]
+
+
+def _keys(n: int, percent: int, parts: int):
+    def run(table: pa.Table, replies: pa.Table) -> pa.Table:
+        schema = pa.schema([("part", pa.int32()), ("keys", pa.binary()), ("nodes", pa.binary())])
+        counts, packer = Counts(replies), Packer(["keys", "nodes"])
+        for node, grams in _home_sets(table, n) if len(replies) else ():
+            keys = rare_first(grams, counts.take(spread(grams, parts)), percent)
+            packer.hold(spread(keys, parts), keys, np.full(len(keys), node))
+        return pa.Table.from_batches(list(packer.flush()), schema)
 
     return run
 
@@ -237,7 +218,9 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, task_grams: i
         F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size")
     )
 
-    keys = texts.select("text").mapInArrow(_keys_of(n, percent, parts), "part int, keys binary, nodes binary")
+    grouped = homes(texts, parts, -1).groupBy("home")
+    counts = count_hashes(grouped.applyInArrow(_hashes(n, parts), HASHES), parts)
+    keys = grouped.cogroup(counts.groupBy("home")).applyInArrow(_keys(n, percent, parts), "part int, keys binary, nodes binary")
     edges = deal(keys, parts).mapInArrow(_edges_of_keys, "u long, v long")
     candidates = connected_components(edges).join(nodes, "node")
     sizes = candidates.groupBy("root").agg(F.ceil(F.sum("size") * 2 / F.lit(task_grams)).cast("int").alias("blocks"))

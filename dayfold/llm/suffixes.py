@@ -26,12 +26,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayfold.llm.packed import Packer, deal, partition_count, spread, unpack
+from dayfold.llm.packed import (
+    HASHES, Counts, Packer, ask_counts, count_hashes, deal, home_texts, homes, partition_count, spread, unpack,
+)
 from dayfold.llm.textbytes import SpanHasher, mix, text_blocks
 from dayfold.sources.tables import read_table
 
 _NO_ID = (1 << 63) - 1
 _LEAD = 20
+#: From 2 to this power suffixes with equal leading bytes on, their windows are compared one by one.
+_HOT = 12
 _PACKED = "part int, home int, strings binary, ids binary, at binary, first binary, count binary"
 
 
@@ -104,13 +108,6 @@ def _characters(strings: np.ndarray) -> np.ndarray:
     return padded.view(">u8").astype(np.uint64)
 
 
-def _sorted_texts(table: pa.Table) -> tuple[np.ndarray, pa.Array]:
-    """Ids and texts of a group of documents, in an order that depends on nothing else."""
-    table = table.select(["doc_id", "text"]).sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    text = pa.concat_arrays(table.column("text").cast(pa.large_string()).chunks or [pa.array([], pa.large_string())])
-    return table.column("doc_id").to_numpy(), text
-
-
 def _suffix_blocks(text: pa.Array, layout: Layout) -> Iterator[tuple]:
     """For each slice of the texts: first row, bytes before it, its bytes and offsets, and its named suffixes."""
     base = 0
@@ -121,64 +118,27 @@ def _suffix_blocks(text: pa.Array, layout: Layout) -> Iterator[tuple]:
 
 def _hashes(layout: Layout, parts: int):
     def run(table: pa.Table) -> pa.Table:
-        home = table.column("home")[0].as_py()
-        _, text = _sorted_texts(table)
-        packer = Packer(["hashes"])
-        for *_, (_, hashes, _, _) in _suffix_blocks(text, layout):
-            packer.hold(spread(hashes, parts), hashes)
-        rows = pa.Table.from_batches(list(packer.flush()), pa.schema([("part", pa.int32()), ("hashes", pa.binary())]))
-        return rows.append_column("home", pa.array([home] * len(rows), pa.int32())).select(["part", "home", "hashes"])
+        _, text = home_texts(table)
+        return ask_counts(table.column("home")[0].as_py(), [x[-1][1] for x in _suffix_blocks(text, layout)], parts)
 
     return run
 
 
-def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Flags for the hashes of each row: 0 found once only, 1 found again, 2 found in a large share of all."""
-    rows = [(p, h, np.frombuffer(x.as_buffer(), np.uint64)) for batch in batches
-            for p, h, x in zip(batch.column("part").to_pylist(), batch.column("home").to_pylist(),
-                               batch.column("hashes"), strict=True)]
-    if not rows:
-        return
-    hashes = np.concatenate([x for *_, x in rows])
-    order = np.argsort(hashes)
-    ordered = hashes[order]
-    new = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    counts = np.diff(np.append(new, len(ordered)))
-    often = max(1000, len(hashes) // 100)
-    flags = np.empty(len(hashes), np.uint8)
-    flags[order] = np.repeat((counts > 1).astype(np.uint8) + (counts > often), counts)
-    cuts = np.cumsum([len(x) for *_, x in rows])
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([p for p, *_ in rows], pa.int32()), pa.array([h for _, h, _ in rows], pa.int32()),
-         pa.array([f.tobytes() for f in np.split(flags, cuts[:-1])], pa.binary())],
-        names=["part", "home", "flags"],
-    )
-
-
 def _strings(layout: Layout, parts: int, cuts: np.ndarray):
     """Send each repeated suffix, with the bytes of the windows that name it, to its range."""
 
-    def run(table: pa.Table, flags: pa.Table) -> pa.Table:
+    def run(table: pa.Table, replies: pa.Table) -> pa.Table:
         schema = pa.schema([("part", pa.int32()), ("home", pa.int32()),
                             *[(c, pa.binary()) for c in ("strings", "ids", "at", "first", "count")]])
-        if not len(table) or not len(flags):
+        if not len(table) or not len(replies):
             return schema.empty_table()
         home = table.column("home")[0].as_py()
-        ids, text = _sorted_texts(table)
-        flag_of = {p: np.frombuffer(x.as_buffer(), np.uint8)
-                   for p, x in zip(flags.column("part").to_pylist(), flags.column("flags"), strict=True)}
-        used = dict.fromkeys(flag_of, 0)
+        ids, text = home_texts(table)
+        counts = Counts(replies)
         found = []
         for row, base, data, offsets, (named, hashes, first, last) in _suffix_blocks(text, layout):
-            part = spread(hashes, parts)
-            order = np.argsort(part, kind="stable")
-            flag = np.empty(len(part), np.uint8)
-            bounds = np.searchsorted(part[order], np.arange(parts + 1))
-            for p in np.flatnonzero(np.diff(bounds)):
-                own = order[bounds[p] : bounds[p + 1]]
-                flag[own] = flag_of[p][used[p] : used[p] + len(own)]
-                used[p] += len(own)
-            once, hot = np.flatnonzero(flag == 1), np.flatnonzero(flag == 2)
+            times = counts.take(spread(hashes, parts))
+            once, hot = np.flatnonzero((times > 0) & (times < _HOT)), np.flatnonzero(times >= _HOT)
             each = last[hot] - first[hot] + 1
             single = np.repeat(first[hot] - np.cumsum(each) + each, each) + np.arange(each.sum())
             named = np.concatenate([named[once], single])
@@ -237,8 +197,8 @@ def earlier_windows(strings: np.ndarray, ids: np.ndarray, first: np.ndarray, cou
     todo = np.flatnonzero(several)
     ends = np.cumsum(count[sample[todo]].astype(np.int64))
     at = 0
-    while at < len(todo):  # whole groups of equal leading bytes, about a million windows at a time
-        stop = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + 1_000_000, "right"))
+    while at < len(todo):  # whole groups of equal leading bytes, some hundred thousand windows at a time
+        stop = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + 300_000, "right"))
         stop = min(max(stop, at + 1), len(todo))
         while stop < len(todo) and group[todo[stop]] == group[todo[stop - 1]]:
             stop += 1
@@ -298,7 +258,7 @@ def _cut(layout: Layout):
                             ("n_spans", pa.int64()), ("kept", pa.binary())])
         if not len(table):
             return schema.empty_table()
-        ids, text = _sorted_texts(table)
+        ids, text = home_texts(table)
         got = unpack(hits.to_batches(), at=np.int64, bits=np.uint64)
         starts = [got["at"][(got["bits"] >> np.uint64(i)) & np.uint64(1) > 0] + i for i in range(layout.reach)]
         starts = np.unique(np.concatenate(starts))
@@ -344,18 +304,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, sample: int = 40
     place the cut points between partitions.
     """
     layout, parts = Layout(length), partition_count(docs.sparkSession)
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
-    texts = docs.select(
-        doc_id.alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-        F.pmod(F.xxhash64(doc_id), F.lit(2 * parts)).cast("int").alias("home"),
-    )
+    texts = homes(docs, parts, _NO_ID)
     cuts = _cut_points(texts, parts, layout, sample)
-    homes = texts.groupBy("home")
-    hashes = deal(homes.applyInArrow(_hashes(layout, parts), "part int, home int, hashes binary"), parts)
-    flags = hashes.mapInArrow(_repeats, "part int, home int, flags binary")
-    strings = deal(homes.cogroup(flags.groupBy("home")).applyInArrow(_strings(layout, parts, cuts), _PACKED), parts)
-    hits = strings.mapInArrow(_compare(layout), "home int, at binary, bits binary")
-    cut = homes.cogroup(hits.groupBy("home")).applyInArrow(
+    grouped = texts.groupBy("home")
+    counts = count_hashes(grouped.applyInArrow(_hashes(layout, parts), HASHES), parts)
+    strings = grouped.cogroup(counts.groupBy("home")).applyInArrow(_strings(layout, parts, cuts), _PACKED)
+    hits = deal(strings, parts).mapInArrow(_compare(layout), "home int, at binary, bits binary")
+    cut = grouped.cogroup(hits.groupBy("home")).applyInArrow(
         _cut(layout), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
     return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
