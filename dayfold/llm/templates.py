@@ -23,9 +23,10 @@ def _lines(text: Column) -> Column:
 
 
 def template_blocks(tagged: DataFrame, min_words: int, lead: int) -> DataFrame:
-    """(doc_id, line, block) of every line with ``min_words``; ``line`` and ``block`` are hashes.
+    """(doc_id, line, block, needed) of every line with ``min_words``; ``line`` and ``block`` are hashes.
 
     A block's hash covers the path to its leaf and its place in the line.
+    ``needed`` blocks must recur: all but one, or all if some have no word.
     """
     lines = tagged.select("doc_id", F.explode(_lines(F.col("text"))).alias("text")).where(F.length("text") >= 2 * min_words - 1)
     masked = F.when(F.col("text").rlike("[0-9]"), F.regexp_replace("text", r"[^\s0-9]*+[0-9][^\s]*+", "*"))
@@ -34,9 +35,10 @@ def template_blocks(tagged: DataFrame, min_words: int, lead: int) -> DataFrame:
     ).where(F.size("words") >= min_words)
     n = F.size("words")
     leaf = F.xxhash64(n, F.slice("words", 1, lead))
-    each = F.ceil((n - lead) / _BLOCKS).cast("int")
-    blocks = [F.xxhash64(leaf, F.lit(b), F.slice("words", F.lit(lead + 1) + each * b, each)) for b in range(_BLOCKS)]
-    return words.select("doc_id", "line", F.explode(F.array(*blocks)).alias("block")).distinct()
+    cuts = [F.floor((n - lead) * b / _BLOCKS).cast("int") for b in range(_BLOCKS + 1)]
+    blocks = [F.xxhash64(leaf, F.lit(b), F.slice("words", F.lit(lead + 1) + cuts[b], cuts[b + 1] - cuts[b])) for b in range(_BLOCKS)]
+    needed = F.when(n - lead < _BLOCKS, _BLOCKS).otherwise(_BLOCKS - 1)
+    return words.select("doc_id", "line", F.explode(F.array(*blocks)).alias("block"), needed.alias("needed")).distinct()
 
 
 def repeated_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5, lead: int = 3) -> DataFrame:
@@ -51,7 +53,7 @@ def repeated_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5, lead:
         .where(F.col("n_docs") >= min_docs)
     )
     later = blocks.join(common, "block").where("doc_id > first_id")
-    dropped = later.groupBy("doc_id", "line").count().where(F.col("count") >= _BLOCKS - 1)
+    dropped = later.groupBy("doc_id", "line").agg(F.count(F.lit(1)).alias("n"), F.max("needed").alias("needed")).where("n >= needed")
     return dropped.groupBy("doc_id").agg(F.collect_list("line").alias("dropped"))
 
 
