@@ -81,7 +81,7 @@ def _layout_regex(fmt: str) -> str:
             ch = fmt[i]
             out.append("\\" + ch if not ch.isalnum() else ch)
             i += 1
-    return "^" + "".join(out) + "$"
+    return "^" + "".join(out) + "\\z"
 
 
 def str_to_date(c: str | Column, fmt: str = "%Y-%m-%d") -> Column:

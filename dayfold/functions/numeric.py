@@ -39,8 +39,10 @@ def safe_sqrt(x: str | Column) -> Column:
 
 
 def safe_log(x: str | Column, base: float | None = None) -> Column:
-    """Natural log, or log to ``base``; NULL for x <= 0."""
+    """Natural log, or log to ``base``; NULL for x <= 0 and for bases without a logarithm (1, 0, negative)."""
     v = _c(x)
+    if base is not None and (base <= 0 or base == 1):
+        return F.lit(None).cast("double")
     out = F.ln(v) if base is None else F.log(float(base), v)
     return F.when(v > 0, out)
 

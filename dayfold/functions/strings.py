@@ -80,8 +80,13 @@ def right(s: str | Column, n: int) -> Column:
 
 
 def substring(s: str | Column, pos: int, length: int) -> Column:
-    """MID / SUBSTR / SUBSTRING: ``length`` characters from 1-based ``pos`` (0 acts as 1)."""
-    return F.substring(_c(s), max(pos, 1), length)
+    """MID / SUBSTR / SUBSTRING: ``length`` characters from 1-based ``pos`` (0 acts as 1, negative counts from the end)."""
+    return F.substring(_c(s), pos or 1, length)
+
+
+def pad_left(s: str | Column, width: int, pad: str = "0") -> Column:
+    """Text filled up to ``width`` characters from the left; longer text stays whole."""
+    return F.lpad(_c(s), F.greatest(F.length(_c(s)), F.lit(width)), F.lit(pad))
 
 
 def binary(s: str | Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 def update_where(df: DataFrame, assignments: Mapping[str, Column], where: Column | None = None) -> DataFrame:
     """UPDATE t SET c = e [WHERE p]: every assignment sees the old row; NULL p changes nothing."""
     if where is None:
-        return df.withColumns(dict(assignments))
+        return df.withColumns({c: e.cast(df.schema[c].dataType) for c, e in assignments.items()})
     hit = F.coalesce(where, F.lit(False))
     return df.withColumns(
         {c: F.when(hit, e.cast(df.schema[c].dataType)).otherwise(F.col(c)) for c, e in assignments.items()}

@@ -147,15 +147,17 @@ def manifest_record_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     Each member name counts once: among its readable copies the latest
     landed one (ties by larger file_id) supplies the count.
     """
-    lf = landed.files(landed_files(spark, root))
-    ok = landed.is_readable("body")
+    lf = landed.files(landed_files(spark, root)).select(
+        "archive", "member", "landed_at", "file_id", landed.is_readable("body").alias("ok"), landed.record_count().alias("records")
+    )
+    ok = F.col("ok")
     w = Window.partitionBy("archive", "member").orderBy(F.col("landed_at").desc(), F.col("file_id").desc())
     good = (
         lf.where(ok)
         .withColumn("_copy", F.row_number().over(w))
         .where(F.col("_copy") == 1)
         .groupBy("archive")
-        .agg(F.sum(landed.record_count()).alias("found_records"))
+        .agg(F.sum("records").alias("found_records"))
     )
     bad = lf.where(~ok).groupBy("archive").agg(F.count_distinct("member").alias("unreadable_members"))
     mf = manifest(spark, root)

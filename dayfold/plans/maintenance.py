@@ -32,12 +32,14 @@ def row_fingerprint(df: DataFrame) -> DataFrame:
     """Order-insensitive multiset fingerprint: row count and two sums of 64-bit row hashes.
 
     Each column is hashed together with its NULL flag, so (x, NULL) and
-    (NULL, x) differ.  The sums are exact decimals, and the aggregation runs
+    (NULL, x) differ, and each list with the flags of its elements.  The sums are exact decimals, and the aggregation runs
     map-side, so fingerprinting never shuffles rows.
     """
     parts = []
     for c in df.columns:
         parts.extend([F.col(f"`{c}`"), F.col(f"`{c}`").isNull()])
+        if isinstance(df.schema[c].dataType, T.ArrayType):
+            parts.append(F.transform(f"`{c}`", lambda x: x.isNull()))
     h1 = F.xxhash64(*parts).cast("decimal(38,0)")
     h2 = F.xxhash64(F.lit("second-seed"), *parts).cast("decimal(38,0)")
     return df.agg(F.count(F.lit(1)).alias("rows"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2"))

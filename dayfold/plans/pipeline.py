@@ -133,10 +133,15 @@ def append_silver_day(spark: SparkSession, feed: DataFrame, silver_root: str,
 
     Only a missing previous partition means a first load (every row new); any
     other read error propagates.  The written date is replaced, so a rerun
-    changes nothing.
+    changes nothing.  A day without an export is left out: nothing is known
+    about it, so no shortage counts as resolved.
     """
     day = export_date if isinstance(export_date, dt.date) else dt.date.fromisoformat(export_date)
-    today = dedup_snapshot(keyed_records(feed.where(F.col("export_date") == F.lit(day.isoformat()))))
+    export = feed.where(F.col("export_date") == F.lit(day.isoformat()))
+    if export.isEmpty():
+        stored = read_parquet_or_none(spark, silver_root, SILVER_SCHEMA)
+        return spark.createDataFrame([], SILVER_SCHEMA) if stored is None else read_silver_partition(spark, silver_root, day)
+    today = dedup_snapshot(keyed_records(export))
     previous = _previous_silver(spark, silver_root, day)
     silver = detect_changes(today, previous, day.isoformat()).select(*[f.name for f in SILVER_SCHEMA.fields])
     write_partitions(silver, silver_root, ["export_date"])

@@ -12,7 +12,7 @@ from dayfold.functions import dates as df_
 from dayfold.functions import numeric as nf
 from dayfold.functions import strings as sf
 from dayfold.operators import quality, windows
-from dayfold.sources.tables import read_table
+from dayfold.sources.tables import read_table, table_path
 
 ORDER_COLUMNS = ["order_id", "order_date", "customer_id", "order_status", "order_total"]
 
@@ -53,9 +53,15 @@ def distinct_order_statuses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def random_order_sample(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Seeded Bernoulli sample: each row keeps its own uniform draw in [0, 1)."""
-    drawn = orders(spark, root).withColumn("draw", F.rand(seed))
-    return drawn.where(F.col("draw") < fraction)
+    """Seeded Bernoulli sample: each row keeps its own uniform draw in [0, 1).
+
+    The draw follows from the seed and the row's place in its file, so it
+    doesn't change with the way files are split into tasks.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    draw = F.pmod(place, F.lit(1 << 53)) / float(1 << 53)
+    drawn = spark.read.parquet(table_path(root, "retail_orders")).withColumn("draw", draw)
+    return drawn.select(*orders(spark, root).columns, "draw").where(F.col("draw") < fraction)
 
 
 # ----------------------------------------------------------------------- aggregates
@@ -65,7 +71,7 @@ def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
     return orders(spark, root).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("order_total").alias("spent"),
-        F.avg("order_total").cast("double").alias("avg_total"),
+        (F.sum("order_total").cast("double") / F.nullif(F.count("order_total"), F.lit(0))).alias("avg_total"),
         F.max("order_total").alias("max_total"),
         F.min("order_total").alias("min_total"),
         F.min("order_date").alias("first_order"),
@@ -134,12 +140,14 @@ def orders_without_items(spark: SparkSession, root: str) -> DataFrame:
 def order_page(spark: SparkSession, root: str, page: int = 3, size: int = 50) -> DataFrame:
     """One stable page: rows (page-1)*size+1 .. page*size by (order_date, order_id).
 
+    The other columns break ties, so a page never changes between runs.
     Planned as a distributed take-ordered of page*size rows; only those rows
     are numbered.
     """
     if page < 1 or size < 1:
         raise ValueError("page and size start at 1")
-    order = [F.col("order_date").asc_nulls_first(), F.col("order_id").asc_nulls_first()]
+    columns = ["order_date", "order_id", "customer_id", "order_status", "order_total"]
+    order = [F.col(c).asc_nulls_first() for c in columns]
     first_rows = orders(spark, root).orderBy(*order).limit(page * size)
     numbered = windows.global_row_number(first_rows, order, "position", num_partitions=1)
     return numbered.where(F.col("position") > (page - 1) * size).select(
@@ -403,7 +411,9 @@ SELECT * FROM retail_orders o WHERE NOT EXISTS (SELECT 1 FROM retail_order_items
 """
 ORDER_PAGE_SQL = """
 SELECT * FROM (
-  SELECT row_number() OVER (ORDER BY order_date, order_id) AS position, order_id, order_date, order_status, order_total
+  SELECT row_number() OVER (
+           ORDER BY order_date, order_id, customer_id, order_status NULLS FIRST, order_total NULLS FIRST) AS position,
+         order_id, order_date, order_status, order_total
   FROM retail_orders
 ) t WHERE position BETWEEN 101 AND 150
 """

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayfold.functions.dates import iso_date, str_to_date, text_date
+from dayfold.functions.strings import pad_left
 from dayfold.operators.changes import (
     change_between,
     dedup_snapshot,
@@ -269,10 +270,11 @@ def status_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 def open_shortage_age(spark: SparkSession, root: str) -> DataFrame:
     """Shortages open on the last export date and their age in days and weeks."""
-    snap = snapshots(spark, root)
-    last = snap.select(F.max("export_date").alias("export_date"))
+    rows = feed(spark, root)
+    last = rows.agg(F.max("export_date")).first()[0]
+    snap = dedup_snapshot(keyed_records(rows.where(F.col("export_date") == F.lit(last))))
     days = F.datediff("export_date", "first_reported_date")
-    return snap.join(F.broadcast(last), "export_date", "left_semi").select(
+    return snap.select(
         "shortage_id",
         "manufacturer_name",
         "first_reported_date",
@@ -356,9 +358,9 @@ def ndc_text_parts(spark: SparkSession, root: str) -> DataFrame:
             F.size(parts) == 3,
             F.concat_ws(
                 "-",
-                F.lpad(F.get(parts, 0), 5, "0"),
-                F.lpad(F.get(parts, 1), 4, "0"),
-                F.lpad(F.get(parts, 2), 2, "0"),
+                pad_left(F.get(parts, 0), 5),
+                pad_left(F.get(parts, 1), 4),
+                pad_left(F.get(parts, 2), 2),
             ),
         ).alias("normalized"),
     )

@@ -269,7 +269,7 @@ def staff_name_text(spark: SparkSession, root: str) -> DataFrame:
         sf.right(n, 3).alias("right3"),
         F.reverse(n).alias("reversed"),
         (n == F.upper(n)).alias("is_all_caps"),
-        F.lpad(F.col("employee_id").cast("string"), 14, "0").alias("padded_id"),
+        sf.pad_left(F.col("employee_id").cast("string"), 14).alias("padded_id"),
     )
 
 
@@ -290,20 +290,26 @@ def staff_fixed_width_export(spark: SparkSession, root: str) -> DataFrame:
 
     Layout: id (14, zero-padded), a space, name (30), a space, department id
     (6, zero-padded, blanks when unknown), a space, the first 3 letters of the
-    e-mail domain in upper case (3).  Every line has the same length.
+    e-mail domain in upper case (3).  A column is wider where its longest value needs it, so no
+    value is cut and every line has the same length.
     """
+    rows = employees(spark, root)
+    longest = rows.agg(*[F.max(F.length(F.col(c).cast("string"))).alias(c) for c in ("employee_id", "name", "department_id")]).first()
+    id_width, name_width, dept_width = (
+        max(width, longest[c] or 0) for c, width in (("employee_id", 14), ("name", 30), ("department_id", 6))
+    )
     domain = F.substring_index(F.col("email"), "@", -1)
-    dept = F.when(F.col("department_id").isNotNull(), F.lpad(F.col("department_id").cast("string"), 6, "0"))
+    dept = F.when(F.col("department_id").isNotNull(), F.lpad(F.col("department_id").cast("string"), dept_width, "0"))
     line = F.concat(
-        F.lpad(F.col("employee_id").cast("string"), 14, "0"),
+        F.lpad(F.col("employee_id").cast("string"), id_width, "0"),
         sf.space(1),
-        sf.fixed_width("name", 30),
+        sf.fixed_width("name", name_width),
         sf.space(1),
-        sf.fixed_width(dept, 6),
+        sf.fixed_width(dept, dept_width),
         sf.space(1),
         sf.fixed_width(F.upper(sf.substring(domain, 1, 3)), 3),
     )
-    return employees(spark, root).select("employee_id", line.alias("line"))
+    return rows.select("employee_id", line.alias("line"))
 
 
 # ------------------------------------------------------------ reference SQL (DuckDB)

@@ -127,20 +127,21 @@ def staff_table_evolution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retail_database_views(spark: SparkSession, root: str, database: str = "retail_db") -> DataFrame:
-    """Create the retail database if absent, make it current, and define / redefine a view."""
+    """Create the retail database if absent, make it current, and define / redefine a view.
+
+    The view reads the orders' files themselves: it follows later changes, and
+    tables that the database already holds are left alone.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{scratch_path(spark, database)}'")
     spark.catalog.setCurrentDatabase(database)
     path = f"{root.rstrip('/')}/retail_orders.parquet"
-    spark.sql("DROP VIEW IF EXISTS open_orders")
-    spark.sql("DROP TABLE IF EXISTS retail_orders")
-    spark.sql(f"CREATE TABLE retail_orders USING parquet OPTIONS (path '{path}')")
     spark.sql(
         "CREATE OR REPLACE VIEW open_orders AS "
-        "SELECT order_id, customer_id, order_status FROM retail_orders WHERE order_status = 'PENDING'"
+        f"SELECT order_id, customer_id, order_status FROM parquet.`{path}` WHERE order_status = 'PENDING'"
     )
     spark.sql(
         "CREATE OR REPLACE VIEW open_orders AS "
-        "SELECT order_id, customer_id, order_status FROM retail_orders "
+        f"SELECT order_id, customer_id, order_status FROM parquet.`{path}` "
         "WHERE order_status IN ('PENDING', 'PENDING_PAYMENT')"
     )
     return spark.table(f"{database}.open_orders")
@@ -151,7 +152,8 @@ CREATE OR REPLACE TEMPORARY FUNCTION {name}(c BIGINT, f DATE, t DATE)
 RETURNS TABLE (order_id BIGINT, order_date TIMESTAMP_NTZ, order_status STRING, order_total DECIMAL(10,2))
 RETURN SELECT order_id, order_date, order_status, order_total
        FROM {table}
-       WHERE customer_id = c AND to_date(order_date) BETWEEN f AND t
+       WHERE customer_id = c AND order_date >= CAST(f AS TIMESTAMP_NTZ)
+         AND order_date < CAST(date_add(t, 1) AS TIMESTAMP_NTZ)
 """
 
 
@@ -194,10 +196,11 @@ def column_default_insert(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(f"{db}.order_intake")
 
 
-# CSV options that keep text exactly: no whitespace trimming, microsecond timestamps.
+# CSV options that keep text exactly: no whitespace trimming, empty text apart from NULL, microsecond timestamps.
 TEXT_TABLE_OPTIONS = (
     "OPTIONS (header 'false', sep ',', ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false', "
-    "timestampNTZFormat 'yyyy-MM-dd HH:mm:ss.SSSSSS', escapeQuotes 'true', multiLine 'true')"
+    "timestampNTZFormat 'yyyy-MM-dd HH:mm:ss.SSSSSS', escapeQuotes 'true', multiLine 'true', "
+    "nullValue '\\\\N')"
 )
 
 

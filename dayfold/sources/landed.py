@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dayfold.sources.sinks import read_parquet_or_none
+
 SHORTAGE_RECORD = T.StructType(
     [
         T.StructField("drug_name", T.StringType()),
@@ -116,10 +118,21 @@ def is_directory(member: str | Column = "member") -> Column:
     return m.endswith("/")
 
 
+def _parsed(body: str | Column, kind: T.StructType | str) -> Column:
+    """The one JSON object that a body holds, or NULL for anything else.
+
+    Parsing the body as the only element of an array shows text after the
+    object, and a second object, which a plain parse would pass over.
+    """
+    b = F.col(body) if isinstance(body, str) else body
+    name = kind if isinstance(kind, str) else kind.simpleString()
+    found = F.from_json(F.concat(F.lit("["), b, F.lit("]")), f"array<{name}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, F.get(found, 0))
+
+
 def is_readable(body: str | Column = "body") -> Column:
     """True when the text parses as exactly one JSON object; NULL or other text gives false."""
-    b = F.col(body) if isinstance(body, str) else body
-    return F.coalesce(F.json_object_keys(b).isNotNull(), F.lit(False))
+    return _parsed(body, "struct<results:string>").isNotNull()
 
 
 def files(landed: DataFrame) -> DataFrame:
@@ -138,7 +151,7 @@ def unreadable(landed: DataFrame) -> DataFrame:
 
 def parse_envelopes(landed: DataFrame, record: T.StructType) -> DataFrame:
     """Readable members with their parsed envelope in column ``envelope``."""
-    return readable(landed).withColumn("envelope", F.from_json("body", envelope_schema(record)))
+    return readable(landed).withColumn("envelope", _parsed("body", envelope_schema(record)))
 
 
 def explode_records(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -203,16 +216,22 @@ def load_and_quarantine(landed: DataFrame, loaded_root: str, quarantine_root: st
     Readable records of every dataset are written partitioned by dataset and
     export date, flattened by the common record schema; unreadable members
     are written with their names and bodies for inspection.  Both writes are
-    submitted together.  Returns the two paths.
+    submitted together.  Files that an earlier run stored, by ``file_id``, are
+    passed over, and what it stored stays.  Returns the two paths.
     """
+    ids = T.StructType([T.StructField("file_id", T.LongType())])
+    for root in (loaded_root, quarantine_root):
+        stored = read_parquet_or_none(landed.sparkSession, root, ids)
+        if stored is not None:
+            landed = landed.join(stored.select("file_id").distinct(), "file_id", "left_anti")
     records = explode_records(
         parse_envelopes(landed, ANY_RECORD).select("file_id", "dataset", "export_date", "member", "envelope")
     )
     quarantined = unreadable(landed).select("file_id", "dataset", "export_date", "archive", "member", "body",
                                             "landed_at")
     jobs = [
-        lambda: records.write.mode("overwrite").partitionBy("dataset", "export_date").parquet(loaded_root),
-        lambda: quarantined.write.mode("overwrite").parquet(quarantine_root),
+        lambda: records.write.mode("append").partitionBy("dataset", "export_date").parquet(loaded_root),
+        lambda: quarantined.write.mode("append").parquet(quarantine_root),
     ]
     with ThreadPoolExecutor(max_workers=2) as pool:
         for done in [pool.submit(j) for j in jobs]:
