@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayfold.llm.sampling import about
 from dayfold.session import cut_lineage
 from dayfold.sources.tables import read_table
 
@@ -41,11 +42,11 @@ def _word_counts(docs: DataFrame, features: int) -> DataFrame:
 
 def train_domains(docs: DataFrame, domains: DataFrame, names: list[str], max_rows: int = 10_000,
                   features: int = 1 << 14) -> LogisticRegressionModel | None:
-    """Fit the classifier on at most ``max_rows`` labelled documents, those with the least hash.
+    """Fit the classifier on about ``max_rows`` labelled documents, or all if there are fewer.
 
     None if fewer than two domains have a labelled document.
     """
-    chosen = cut_lineage(domains.distinct().orderBy(F.xxhash64("_doc"), "_doc", "domain").limit(max_rows))
+    chosen = about(cut_lineage(domains.distinct()), max_rows, "_doc")
     label = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("domain")) - 1
     rows = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_doc")).withColumn("label", label.cast("double"))
     rows = cut_lineage(_word_counts(rows, features).select("_features", "label"))

@@ -18,6 +18,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayfold.llm.sampling import about
 from dayfold.session import cut_lineage
 from dayfold.sources.tables import read_table
 
@@ -149,20 +150,20 @@ def _as_trees(model: GBTClassificationModel) -> list[tuple[float, list | float]]
     return [(w, _tree(t._call_java("rootNode"))) for w, t in zip(model.treeWeights, model.trees, strict=True)]
 
 
-def train_span_model(texts: DataFrame, max_spans: int = 20_000, precision: float = 0.98) -> SpanModel | None:
-    """Fit the trees on at most ``max_spans`` proposals, those with the least hash.
+def train_span_model(texts: DataFrame, max_docs: int = 50_000, precision: float = 0.98) -> SpanModel | None:
+    """Fit the trees on the proposals of about ``max_docs`` texts, or of all if there are fewer.
 
-    Half of them only set the threshold: the lowest at which at least
+    Half of the proposals only set the threshold: the lowest at which at least
     ``precision`` of the accepted ones are confirmed by a pattern.  None if the
     proposals are all confirmed or all not, or no threshold is precise enough.
     """
     base = F.concat(*[_base_spans(F.col("text"))[k] for k in KINDS])
-    spans = texts.select("doc_id", base.alias("base"), F.explode(_loose_spans(F.col("text"))).alias("s"))
+    spans = about(texts, max_docs, "doc_id").select("doc_id", base.alias("base"), F.explode(_loose_spans(F.col("text"))).alias("s"))
     confirmed = F.exists("base", lambda b: (b["start"] < F.col("s.end")) & (b["end"] > F.col("s.start")))
     features = _span_features(F.col("s"))
     rows = spans.select(F.xxhash64("doc_id", "s.start", "s.value").alias("h"), "s", confirmed.cast("double").alias("label"),
                         *[f.alias(f"f{i}") for i, f in enumerate(features)])
-    rows = cut_lineage(rows.orderBy("h", "s.start", "s.value").limit(max_spans))
+    rows = cut_lineage(rows)
     train, held = rows.where("pmod(h, 2) = 0"), rows.where("pmod(h, 2) = 1")
     if train.select("label").distinct().count() < 2:
         return None

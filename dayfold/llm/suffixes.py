@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from dayfold.llm.packed import (
     HASHES, Counts, Packer, ask_counts, count_hashes, deal, home_texts, homes, partition_count, spread, unpack,
 )
+from dayfold.llm.sampling import about
 from dayfold.llm.textbytes import SpanHasher, mix, text_blocks
 from dayfold.sources.tables import read_table
 
@@ -281,10 +282,7 @@ def _cut(layout: Layout):
 
 def _cut_points(texts: DataFrame, parts: int, layout: Layout, sample: int) -> np.ndarray:
     """Leading bytes that divide a sample of the named suffixes evenly."""
-    rows = (
-        texts.select(F.xxhash64("doc_id").alias("h"), F.substring("text", 1, 2000).alias("text"))
-        .orderBy("h").limit(sample).toArrow()
-    )
+    rows = about(texts, sample, "doc_id").select(F.substring("text", 1, 2000).alias("text")).toArrow()
     found = [np.zeros(0, f"S{_LEAD}")]
     for data, named in ((d, s[0]) for _, _, d, _, s in _suffix_blocks(rows.column("text").combine_chunks(), layout)):
         found.append(np.ascontiguousarray(data[named[:, None] + np.arange(_LEAD)]).view(f"S{_LEAD}").ravel())

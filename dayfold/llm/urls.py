@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayfold.llm.sampling import about
 from dayfold.session import cut_lineage
 from dayfold.sources.tables import read_table
 
@@ -74,11 +75,11 @@ def _features(rows: DataFrame) -> DataFrame:
 def train_url_model(labelled: DataFrame, max_rows: int = 20_000, features: int = 1 << 13) -> PipelineModel | str:
     """Fit the model on rows of ``host``, ``path`` and ``verdict``.
 
-    At most ``max_rows`` rows are used, those with the least hash.  If they
-    hold a single verdict, it is returned instead; if there are none, "allow".
+    About ``max_rows`` rows are used, or all if there are fewer.  If they hold a
+    single verdict, it is returned instead; if there are none, "allow".
     """
     sample = labelled.select("host", "path", (F.col("verdict") == "block").cast("double").alias("label"))
-    sample = cut_lineage(sample.orderBy(F.xxhash64("host", "path"), "host", "path", "label").limit(max_rows))
+    sample = cut_lineage(about(sample, max_rows, "host", "path"))
     found = [r["label"] for r in sample.select("label").distinct().collect()]
     if len(found) < 2:
         return "block" if found == [1.0] else "allow"

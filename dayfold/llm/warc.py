@@ -23,6 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayfold.llm.sampling import about
 from dayfold.session import cut_lineage, scratch_path
 from dayfold.sources.tables import read_table
 
@@ -148,8 +149,8 @@ def _publish(root: str):
 
 
 def _cut_points(ids: DataFrame, shards: int, sample: int = 20_000) -> np.ndarray:
-    """Ids that divide all into shards, by the sample with the least hashes: the same for the same ids."""
-    chosen = ids.where("page_id IS NOT NULL").orderBy(F.xxhash64("page_id"), "page_id").limit(sample).toPandas()
+    """Ids that divide all into shards, by a sample: the same for the same ids."""
+    chosen = about(ids.where("page_id IS NOT NULL"), sample, "page_id").toPandas()
     ordered = np.sort(chosen["page_id"].to_numpy(np.int64))
     return np.unique(ordered[np.arange(1, shards) * len(ordered) // shards]) if len(ordered) else ordered
 
