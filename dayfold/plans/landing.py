@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayfold.functions.dates import str_to_date, text_date
+from dayfold.operators.changes import RECORD_COLUMNS
 from dayfold.operators.nested import column_profile, flatten_structs
+from dayfold.plans import pipeline
 from dayfold.session import scratch_path
 from dayfold.sources import bronze, landed
+from dayfold.sources.sinks import write_table
 from dayfold.sources.tables import read_table
 
 
@@ -32,6 +35,25 @@ def bronze_landing(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
+def bronze_shortage_feed(stored: DataFrame) -> DataFrame:
+    """Shortage records of bronze documents, as rows of the daily feed; absent fields are NULL."""
+    rec = landed.records(stored.withColumnRenamed("content", "body"), "shortages")
+    return rec.select(F.col("export_date").cast("string").alias("export_date"),
+                      *[F.col("record").getField(c).alias(c) for c in RECORD_COLUMNS])
+
+
+def landed_silver_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Silver from landed JSON: documents land in bronze, their records become daily snapshots.
+
+    Documents that are not one JSON object are set aside beside silver.
+    """
+    base = scratch_path(spark, "landed_silver")
+    stored = bronze.land_bronze(spark, landed_files(spark, root), manifest(spark, root), f"{base}/bronze")
+    documents = stored.where(F.col("dataset") == "shortages").withColumnRenamed("content", "body")
+    write_table(landed.unreadable(documents), f"{base}/unreadable")
+    return pipeline.publish_silver(spark, bronze_shortage_feed(stored), f"{base}/silver")
+
+
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     return bronze.ingest_summary(landed_files(spark, root), manifest(spark, root))
 

@@ -5,7 +5,8 @@
   calendar day's export), replacing only the dates it writes.
 * :func:`append_silver_day` is the daily incremental form: it classifies one
   new export against the stored silver partition of the previous day.
-* :func:`publish_gold` writes the dimensions, the fact and its rejects.
+* :func:`publish_gold` writes the dimensions, the fact and its rejects;
+  :func:`publish_gold_day` adds or replaces one export date there.
 * :func:`merge_current_state` upserts silver dates into a current-state table,
   resuming from the last applied date.
 """
@@ -14,10 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +31,8 @@ from dayfold.operators.changes import (
     silver_history,
 )
 from dayfold.operators.star import dim_drug, dim_manufacturer, dim_status, fact_rejects, fact_shortages
-from dayfold.sources.sinks import append_rows, read_parquet_or_none, write_partitions, write_table
+from dayfold.session import cut_lineage
+from dayfold.sources.sinks import append_rows, read_parquet_or_none, replace_days, write_partitions, write_table
 
 SILVER_SCHEMA = T.StructType(
     [
@@ -63,6 +65,15 @@ FACT_SCHEMA = T.StructType(
     ]
 )
 
+REJECT_SCHEMA = T.StructType(
+    [
+        T.StructField("shortage_id", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("export_date", T.DateType()),
+    ]
+)
+
 
 def _as_dates(dates: Iterable[str | dt.date]) -> list[dt.date]:
     return sorted({d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in dates})
@@ -106,10 +117,12 @@ def publish_silver(spark: SparkSession, feed: DataFrame, silver_root: str,
 
     A backfill of date d also changes d+1's comparison, so callers pass both;
     :func:`dates_to_refresh` computes that closure.  Rerunning any date
-    rewrites the same rows into the same partition.
+    rewrites the same rows into the same partition.  A date whose export was
+    withdrawn from the feed loses its rows.
     """
     silver = silver_for_dates(feed, dates).select(*[f.name for f in SILVER_SCHEMA.fields])
-    write_partitions(silver, silver_root, ["export_date"])
+    exported = feed.select(text_date("export_date").alias("export_date"))
+    replace_days(silver, silver_root, "export_date", SILVER_SCHEMA, None if dates is None else _as_dates(dates), exported)
     return read_silver(spark, silver_root)
 
 
@@ -148,32 +161,67 @@ def append_silver_day(spark: SparkSession, feed: DataFrame, silver_root: str,
     return read_silver_partition(spark, silver_root, day)
 
 
+def _gold_paths(gold_root: str) -> dict[str, str]:
+    tables = ["dim_drug", "dim_manufacturer", "dim_status", "fact_shortages", "fact_rejects"]
+    return {name: f"{gold_root}/{name}" for name in tables}
+
+
+def _run_together(writes: list[Callable[[], None]]) -> None:
+    """Submit independent writes at once, so that they fill the cluster instead of running in turn."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
+
+
 def publish_gold(spark: SparkSession, silver: DataFrame, gold_root: str) -> dict[str, str]:
     """Write the star from all retained silver dates; return the path of each table.
 
     Dimensions are rebuilt from every silver date so older facts keep their
     drug and manufacturer rows.  The fact and its rejects are partitioned by
-    date and written with dynamic overwrite.
+    date; every stored date is replaced, also by nothing.
     """
-    paths = {
-        "dim_drug": f"{gold_root}/dim_drug",
-        "dim_manufacturer": f"{gold_root}/dim_manufacturer",
-        "dim_status": f"{gold_root}/dim_status",
-        "fact_shortages": f"{gold_root}/fact_shortages",
-        "fact_rejects": f"{gold_root}/fact_rejects",
-    }
-    writes = [
+    paths = _gold_paths(gold_root)
+    _run_together([
         lambda: write_table(dim_drug(silver), paths["dim_drug"]),
         lambda: write_table(dim_manufacturer(silver), paths["dim_manufacturer"]),
         lambda: write_table(dim_status(spark), paths["dim_status"]),
-        lambda: write_partitions(fact_shortages(silver), paths["fact_shortages"], ["last_updated_date"]),
-        lambda: write_partitions(fact_rejects(silver), paths["fact_rejects"], ["export_date"]),
+        lambda: replace_days(fact_shortages(silver), paths["fact_shortages"], "last_updated_date", FACT_SCHEMA),
+        lambda: replace_days(fact_rejects(silver), paths["fact_rejects"], "export_date", REJECT_SCHEMA),
+    ])
+    return paths
+
+
+def _extend_dimension(build: Callable[[DataFrame], DataFrame], rows: DataFrame, path: str) -> None:
+    """Add to a stored dimension what ``rows`` of silver bring; write nothing if that is nothing."""
+    stored = read_parquet_or_none(rows.sparkSession, path)
+    if stored is None:
+        write_table(build(rows), path)
+        return
+    shared = [c for c in stored.columns if c in rows.columns]
+    merged = build(stored.select(shared).unionByName(rows.select(shared)))
+    if not merged.exceptAll(stored.select(merged.columns)).isEmpty():
+        write_table(cut_lineage(merged), path)  # the table can't be read while it is replaced
+
+
+def publish_gold_day(spark: SparkSession, silver: DataFrame, gold_root: str, export_date: str | dt.date) -> dict[str, str]:
+    """Publish one export date of silver to the star; return the path of each table.
+
+    Only that date's facts and rejects are replaced.  Dimension rows of other
+    dates stay, and missing rows and treatments are added.  Publishing every
+    date this way gives the same star as :func:`publish_gold`, which also
+    restores dimensions if a run was stopped while it replaced one.
+    """
+    days = _as_dates([export_date])
+    rows, paths = silver.where(F.col("export_date") == F.lit(days[0])), _gold_paths(gold_root)
+    writes = [
+        lambda: _extend_dimension(dim_drug, rows, paths["dim_drug"]),
+        lambda: _extend_dimension(dim_manufacturer, rows, paths["dim_manufacturer"]),
+        lambda: replace_days(fact_shortages(rows), paths["fact_shortages"], "last_updated_date", FACT_SCHEMA, days),
+        lambda: replace_days(fact_rejects(rows), paths["fact_rejects"], "export_date", REJECT_SCHEMA, days),
     ]
-    # The five tables are independent jobs over stored silver; submitting them
-    # together lets the scheduler fill the cluster instead of running them in turn.
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        for done in [pool.submit(w) for w in writes]:
-            done.result()
+    if read_parquet_or_none(spark, paths["dim_status"]) is None:
+        writes.append(lambda: write_table(dim_status(spark), paths["dim_status"]))
+    _run_together(writes)
     return paths
 
 
@@ -222,14 +270,37 @@ def upsert_latest(state: DataFrame | None, silver_batch: DataFrame) -> DataFrame
 
 
 PROGRESS_SCHEMA = T.StructType(
-    [T.StructField("applied_through", T.DateType()), T.StructField("version", T.StringType())]
+    [
+        T.StructField("merge_no", T.LongType()),
+        T.StructField("applied_from", T.DateType()),
+        T.StructField("applied_through", T.DateType()),
+        T.StructField("version", T.StringType()),
+    ]
 )
 
 
-def merge_current_state(spark: SparkSession, silver_root: str, state_root: str,
-                        dates_per_merge: int | None = None) -> DataFrame:
+def _versions_in_force(progress: DataFrame | None) -> list[Row]:
+    """Logged state versions, oldest first, without those that a later merge replaced.
+
+    A merge replaces every version that reaches its first date or beyond.  The
+    log has one row per merge: a bounded list, not data.
+    """
+    kept: list[Row] = []
+    for row in progress.orderBy("merge_no").collect() if progress is not None else []:
+        while kept and kept[-1]["applied_through"] >= row["applied_from"]:
+            kept.pop()
+        kept.append(row)
+    return kept
+
+
+def merge_current_state(spark: SparkSession, silver_root: str, state_root: str, dates_per_merge: int | None = None,
+                        refreshed: Iterable[str | dt.date] = ()) -> DataFrame:
     """Apply every silver date not yet merged into the state table, in date order.
 
+    ``refreshed`` names silver dates that were rewritten or withdrawn since
+    they were merged: the state goes back to its last version before the first
+    of them and takes all later dates again.
+
     Each merge writes a new state version folder (never the folder being
     read) and then appends one row to a small progress log.  A stop between
     the two leaves an unlisted folder that is ignored, so the next run resumes
@@ -237,15 +308,28 @@ def merge_current_state(spark: SparkSession, silver_root: str, state_root: str,
     """
     silver = read_silver(spark, silver_root)
     progress_path = f"{state_root}/progress"
-    progress = read_parquet_or_none(spark, progress_path, PROGRESS_SCHEMA)
-    last = progress.orderBy(F.col("applied_through").desc()).first() if progress is not None else None
-    state = spark.read.parquet(last["version"]) if last is not None else None
-    last_applied = last["applied_through"] if last is not None else None
+    versions = _versions_in_force(read_parquet_or_none(spark, progress_path, PROGRESS_SCHEMA))
+    merge_no = versions[-1]["merge_no"] + 1 if versions else 0
+    again = min(_as_dates(refreshed), default=None)
+    went_back = False
+    while again and versions and versions[-1]["applied_through"] >= again:
+        versions.pop()
+        went_back = True
+    last = versions[-1] if versions else None
+    state = spark.read.parquet(last["version"]) if last else None
     pending_df = silver.select("export_date").distinct()
-    if last_applied is not None:
-        pending_df = pending_df.where(F.col("export_date") > F.lit(last_applied))
+    if last:
+        pending_df = pending_df.where(F.col("export_date") > F.lit(last["applied_through"]))
     # One row per calendar day: a bounded list, not data.
     pending = [r[0] for r in pending_df.orderBy("export_date").collect()]
+
+    def log(first: dt.date, through: dt.date, version: str) -> None:
+        nonlocal merge_no
+        append_rows(spark.createDataFrame([(merge_no, first, through, version)], PROGRESS_SCHEMA), progress_path)
+        merge_no += 1
+
+    if went_back and last:
+        log(again, last["applied_through"], last["version"])
     step = dates_per_merge or max(len(pending), 1)
     for i in range(0, len(pending), step):
         batch_dates = pending[i:i + step]
@@ -253,7 +337,7 @@ def merge_current_state(spark: SparkSession, silver_root: str, state_root: str,
         merged = upsert_latest(state, batch).select(*STATE_COLUMNS)
         target = f"{state_root}/version={batch_dates[-1].isoformat()}-{uuid.uuid4().hex[:8]}"
         write_table(merged, target)
-        append_rows(spark.createDataFrame([(batch_dates[-1], target)], PROGRESS_SCHEMA), progress_path)
+        log(batch_dates[0], batch_dates[-1], target)
         state = spark.read.parquet(target)
     if state is None:
         raise ValueError("silver holds no dates to merge")

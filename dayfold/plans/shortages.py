@@ -170,6 +170,35 @@ def gold_star_schema(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.read_fact(spark, paths["fact_shortages"])
 
 
+def gold_date_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the star one export date at a time; report what each date added to it."""
+    base = scratch_path(spark, "gold_by_date")
+    stored = pipeline.publish_silver(spark, feed(spark, root), f"{base}/silver")
+    # One row per export day: a bounded list of dates, not data.
+    days = [r[0] for r in stored.select("export_date").where("export_date IS NOT NULL").distinct().orderBy("export_date").collect()]
+    for day in days:
+        pipeline.publish_gold_day(spark, stored, f"{base}/gold", day)
+    return publishing_report(stored)
+
+
+def publishing_report(silver_rows: DataFrame) -> DataFrame:
+    """Per export date: facts, rejects, dimension rows that no earlier date has, and the dimensions' sizes."""
+    rejected = F.count(F.when(reject_reason().isNotNull(), 1))
+    report = silver_rows.groupBy("export_date").agg(
+        (F.count(F.lit(1)) - rejected).alias("fact_rows"), rejected.alias("rejected_rows")
+    )
+    for name, key in {"drugs": ["drug_name", "ndc"], "manufacturers": ["manufacturer_name"]}.items():
+        first = silver_rows.groupBy(*key).agg(F.min("export_date").alias("export_date"))
+        report = report.join(first.groupBy("export_date").agg(F.count(F.lit(1)).alias(f"new_{name}")), "export_date", "left")
+    report = report.fillna(0, ["new_drugs", "new_manufacturers"])
+    so_far = Window.orderBy("export_date")  # over one row per day
+    return report.select(
+        "export_date", "fact_rows", "rejected_rows", "new_drugs", "new_manufacturers",
+        F.sum("new_drugs").over(so_far).alias("drugs_total"),
+        F.sum("new_manufacturers").over(so_far).alias("manufacturers_total"),
+    )
+
+
 def drug_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Drug dimension over all silver dates."""
     return dim_drug(snapshots(spark, root)).select("drug_name", "ndc", "related_treatments", "drug_id")

@@ -7,7 +7,8 @@ date replaces only that date's folder and leaves every other partition alone
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Collection, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,29 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
     )
 
 
+def replace_days(df: DataFrame, path: str, column: str, schema: T.StructType,
+                 days: Collection[dt.date] | None = None, present: DataFrame | None = None) -> None:
+    """Replace the partitions of ``days`` (all stored ones when None) by the rows of ``df``.
+
+    Unlike :func:`write_partitions`, a stored day for which ``df`` has no rows
+    is left empty.  ``present`` may name the days that ``df`` has rows for, if
+    that is cheaper to read than ``df``.
+    """
+    spark = df.sparkSession
+    stored = read_parquet_or_none(spark, path, schema)
+    # One row per day: a bounded list, not data.
+    before = set() if stored is None else {r[0] for r in stored.select(column).distinct().collect()}
+    write_partitions(df, path, [column])
+    if days is not None:
+        before &= set(days)
+    if not before:
+        return
+    now = {r[0] for r in (df if present is None else present).select(column).distinct().collect()}
+    empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != column]))
+    for day in before - now:
+        write_table(empty, f"{path}/{column}={'__HIVE_DEFAULT_PARTITION__' if day is None else day.isoformat()}")
+
+
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows to the table at ``path``."""
     writer = df.write.mode("append")
