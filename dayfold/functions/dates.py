@@ -147,6 +147,13 @@ def iso_yearweek(c: str | Column) -> Column:
     return (F.extract(F.lit("YEAROFWEEK"), d) * F.lit(100) + F.weekofyear(d)).cast("int")
 
 
+def sunday_yearweek(c: str | Column) -> Column:
+    """YEARWEEK with weeks starting on Sunday; days before a year's first Sunday belong to the year before."""
+    d = _c(c)
+    sunday = F.date_sub(d, F.dayofweek(d) - 1)
+    return (F.year(sunday) * F.lit(100) + F.floor((F.dayofyear(sunday) + F.lit(6)) / F.lit(7))).cast("int")
+
+
 def weekday_monday0(c: str | Column) -> Column:
     """WEEKDAY: Monday 0 .. Sunday 6."""
     return ((F.dayofweek(_c(c)) + F.lit(5)) % F.lit(7)).cast("int")
@@ -189,6 +196,27 @@ def duration_seconds(c: str | Column) -> Column:
     return _c(c).cast("long")
 
 
+def duration_hour(c: str | Column) -> Column:
+    """HOUR of a duration: whole hours, which may exceed 23."""
+    return F.floor(F.abs(duration_seconds(c)) / F.lit(3600)).cast("int")
+
+
+def duration_minute(c: str | Column) -> Column:
+    """MINUTE of a duration (0 .. 59)."""
+    return (F.floor(F.abs(duration_seconds(c)) / F.lit(60)) % F.lit(60)).cast("int")
+
+
+def duration_second(c: str | Column) -> Column:
+    """SECOND of a duration (0 .. 59)."""
+    return (F.abs(duration_seconds(c)) % F.lit(60)).cast("int")
+
+
+def duration_text(c: str | Column) -> Column:
+    """TIME_FORMAT of a duration as hours, minutes and seconds: ``-26:03:04``."""
+    sign = F.when(duration_seconds(c) < 0, F.lit("-")).otherwise(F.lit(""))
+    return F.concat(sign, F.format_string("%02d:%02d:%02d", duration_hour(c), duration_minute(c), duration_second(c)))
+
+
 def sec_to_time(n: str | Column) -> Column:
     """SEC_TO_TIME: a duration of n seconds."""
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), _c(n).cast("decimal(18,6)"))

@@ -27,41 +27,71 @@ def with_summary(df: DataFrame, values: DataFrame, column: str) -> DataFrame:
     return df.crossJoin(F.broadcast(subquery_summary(values, column)))
 
 
-def greater_than_all(x: Column) -> Column:
-    """``x > ALL (S)`` over a row carrying the summary of S."""
+def _holds_for_all(x: Column, broken: Column) -> Column:
+    """A comparison of ``x`` with every value, given whether some value breaks it."""
     return (
         F.when(F.col("_n") == 0, F.lit(True))
-        .when(x.isNotNull() & (x <= F.col("_hi")), F.lit(False))
+        .when(broken, F.lit(False))
         .when(x.isNull() | (F.col("_nn") < F.col("_n")), F.lit(None).cast("boolean"))
         .otherwise(F.lit(True))
     )
 
 
-def greater_than_any(x: Column) -> Column:
-    """``x > ANY (S)`` over a row carrying the summary of S."""
+def _holds_for_any(x: Column, met: Column) -> Column:
+    """A comparison of ``x`` with at least one value, given whether some value meets it."""
     return (
         F.when(F.col("_n") == 0, F.lit(False))
-        .when(x.isNotNull() & (x > F.col("_lo")), F.lit(True))
+        .when(met, F.lit(True))
         .when(x.isNull() | (F.col("_nn") < F.col("_n")), F.lit(None).cast("boolean"))
         .otherwise(F.lit(False))
     )
 
 
+def greater_than_all(x: Column) -> Column:
+    """``x > ALL (S)`` over a row carrying the summary of S."""
+    return _holds_for_all(x, x <= F.col("_hi"))
+
+
+def greater_than_any(x: Column) -> Column:
+    """``x > ANY (S)`` over a row carrying the summary of S."""
+    return _holds_for_any(x, x > F.col("_lo"))
+
+
 def less_than_all(x: Column) -> Column:
     """``x < ALL (S)``."""
-    return (
-        F.when(F.col("_n") == 0, F.lit(True))
-        .when(x.isNotNull() & (x >= F.col("_lo")), F.lit(False))
-        .when(x.isNull() | (F.col("_nn") < F.col("_n")), F.lit(None).cast("boolean"))
-        .otherwise(F.lit(True))
-    )
+    return _holds_for_all(x, x >= F.col("_lo"))
 
 
 def less_than_any(x: Column) -> Column:
     """``x < ANY (S)``."""
-    return (
-        F.when(F.col("_n") == 0, F.lit(False))
-        .when(x.isNotNull() & (x < F.col("_hi")), F.lit(True))
-        .when(x.isNull() | (F.col("_nn") < F.col("_n")), F.lit(None).cast("boolean"))
-        .otherwise(F.lit(False))
-    )
+    return _holds_for_any(x, x < F.col("_hi"))
+
+
+def at_least_all(x: Column) -> Column:
+    """``x >= ALL (S)``."""
+    return _holds_for_all(x, x < F.col("_hi"))
+
+
+def at_least_any(x: Column) -> Column:
+    """``x >= ANY (S)``."""
+    return _holds_for_any(x, x >= F.col("_lo"))
+
+
+def at_most_all(x: Column) -> Column:
+    """``x <= ALL (S)``."""
+    return _holds_for_all(x, x > F.col("_lo"))
+
+
+def at_most_any(x: Column) -> Column:
+    """``x <= ANY (S)``."""
+    return _holds_for_any(x, x <= F.col("_hi"))
+
+
+def equal_to_all(x: Column) -> Column:
+    """``x = ALL (S)``.  ``x = ANY (S)`` is ``IN``, a semi join."""
+    return _holds_for_all(x, (x != F.col("_lo")) | (x != F.col("_hi")))
+
+
+def different_from_any(x: Column) -> Column:
+    """``x <> ANY (S)``.  ``x <> ALL (S)`` is ``NOT IN``, an anti join."""
+    return _holds_for_any(x, (x != F.col("_lo")) | (x != F.col("_hi")))

@@ -12,6 +12,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -47,11 +48,11 @@ def replace_days(df: DataFrame, path: str, column: str, schema: T.StructType,
     """
     spark = df.sparkSession
     stored = read_parquet_or_none(spark, path, schema)
+    if stored is not None and days is not None:
+        stored = stored.where(F.col(column).isin(list(days)))  # reads no other partition
     # One row per day: a bounded list, not data.
     before = set() if stored is None else {r[0] for r in stored.select(column).distinct().collect()}
     write_partitions(df, path, [column])
-    if days is not None:
-        before &= set(days)
     if not before:
         return
     now = {r[0] for r in (df if present is None else present).select(column).distinct().collect()}
