@@ -213,8 +213,9 @@ def duration_second(c: str | Column) -> Column:
 
 def duration_text(c: str | Column) -> Column:
     """TIME_FORMAT of a duration as hours, minutes and seconds: ``-26:03:04``."""
-    sign = F.when(duration_seconds(c) < 0, F.lit("-")).otherwise(F.lit(""))
-    return F.concat(sign, F.format_string("%02d:%02d:%02d", duration_hour(c), duration_minute(c), duration_second(c)))
+    sign = F.when(F.signum(_c(c)) < 0, F.lit("-")).otherwise(F.lit(""))
+    text = F.format_string("%02d:%02d:%02d", duration_hour(c), duration_minute(c), duration_second(c))
+    return F.when(_c(c).isNotNull(), F.concat(sign, text))
 
 
 def sec_to_time(n: str | Column) -> Column:

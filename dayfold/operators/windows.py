@@ -8,6 +8,7 @@ distributed way:
   running sums inside each range partition, and adds the totals of all
   earlier partitions.  Only one row per partition (a bounded, small table)
   is broadcast.
+* :func:`grouped_prefix_sums` does the same within groups, for groups too large for one task.
 * :func:`global_row_number` numbers rows 1..n with it.
 * :func:`value_ranks` first collapses rows to one row per distinct value
   (map-side combined, so a value shared by a third of all rows becomes one
@@ -73,6 +74,32 @@ def prefix_sums(df: DataFrame, order: Sequence[Column], sums: Mapping[str, str |
     )
 
 
+def grouped_prefix_sums(df: DataFrame, by: Sequence[str], order: Sequence[Column], sums: Mapping[str, str | Column],
+                        num_partitions: int | None = None) -> DataFrame:
+    """Inclusive running sums in ``order`` within each group of ``by``, however large a group is.
+
+    Rows are range-partitioned by group and order, so a large group is summed
+    by several tasks.  Only groups that continue from an earlier partition
+    need an offset: one row per partition at most.
+    """
+    inputs = {name: (F.col(c) if isinstance(c, str) else c) for name, c in sums.items()}
+    ranged = df.repartitionByRange(_partitions(df, num_partitions), *by, *order).withColumn("_pid", F.spark_partition_id())
+    local_w = Window.partitionBy("_pid", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = cut_lineage(ranged.withColumns({f"_l_{name}": F.sum(col).over(local_w) for name, col in inputs.items()}))
+    totals = local.groupBy("_pid", *by).agg(*[F.sum(col).alias(f"_t_{name}") for name, col in inputs.items()])
+    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        F.col("_pid").alias("_p"), *[F.col(c).alias(f"_b_{c}") for c in by], F.count(F.lit(1)).over(before).alias("_earlier"),
+        *[F.sum(f"_t_{name}").over(before).alias(f"_o_{name}") for name in inputs],
+    ).where("_earlier > 0")
+    same = F.col("_pid") == F.col("_p")
+    for c in by:
+        same &= F.col(c).eqNullSafe(F.col(f"_b_{c}"))
+    return local.join(F.broadcast(offsets), same, "left").select(
+        *df.columns, *[(F.coalesce(F.col(f"_o_{name}"), F.lit(0)) + F.col(f"_l_{name}")).alias(name) for name in inputs]
+    )
+
+
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",
                       num_partitions: int | None = None) -> DataFrame:
     """Number all rows 1..n in ``order``; rows with equal keys get distinct numbers.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayfold.functions import numeric as nf
+from dayfold.operators import windows
 from dayfold.session import scratch_path
 from dayfold.sources.tables import read_table
 
@@ -40,6 +41,19 @@ def validate_transfers(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     )
 
 
+def transfer_legs(valid: DataFrame) -> DataFrame:
+    """Two signed rows per transfer: what leaves ``from_account`` and what reaches ``to_account``."""
+    leg = F.explode(
+        F.array(
+            F.struct(F.col("from_account").alias("account_id"), F.col("to_account").alias("other_account"),
+                     (-F.col("amount")).alias("delta")),
+            F.struct(F.col("to_account").alias("account_id"), F.col("from_account").alias("other_account"),
+                     F.col("amount").alias("delta")),
+        )
+    )
+    return valid.select("transfer_id", "requested_at", leg.alias("leg")).select("transfer_id", "requested_at", "leg.*")
+
+
 def apply_transfers(accounts: DataFrame, transfers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return (balances, rejected transfers).
 
@@ -47,15 +61,7 @@ def apply_transfers(accounts: DataFrame, transfers: DataFrame) -> tuple[DataFram
     account sending a large share of all transfers is one row in the join.
     """
     checked = validate_transfers(accounts, transfers)
-    valid = checked.where(F.col("reason").isNull())
-    legs = valid.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("from_account").alias("account_id"), (-F.col("amount")).alias("delta")),
-                F.struct(F.col("to_account").alias("account_id"), F.col("amount").alias("delta")),
-            )
-        ).alias("leg")
-    ).select("leg.account_id", "leg.delta")
+    legs = transfer_legs(checked.where(F.col("reason").isNull()))
     net = legs.groupBy("account_id").agg(F.sum("delta").alias("net"))
     balances = accounts.join(net, "account_id", "left").select(
         "account_id",
@@ -73,6 +79,24 @@ def account_transfers(spark: SparkSession, root: str) -> DataFrame:
     return balances
 
 
+def account_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Every account's debits and credits in time order, with the balance after each.
+
+    An account may hold a large share of all entries, so entries are numbered
+    and summed in ranges, not in one task per account.
+    """
+    accounts = read_table(spark, root, "accounts")
+    checked = validate_transfers(accounts, read_table(spark, root, "transfers"))
+    entries = transfer_legs(checked.where(F.col("reason").isNull()))
+    order = [F.col(c).asc() for c in ("requested_at", "transfer_id", "other_account", "delta")]
+    summed = windows.grouped_prefix_sums(entries, ["account_id"], order, {"entry_no": F.lit(1), "moved": "delta"})
+    return summed.join(accounts.select("account_id", "balance"), "account_id").select(
+        "account_id", F.col("entry_no").cast("bigint").alias("entry_no"), "transfer_id", "requested_at", "other_account",
+        F.col("delta").cast("decimal(12,2)").alias("amount"),
+        (F.col("balance") + F.col("moved")).cast("decimal(22,2)").alias("balance_after"),
+    )
+
+
 def transfer_amount_transcendental(spark: SparkSession, root: str) -> DataFrame:
     """Roots, logarithms, exponentials and trigonometry on amounts; undefined results are NULL."""
     x = F.col("amount").cast("double")
@@ -142,3 +166,15 @@ FROM t
 WHERE from_account NOT IN (SELECT account_id FROM accounts) OR to_account NOT IN (SELECT account_id FROM accounts)
    OR from_account = to_account OR amount IS NULL OR amount <= 0
 """
+
+ACCOUNT_STATEMENTS_SQL = """
+WITH v AS (SELECT DISTINCT * FROM transfers WHERE from_account IN (SELECT account_id FROM accounts)
+        AND to_account IN (SELECT account_id FROM accounts) AND from_account <> to_account AND amount > 0),
+legs AS (SELECT from_account AS account_id, transfer_id, requested_at, to_account AS other_account, -amount AS amount FROM v
+         UNION ALL SELECT to_account, transfer_id, requested_at, from_account, amount FROM v)
+SELECT account_id, row_number() OVER w AS entry_no, transfer_id, requested_at, other_account, l.amount,
+       a.balance + sum(l.amount) OVER w AS balance_after
+FROM legs l JOIN accounts a USING (account_id)
+WINDOW w AS (PARTITION BY account_id ORDER BY requested_at, transfer_id, other_account, l.amount
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

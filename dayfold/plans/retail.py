@@ -372,6 +372,33 @@ def quality_report(spark: SparkSession, root: str,
     return out
 
 
+def weekly_customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per Sunday-first week: customers who ordered, by whether and when they had ordered before, and those lost."""
+    day = F.to_date("order_date")
+    weeks = orders(spark, root).where("order_date IS NOT NULL").select(
+        "customer_id", F.date_sub(day, F.dayofweek(day) - 1).alias("week_start")
+    ).distinct()
+    before = F.lag("week_start").over(Window.partitionBy("customer_id").orderBy("week_start"))
+    seen = weeks.withColumn("before", before).withColumn("last_week", F.date_sub("week_start", 7))
+    known = F.col("customer_id").isNotNull()
+
+    def customers(when: Column) -> Column:
+        return F.count(F.when(known & when, 1))
+
+    counts = seen.groupBy("week_start").agg(
+        customers(F.lit(True)).alias("customers"),
+        customers(F.col("before").isNull()).alias("new_customers"),
+        customers(F.col("before") == F.col("last_week")).alias("returning_customers"),
+        customers(F.col("before") < F.col("last_week")).alias("comeback_customers"),
+    )
+    earlier = counts.select(F.date_add("week_start", 7).alias("week_start"), F.col("customers").alias("_had"))
+    lost = F.coalesce(F.col("_had") - F.col("returning_customers"), F.lit(0))
+    return counts.join(earlier, "week_start", "left").select(
+        df_.sunday_yearweek("week_start").alias("year_week"), "week_start", "customers", "new_customers",
+        "returning_customers", "comeback_customers", lost.alias("lost_customers"),
+    )
+
+
 # ------------------------------------------------------------ reference SQL (DuckDB)
 
 ORDERS_MISSING_TOTALS_SQL = """
@@ -520,3 +547,16 @@ SELECT order_id, CAST(hour(order_date) AS INTEGER) AS hour, CAST(minute(order_da
        strftime(order_date, '%H:%M:%S') AS time_text
 FROM (SELECT *, order_date - CAST(CAST(order_date AS DATE) AS TIMESTAMP) AS tod FROM retail_orders) t
 """
+
+WEEKLY_CUSTOMER_RETENTION_SQL = """
+WITH w AS (SELECT DISTINCT customer_id AS c, CAST(order_date AS DATE) - CAST(dayofweek(order_date) AS INTEGER) AS s
+           FROM retail_orders),
+k AS (SELECT c, s, EXISTS (SELECT 1 FROM w x WHERE x.c = w.c AND x.s < w.s) AS earlier,
+             EXISTS (SELECT 1 FROM w x WHERE x.c = w.c AND x.s = w.s - 7) AS week_before FROM w)
+SELECT CAST(strftime(s, '%Y%U') AS INTEGER) AS year_week, s AS week_start, count(c) AS customers,
+       count(c) FILTER (WHERE NOT earlier) AS new_customers, count(c) FILTER (WHERE week_before) AS returning_customers,
+       count(c) FILTER (WHERE earlier AND NOT week_before) AS comeback_customers,
+       (SELECT count(*) FROM w p WHERE p.s = k.s - 7 AND NOT EXISTS (SELECT 1 FROM w n WHERE n.c = p.c AND n.s = k.s))
+           AS lost_customers
+FROM k GROUP BY s
+"""

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayfold.functions import conditional as cf
 from dayfold.functions import strings as sf
 from dayfold.operators import quality, relational, windows
+from dayfold.session import cut_lineage
 from dayfold.sources.tables import read_table
 
 EMPLOYEE_COLUMNS = ["employee_id", "name", "email", "salary", "department_id", "manager_id", "bonus", "join_date"]
@@ -312,6 +313,89 @@ def staff_fixed_width_export(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("employee_id", line.alias("line"))
 
 
+# ------------------------------------------------------------------- reporting lines and peers
+
+def all_reports(steps: DataFrame) -> DataFrame:
+    """(below, above, levels): everyone's superiors at any depth, by the shortest way up.
+
+    ``steps`` has one row per direct report.  Each round joins the ways found
+    so far with themselves, so the number of rounds grows with the logarithm of
+    the depth.  Loops end by themselves, as nobody is put above themselves.
+    """
+    ways, known = cut_lineage(steps.select("below", "above", F.lit(1).alias("levels")).distinct()), -1
+    while (found := ways.count()) != known:
+        known = found
+        up = ways.select(F.col("below").alias("above"), F.col("above").alias("top"), F.col("levels").alias("more"))
+        longer = ways.join(up, "above").where("below <> top").select("below", F.col("top").alias("above"), (F.col("levels") + F.col("more")).alias("levels"))
+        ways = cut_lineage(ways.unionByName(longer).groupBy("below", "above").agg(F.min("levels").alias("levels")))
+    return ways
+
+
+def management_headcount(spark: SparkSession, root: str) -> DataFrame:
+    """Per manager: direct reports, everyone below at any depth, and how many levels that spans."""
+    e = employees(spark, root)
+    known = e.select(F.col("employee_id").alias("above")).distinct()
+    steps = e.select(F.col("employee_id").alias("below"), F.col("manager_id").alias("above")).where("below <> above")
+    below = all_reports(steps.distinct().join(known, "above", "left_semi"))
+    return below.groupBy(F.col("above").alias("employee_id")).agg(
+        F.count(F.when(F.col("levels") == 1, 1)).alias("direct_reports"),
+        F.count(F.lit(1)).alias("all_reports"),
+        F.max("levels").alias("levels"),
+    )
+
+
+def manager_name_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each listed manager is found among the staff: exactly, up to case and spaces, or not."""
+    def loose(name: str) -> Column:
+        return F.lower(F.trim(F.col(name)))
+
+    listed = managers(spark, root).groupBy("manager_name").agg(F.count_distinct("team").alias("teams"))
+    staff = employees(spark, root).where("name IS NOT NULL").select("employee_id", "name").distinct()
+    exact = staff.groupBy("name").agg(F.count_distinct("employee_id").alias("exact"))
+    similar = staff.groupBy(loose("name").alias("key")).agg(F.count_distinct("employee_id").alias("loose"))
+    found = listed.join(exact, F.col("manager_name") == F.col("name"), "left").join(similar, loose("manager_name") == F.col("key"), "left")
+    match = F.when(F.col("exact") > 0, "exact").when(F.col("loose") > 0, "loose").otherwise("none")
+    return found.select(
+        "manager_name", "teams", F.coalesce("exact", F.lit(0)).cast("bigint").alias("exact_matches"),
+        F.coalesce("loose", F.lit(0)).cast("bigint").alias("loose_matches"), match.alias("match"),
+    )
+
+
+def salary_against_colleagues(spark: SparkSession, root: str) -> DataFrame:
+    """Each salary compared with ANY and ALL salaries of the department's other employees.
+
+    The comparisons need no pairs of colleagues: the lowest and highest salary
+    of two different employees and the number of employees with the same salary
+    settle all of them.
+    """
+    e = employees(spark, root)
+    paid = e.where("salary IS NOT NULL AND department_id IS NOT NULL AND employee_id IS NOT NULL")
+    each = paid.groupBy("department_id", "employee_id").agg(F.min("salary").alias("low"), F.max("salary").alias("high"))
+    ends = each.groupBy("department_id").agg(F.min(F.struct("low", "employee_id")).alias("l"), F.max(F.struct("high", "employee_id")).alias("h"))
+    others = each.join(ends, "department_id").groupBy("department_id").agg(
+        F.first("l").alias("l"), F.first("h").alias("h"),
+        F.min(F.when(F.col("employee_id") != F.col("l.employee_id"), F.col("low"))).alias("next_low"),
+        F.max(F.when(F.col("employee_id") != F.col("h.employee_id"), F.col("high"))).alias("next_high"),
+    )
+    shared = paid.groupBy("department_id", "salary").agg(F.count_distinct("employee_id").alias("sharing"))
+    s, me = F.col("salary"), F.col("employee_id")
+    low = F.when(me == F.col("l.employee_id"), F.col("next_low")).when(me.isNotNull(), F.col("l.low"))
+    high = F.when(me == F.col("h.employee_id"), F.col("next_high")).when(me.isNotNull(), F.col("h.high"))
+    rows = e.join(others, "department_id", "left").join(shared, ["department_id", "salary"], "left").withColumns({"_low": low, "_high": high})
+    low, high, equal = F.col("_low"), F.col("_high"), F.col("sharing") > 1
+    alone = low.isNull()
+
+    def compared(name: str, any_: Column, all_: Column) -> list[Column]:
+        return [F.when(alone, F.lit(empty)).when(s.isNotNull(), holds).alias(f"{name}_{word}")
+                for word, holds, empty in (("any", any_, False), ("all", all_, True))]
+
+    same = (s == low) & (s == high)
+    return rows.select(
+        "employee_id", "department_id", "salary", *compared("equal", equal, same), *compared("unequal", ~same, ~equal),
+        *compared("at_least", s >= low, s >= high), *compared("at_most", s <= high, s <= low),
+    )
+
+
 # ------------------------------------------------------------ reference SQL (DuckDB)
 
 EMPLOYEES_IN_DEPARTMENTS_SQL = (
@@ -438,3 +522,38 @@ SELECT employee_id,
        || rpad(coalesce(upper(substr(split_part(email, '@', -1), 1, 3)), ''), 3, ' ') AS line
 FROM employees
 """
+
+MANAGEMENT_HEADCOUNT_SQL = """
+WITH RECURSIVE step AS (SELECT DISTINCT employee_id AS b, manager_id AS m FROM employees
+                        WHERE manager_id IN (SELECT employee_id FROM employees)),
+up AS (SELECT b, m, 1 AS n FROM step UNION SELECT up.b, step.m, n + 1 FROM up JOIN step ON step.b = up.m
+       WHERE n < (SELECT count(DISTINCT m) + 1 FROM step) AND n < 60),
+ways AS (SELECT b, m, min(n) AS n FROM up WHERE b <> m GROUP BY 1, 2)
+SELECT m AS employee_id, count(*) FILTER (WHERE n = 1) AS direct_reports, count(*) AS all_reports, max(n) AS levels
+FROM ways GROUP BY 1
+"""
+
+MANAGER_NAME_MATCHES_SQL = """
+SELECT manager_name, teams, exact_matches, loose_matches,
+       CASE WHEN exact_matches > 0 THEN 'exact' WHEN loose_matches > 0 THEN 'loose' ELSE 'none' END AS match
+FROM (SELECT manager_name, count(DISTINCT team) AS teams,
+             (SELECT count(DISTINCT employee_id) FROM employees e WHERE e.name = m.manager_name) AS exact_matches,
+             (SELECT count(DISTINCT employee_id) FROM employees e
+              WHERE lower(trim(e.name, ' ')) = lower(trim(m.manager_name, ' '))) AS loose_matches
+      FROM managers m GROUP BY manager_name)
+"""
+
+SALARY_AGAINST_COLLEAGUES_SQL = """
+WITH e AS (SELECT row_number() OVER () AS r, employee_id, department_id, salary FROM employees),
+p AS (SELECT e.r, count(c.salary) AS n, bool_or(e.salary = c.salary) AS eq_any, bool_and(e.salary = c.salary) AS eq_all,
+             bool_or(e.salary >= c.salary) AS ge_any, bool_and(e.salary >= c.salary) AS ge_all,
+             bool_or(e.salary <= c.salary) AS le_any, bool_and(e.salary <= c.salary) AS le_all
+      FROM e LEFT JOIN e c ON c.department_id = e.department_id AND c.employee_id <> e.employee_id AND c.salary IS NOT NULL
+      GROUP BY e.r)
+SELECT employee_id, department_id, salary,
+       CASE WHEN n = 0 THEN false ELSE eq_any END AS equal_any, CASE WHEN n = 0 THEN true ELSE eq_all END AS equal_all,
+       CASE WHEN n = 0 THEN false ELSE NOT eq_all END AS unequal_any, CASE WHEN n = 0 THEN true ELSE NOT eq_any END AS unequal_all,
+       CASE WHEN n = 0 THEN false ELSE ge_any END AS at_least_any, CASE WHEN n = 0 THEN true ELSE ge_all END AS at_least_all,
+       CASE WHEN n = 0 THEN false ELSE le_any END AS at_most_any, CASE WHEN n = 0 THEN true ELSE le_all END AS at_most_all
+FROM e JOIN p USING (r)
+"""

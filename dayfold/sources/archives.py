@@ -1,11 +1,10 @@
 """Export archives and the export manifest as Spark sources.
 
-* :func:`archive_members` reads zip archives with the ``binaryFile`` source
-  and unzips them on the executors (``mapInPandas``), one output row per
-  file member.  Archives are not splittable, so parallelism is one task per
-  archive; the scan keeps few archives per Arrow batch and yields members one
-  at a time, and callers should repartition the members before heavy work.
-  Member names are data, never used as paths.
+* :func:`unpack_archives` unzips archives held in a binary column on the
+  executors, one output row per member.  An archive can't be split, so it is
+  one task's work; members are passed on a few at a time.  Member names are
+  data, never used as paths.
+* :func:`archive_members` does so for zip files in a folder.
 * :func:`read_manifest` reads the export service's manifest document
   (``results[product][endpoint]`` with an export date, a declared record
   count and a list of archive files) into one row per listed archive.
@@ -15,53 +14,78 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MEMBER_SCHEMA = T.StructType(
-    [
-        T.StructField("archive", T.StringType()),
-        T.StructField("member", T.StringType()),
-        T.StructField("body", T.StringType()),
-        T.StructField("content", T.BinaryType()),
-    ]
-)
+#: What reading a damaged zip file may raise, by where the damage is.
+_DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, NotImplementedError, RuntimeError)
+_BATCH_BYTES = 8 << 20
+
+
+def _intact(data: bytes | None) -> zipfile.ZipFile | None:
+    """The archive, or None unless every member can be read and matches its checksum."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(data or b""))
+        return archive if archive.testzip() is None else None
+    except _DAMAGED:
+        return None
+
+
+def _members(data: bytes | None) -> Iterator[tuple[str | None, str | None, int | None]]:
+    """(name, text, bytes) of each member; of a repeated name, the later one."""
+    archive = _intact(data)
+    if archive is None:
+        yield None, None, None
+        return
+    for name, info in {i.filename: i for i in archive.infolist()}.items():
+        raw = None if name.endswith("/") else archive.read(info)
+        yield name, raw if raw is None else raw.decode("utf-8", errors="replace"), raw if raw is None else len(raw)
 
 
-def _unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for path, data in zip(batch["path"], batch["content"]):
-            rows = []
-            with zipfile.ZipFile(io.BytesIO(data)) as zf:
-                for info in zf.infolist():
-                    raw = None if info.is_dir() else zf.read(info)
-                    text = None if raw is None else raw.decode("utf-8", errors="replace")
-                    rows.append((path, info.filename, text, raw))
-                    if len(rows) >= 64:
-                        yield pd.DataFrame(rows, columns=["archive", "member", "body", "content"])
-                        rows = []
-            if rows:
-                yield pd.DataFrame(rows, columns=["archive", "member", "body", "content"])
+        rest = batch.drop_columns(["content"])
 
+        def rows(i: int, held: list[tuple]) -> pa.RecordBatch:
+            names, texts, sizes = zip(*held, strict=True)
+            own = rest.take(pa.array([i] * len(held)))
+            return pa.RecordBatch.from_arrays(
+                [*own.columns, pa.array(names, pa.string()), pa.array(texts, pa.string()), pa.array(sizes, pa.int64())],
+                names=[*own.schema.names, "member", "body", "size_bytes"],
+            )
+
+        for i, data in enumerate(batch.column("content")):
+            held, size = [], 0
+            for member in _members(data.as_py()):
+                held.append(member)
+                size += member[2] or 0
+                if size >= _BATCH_BYTES:
+                    yield rows(i, held)
+                    held, size = [], 0
+            if held:
+                yield rows(i, held)
 
-def archive_members(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
-    """One row per member of every zip archive below ``path``: archive, member, text body, bytes.
 
-    Directory members are kept with NULL bodies, so callers decide whether
-    to skip them.
+def unpack_archives(archives: DataFrame) -> DataFrame:
+    """One row per member of the zip archives in column ``content``, which the result lacks.
+
+    Adds ``member``, its text ``body`` and its ``size_bytes``; both are NULL for
+    a directory.  An archive that is NULL, damaged or no zip file gives a single
+    row with a NULL ``member``; one without members gives none.
     """
-    archives = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("path", "content")
-    )
-    return archives.mapInPandas(_unzip, MEMBER_SCHEMA)
+    kept = T.StructType([f for f in archives.schema.fields if f.name != "content"])
+    return archives.mapInArrow(_unpack, kept.add("member", "string").add("body", "string").add("size_bytes", "long"))
+
+
+def archive_members(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
+    """The members of every zip archive below ``path``, as :func:`unpack_archives` gives them; ``archive`` is its path."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
+    return unpack_archives(files.select(F.col("path").alias("archive"), "content"))
 
 
 MANIFEST_DOCUMENT_SCHEMA = T.StructType(

@@ -38,11 +38,16 @@ def listed_members(landed: DataFrame, manifest: DataFrame) -> DataFrame:
     listed = files(landed).join(
         manifest.select(F.col("file").alias("archive")).distinct(), "archive", "left_semi"
     )
+    return latest_copies(listed, "file_id")
+
+
+def latest_copies(members: DataFrame, tie: str) -> DataFrame:
+    """Bronze rows of landed members: of each member the copy that landed last, ties by the larger ``tie``."""
     w = Window.partitionBy("dataset", "export_date", "archive", "member").orderBy(
-        F.col("landed_at").desc(), F.col("file_id").desc()
+        F.col("landed_at").desc(), F.col(tie).desc()
     )
     return (
-        listed.withColumn("_copy", F.row_number().over(w))
+        members.withColumn("_copy", F.row_number().over(w))
         .where(F.col("_copy") == 1)
         .select(
             "dataset",

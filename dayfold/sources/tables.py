@@ -53,6 +53,17 @@ MANIFEST_SCHEMA = T.StructType(
     ]
 )
 
+ARCHIVES_SCHEMA = T.StructType(
+    [
+        T.StructField("archive_id", T.LongType()),
+        T.StructField("dataset", T.StringType()),
+        T.StructField("export_date", T.StringType()),
+        T.StructField("archive", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+        T.StructField("landed_at", T.TimestampNTZType()),
+    ]
+)
+
 ORDERS_SCHEMA = T.StructType(
     [
         T.StructField("order_id", T.LongType()),
@@ -125,6 +136,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "shortage_feed": FEED_SCHEMA,
     "landed_files": LANDED_FILES_SCHEMA,
     "export_manifest": MANIFEST_SCHEMA,
+    "export_archives": ARCHIVES_SCHEMA,
     "retail_orders": ORDERS_SCHEMA,
     "retail_order_items": ORDER_ITEMS_SCHEMA,
     "employees": EMPLOYEES_SCHEMA,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from dayfold.plans import accounts, landing, retail, shortages, staff, tables
+from dayfold.plans import accounts, exports, landing, retail, shortages, staff, tables
 from tests.conftest import data_sets
 from tests.oracle import assert_same_rows, duckdb_for
 
@@ -104,6 +104,14 @@ CASES = [
     (shortages.silver_replayed_daily, shortages.SILVER_REPLAYED_DAILY_SQL),
     (staff.staff_fixed_width_export, staff.STAFF_FIXED_WIDTH_EXPORT_SQL),
     (shortages.shortage_fact_report, shortages.SHORTAGE_FACT_REPORT_SQL),
+    (accounts.account_statements, accounts.ACCOUNT_STATEMENTS_SQL),
+    (staff.management_headcount, staff.MANAGEMENT_HEADCOUNT_SQL),
+    (staff.manager_name_matches, staff.MANAGER_NAME_MATCHES_SQL),
+    (staff.salary_against_colleagues, staff.SALARY_AGAINST_COLLEAGUES_SQL),
+    (retail.weekly_customer_retention, retail.WEEKLY_CUSTOMER_RETENTION_SQL),
+    (exports.archive_landing_latency, exports.ARCHIVE_LANDING_LATENCY_SQL),
+    (exports.application_catalog, exports.APPLICATION_CATALOG_SQL),
+    (exports.related_treatment_supply, exports.RELATED_TREATMENT_SUPPLY_SQL),
     (shortages.silver_backfill_refresh, shortages.SILVER_BACKFILL_REFRESH_SQL),
 ]
 
