@@ -23,8 +23,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut lines that many documents share."""
-    return templates.drop_repeated_lines(docs).select(docs.columns)
+    """Cut lines that many documents share; documents of which little is left go."""
+    return templates.keep_own_text(docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

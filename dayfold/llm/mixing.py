@@ -33,24 +33,28 @@ def label_domains(labels: DataFrame) -> DataFrame:
     return labels.select(F.col("doc_id").alias("_doc"), domain.alias("domain")).where("domain IS NOT NULL AND _doc IS NOT NULL")
 
 
+def _words() -> Column:
+    return F.filter(F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), r"[\s\p{Punct}]+"), lambda w: w != "")
+
+
 def _word_counts(docs: DataFrame, features: int) -> DataFrame:
     """Add ``n_tokens``, the number of words, and their hashed presence as ``_features``."""
-    words = F.filter(F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), r"[\s\p{Punct}]+"), lambda w: w != "")
     hashed = HashingTF(inputCol="_words", outputCol="_features", numFeatures=features, binary=True)
-    return hashed.transform(docs.withColumn("_words", words)).withColumn("n_tokens", F.size("_words").cast("long"))
+    return hashed.transform(docs.withColumn("_words", _words())).withColumn("n_tokens", F.size("_words").cast("long"))
 
 
 def train_domains(docs: DataFrame, domains: DataFrame, names: list[str], max_rows: int = 10_000,
                   features: int = 1 << 14) -> LogisticRegressionModel | None:
     """Fit the classifier on about ``max_rows`` labelled documents, or all if there are fewer.
 
-    None if fewer than two domains have a labelled document.
+    None if fewer than two domains have a labelled document, or the first has none.
     """
     chosen = about(cut_lineage(domains.distinct()), max_rows, "_doc")
     label = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("domain")) - 1
     rows = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_doc")).withColumn("label", label.cast("double"))
     rows = cut_lineage(_word_counts(rows, features).select("_features", "label"))
-    if rows.select("label").distinct().count() < 2:
+    found = {r["label"] for r in rows.select("label").distinct().collect()}
+    if len(found) < 2 or 0.0 not in found:
         return None
     return LogisticRegression(featuresCol="_features", probabilityCol="_probability", rawPredictionCol="_raw",
                               predictionCol="_prediction", family="multinomial", regParam=0.01, maxIter=40).fit(rows)
@@ -111,12 +115,14 @@ def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]
     order.  ``copies`` is the rate rounded up or down by a hash of the
     document's id, so that copies add up to the rates.  The first domain grows
     by ``growth``, which leaves its documents with a rate of 1 or more; no rate
-    is above ``most``, so rare domains aren't repeated endlessly.  A NULL or empty text has no tokens.  Without labels of two domains all rates are 1.
+    is above ``most``, so rare domains aren't repeated endlessly.  A NULL or
+    empty text has no tokens.  Without labels of the first domain and another
+    one, all rates are 1.
     """
     names, shares = list(targets), np.array(list(targets.values()), float)
     model = train_domains(docs, labels, names)
     if model is None:
-        extra = {"n_tokens": F.size(F.split(F.trim("text"), r"\s+")).cast("long"), "posterior": F.array(*[F.lit(1.0 / len(names))] * len(names)),
+        extra = {"n_tokens": F.size(_words()).cast("long"), "posterior": F.array(*[F.lit(1.0 / len(names))] * len(names)),
                  "rate": F.lit(1.0), "copies": F.lit(1)}
         return docs.withColumns(extra)
     scored = model.transform(_word_counts(docs.select("doc_id", "text"), model.numFeatures))

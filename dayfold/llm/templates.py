@@ -78,6 +78,18 @@ def drop_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
     )
 
 
+def keep_own_text(docs: DataFrame, min_left: float = 0.2, **options: int) -> DataFrame:
+    """``docs`` without boilerplate lines, and without documents that hold little else.
+
+    A document that loses lines goes if less than ``min_left`` of its
+    characters stay: it repeats earlier documents, and its remains would no
+    longer be recognised as a copy.  Documents that lose no line always stay.
+    """
+    cut = drop_repeated_lines(docs.withColumn("_length", F.length("text")), **options)
+    emptied = (F.col("n_dropped_lines") > 0) & (F.length("text") < F.lit(min_left) * F.col("_length"))
+    return cut.where(~emptied).select(docs.columns)
+
+
 def lines_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without boilerplate lines, and how many were dropped."""
     docs = read_table(spark, folder, "documents")

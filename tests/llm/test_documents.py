@@ -153,6 +153,14 @@ def test_boilerplate_lines(spark):
     assert templates.drop_repeated_lines(empty(spark)).count() == 0
 
 
+def test_documents_that_repeat_others_go(spark):
+    shared = "this long line stands in several documents and says nothing new about any of them"
+    rows = [(1, f"{shared}\nown"), (2, f"{shared}\nown"), (3, shared), (4, f"{shared}\n{'words of its own ' * 9}"), (5, None), (6, ""), (7, "short")]
+    out = {r.doc_id: r.text for r in templates.keep_own_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {1: rows[0][1], 4: "words of its own " * 9, 5: None, 6: "", 7: "short"}
+    assert templates.keep_own_text(empty(spark)).count() == 0
+
+
 def test_mixing_reaches_the_targets(spark):
     # Made-up texts whose words give their domain away.
     words = {"good": "river stone tree", "plain": "buy now cheap", "toxic": "stupid fool idiot"}
@@ -167,3 +175,5 @@ def test_mixing_reaches_the_targets(spark):
     held_out = mixed.where("doc_id BETWEEN 300 AND 599 AND posterior[0] > 0.5").select((F.col("doc_id") % 10 < 6).alias("right"))
     assert held_out.where("right").count() >= 0.95 * 180
     assert {r.rate for r in mixing.mix_domains(docs, labels.limit(0), {"good": 1.0}).collect()} == {1.0}
+    unlabelled = mixing.mix_domains(docs, labels.where("domain <> 'good'"), {"good": 0.8, "plain": 0.1, "toxic": 0.1})
+    assert {(r.rate, r.n_tokens) for r in unlabelled.where("doc_id > 500").collect()} == {(1.0, 4), (1.0, 0)}
