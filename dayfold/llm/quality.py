@@ -3,8 +3,8 @@
 Fixed cutoffs that suit one source reject another's ordinary pages.  Here each
 (language, source) group gets its own: quantile sketches of every measure are
 built per group, and a document is rejected when a measure lies far outside
-the group's middle half.  Sketches merge, so a group with few documents takes
-the cutoffs of its whole language without another pass over the texts.
+the group's middle half.  This holds for groups of any size, so a verdict
+depends neither on other sources nor on how many documents there are.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ class Rule:
     """A measure and how far from its group's middle half it may lie.
 
     ``slack`` is the least distance allowed from the quartiles, so that a
-    group whose documents are all alike doesn't reject a small difference.
+    group whose documents are few or all alike doesn't reject a small difference.
     """
 
     name: str
@@ -124,16 +124,14 @@ def measure_texts(docs: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def judge(measures: DataFrame, min_words: int = 20, max_repeat_percent: int = 30, spread: float = 3.0,
-          min_group: int = 200, rules: list[Rule] | None = None) -> DataFrame:
+          rules: list[Rule] | None = None) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to rows of measures with ``lang`` and ``source``.
 
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeat_percent`` of them in repeated windows.  The other documents
     set the cutoffs: a measure fails beyond ``spread`` times the distance
     between the quartiles of its group (or the rule's slack, if larger).
-    Groups of fewer than ``min_group`` documents use their language's
-    sketches, merged from its groups.  NULL is a language and a source like
-    any other.
+    NULL is a language and a source like any other.
     """
     rules = rules or adaptive_rules()
     failed = (F.col("n_words") < min_words) | (
@@ -143,20 +141,16 @@ def judge(measures: DataFrame, min_words: int = 20, max_repeat_percent: int = 30
     sketches = (
         judged.where(~F.col("base_failed"))
         .groupBy("lang", "source")
-        .agg(F.count(F.lit(1)).alias("n"),
-             *[F.kll_sketch_agg_double(r.value.cast("double")).alias(r.name) for r in rules])
+        .agg(*[F.kll_sketch_agg_double(r.value.cast("double")).alias(r.name) for r in rules])
     )
-    merged = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(r.name).alias(f"{r.name}_all") for r in rules])
-    own = sketches.alias("s").join(merged.alias("m"), F.col("s.lang").eqNullSafe(F.col("m.lang")))
 
     def limits(rule: Rule) -> list[Column]:
-        sketch = F.when(F.col("n") >= min_group, F.col(rule.name)).otherwise(F.col(f"{rule.name}_all"))
-        q1, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        q1, q3 = (F.kll_sketch_get_quantile_double(rule.name, F.lit(q)) for q in (0.25, 0.75))
         room = F.greatest(F.lit(spread) * (q3 - q1), F.lit(rule.slack))
         return [(q1 - room).alias(f"{rule.name}_low"), (q3 + room).alias(f"{rule.name}_high")]
 
-    cutoffs = own.select(F.col("s.lang").alias("_lang"), F.col("s.source").alias("_source"),
-                         *[c for r in rules for c in limits(r)])
+    cutoffs = sketches.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
+                              *[c for r in rules for c in limits(r)])
     fits = F.lit(True)
     for r in rules:
         fits &= r.value <= F.col(f"{r.name}_high")

@@ -101,6 +101,14 @@ def test_cutoffs_follow_the_group(spark):
     assert quality.keep_good_documents(empty(spark)).count() == 0
 
 
+def test_a_small_source_has_its_own_cutoffs(spark):
+    # Made-up measures: a few pages of code beside a large source without symbols.
+    rows = [(i, "en", "code", 100, 500, 80 + i % 3, 0, 0) for i in range(12)] + [(1000 + i, "en", "news", 100, 500, 0, 0, 0) for i in range(300)]
+    rows += [(5000, "en", "code", 100, 500, 300, 0, 0)]
+    measures = spark.createDataFrame(rows, "doc_id long, lang string, source string, " + ", ".join(f"{m} long" for m in quality.MEASURES))
+    assert {r.doc_id for r in quality.judge(measures).where("NOT kept").collect()} == {5000}
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
