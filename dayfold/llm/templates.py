@@ -4,8 +4,9 @@ Lines are sorted into a tree of fixed depth, as log parsers do: first by their
 number of words, then by their leading words.  Lines in one leaf are instances
 of one template if they agree but for variable fields.  Words with digits are
 variable from the start.  The rest of a line is compared in four blocks, of
-which one may differ.  A line goes when documents before its own already hold
-its template, and enough documents hold it at all.
+which one may differ, the same one in all lines of a template.  A line goes
+when a document before its own already holds its template, and enough documents
+hold it at all.
 """
 
 from __future__ import annotations
@@ -22,23 +23,32 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def template_blocks(tagged: DataFrame, min_words: int, lead: int) -> DataFrame:
-    """(doc_id, line, block, needed) of every line with ``min_words``; ``line`` and ``block`` are hashes.
+def line_templates(texts: DataFrame, min_docs: int, min_words: int, lead: int) -> DataFrame:
+    """(doc_id, line, template) of every line with ``min_words``; ``line`` and ``template`` are hashes.
 
-    A block's hash covers the path to its leaf and its place in the line.
-    ``needed`` blocks must recur: all but one, or all if some have no word.
+    A line of ``min_words`` has a template for each block that may differ, or
+    a single one if some block has no word.
     """
-    lines = tagged.select("doc_id", F.explode(_lines(F.col("text"))).alias("text")).where(F.length("text") >= 2 * min_words - 1)
+    lines = texts.select("doc_id", F.explode(_lines(F.col("text"))).alias("text")).where(F.col("text").rlike(r"[\p{L}\p{N}]"))
     masked = F.when(F.col("text").rlike("[0-9]"), F.regexp_replace("text", r"[^\s0-9]*+[0-9][^\s]*+", "*"))
     words = lines.select(
-        "doc_id", F.xxhash64("text").alias("line"), F.split(F.trim(F.coalesce(masked, F.col("text"))), r"\s+").alias("words")
-    ).where(F.size("words") >= min_words)
+        "doc_id", F.xxhash64("text").alias("line"),
+        F.split(F.trim(F.coalesce(masked, F.col("text"))), r"\s+").alias("words"),
+    )
     n = F.size("words")
-    leaf = F.xxhash64(n, F.slice("words", 1, lead))
-    cuts = [F.floor((n - lead) * b / _BLOCKS).cast("int") for b in range(_BLOCKS + 1)]
-    blocks = [F.xxhash64(leaf, F.lit(b), F.slice("words", F.lit(lead + 1) + cuts[b], cuts[b + 1] - cuts[b])) for b in range(_BLOCKS)]
-    needed = F.when(n - lead < _BLOCKS, _BLOCKS).otherwise(_BLOCKS - 1)
-    return words.select("doc_id", "line", F.explode(F.array(*blocks)).alias("block"), needed.alias("needed")).distinct()
+    rest = F.greatest(n - lead, F.lit(0))
+    cuts = [F.floor(rest * b / _BLOCKS).cast("int") for b in range(_BLOCKS + 1)]
+    blocks = [F.xxhash64(F.slice("words", F.lit(lead + 1) + cuts[b], cuts[b + 1] - cuts[b])) for b in range(_BLOCKS)]
+    hashed = words.select("doc_id", "line", n.alias("n"), F.xxhash64(n, F.slice("words", 1, lead)).alias("leaf"),
+                          *[b.alias(f"b{i}") for i, b in enumerate(blocks)])
+    whole = F.xxhash64("leaf", *[f"b{i}" for i in range(_BLOCKS)])
+    but_one = [F.xxhash64("leaf", F.lit(b), *[f"b{i}" for i in range(_BLOCKS) if i != b]) for b in range(_BLOCKS)]
+    full = F.col("n") >= lead + _BLOCKS
+    templates = [F.when(full, t).when(F.col("n") >= min_words, whole if b == 0 else None) for b, t in enumerate(but_one)]
+    # All templates of a document in one place: it counts once for each without another exchange.
+    placed = hashed.select("doc_id", "line", "n", *[t.alias(f"t{b}") for b, t in enumerate(templates)]).repartition("doc_id").distinct()
+    each = F.array(*[f"t{b}" for b in range(_BLOCKS)])
+    return placed.select("doc_id", "line", F.explode(each).alias("template")).where("template IS NOT NULL")
 
 
 def repeated_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5, lead: int = 3) -> DataFrame:
@@ -46,15 +56,14 @@ def repeated_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5, lead:
     if min_words <= lead:
         raise ValueError("min_words must be larger than lead")
     texts = docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text")).where("text IS NOT NULL AND doc_id IS NOT NULL")
-    blocks = template_blocks(texts, min_words, lead)
+    lines = line_templates(texts, min_docs, min_words, lead)
     common = (
-        blocks.groupBy("block", "doc_id").agg(F.lit(1).alias("one"))
-        .groupBy("block").agg(F.count(F.lit(1)).alias("n_docs"), F.min("doc_id").alias("first_id"))
-        .where(F.col("n_docs") >= min_docs)
+        lines.groupBy("template", "doc_id").agg(F.lit(1).alias("one"))
+        .groupBy("template").agg(F.count(F.lit(1)).alias("n_docs"), F.min("doc_id").alias("first_id"))
+        .where(F.col("n_docs") >= min_docs).select("template", "first_id")
     )
-    later = blocks.join(common, "block").where("doc_id > first_id")
-    dropped = later.groupBy("doc_id", "line").agg(F.count(F.lit(1)).alias("n"), F.max("needed").alias("needed")).where("n >= needed")
-    return dropped.groupBy("doc_id").agg(F.collect_list("line").alias("dropped"))
+    later = lines.join(common, "template").where("doc_id > first_id")
+    return later.groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
 
 
 def drop_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:

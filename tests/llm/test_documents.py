@@ -169,6 +169,13 @@ def test_documents_that_repeat_others_go(spark):
     assert templates.keep_own_text(empty(spark)).count() == 0
 
 
+def test_lines_of_common_words_are_no_template(spark):
+    common = ["We sell the red cars there now", "We sell the big bikes there now", "We sell the big cars here now"]
+    rows = [(i, common[i // 3]) for i in range(9)] + [(9, "We sell the red bikes here today")]
+    out = {r.doc_id: r.text for r in templates.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out[9] == rows[9][1] and [i for i in range(9) if out[i]] == [0, 3, 6]
+
+
 def test_mixing_reaches_the_targets(spark):
     # Made-up texts whose words give their domain away.
     words = {"good": "river stone tree", "plain": "buy now cheap", "toxic": "stupid fool idiot"}
