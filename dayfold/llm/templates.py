@@ -6,7 +6,8 @@ of one template if they agree but for variable fields.  Words with digits are
 variable from the start.  The rest of a line is compared in four blocks, of
 which one may differ, the same one in all lines of a template.  A line goes
 when a document before its own already holds its template, and enough documents
-hold it at all.
+hold it at all.  Long passages and very short lines must agree word for word:
+a passage is hardly written twice by chance, a few words often are.
 """
 
 from __future__ import annotations
@@ -23,11 +24,12 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def line_templates(texts: DataFrame, min_docs: int, min_words: int, lead: int) -> DataFrame:
-    """(doc_id, line, template) of every line with ``min_words``; ``line`` and ``template`` are hashes.
+def line_templates(texts: DataFrame, min_docs: int, min_words: int, lead: int, passage: int, short_docs: int) -> DataFrame:
+    """(doc_id, line, template, least) of every line with a letter or digit; ``line`` and ``template`` are hashes.
 
     A line of ``min_words`` has a template for each block that may differ, or
-    a single one if some block has no word.
+    a single one if some block has no word.  Every line also has itself as a
+    template.  ``least`` documents make a template boilerplate.
     """
     lines = texts.select("doc_id", F.explode(_lines(F.col("text"))).alias("text")).where(F.col("text").rlike(r"[\p{L}\p{N}]"))
     masked = F.when(F.col("text").rlike("[0-9]"), F.regexp_replace("text", r"[^\s0-9]*+[0-9][^\s]*+", "*"))
@@ -47,22 +49,25 @@ def line_templates(texts: DataFrame, min_docs: int, min_words: int, lead: int) -
     templates = [F.when(full, t).when(F.col("n") >= min_words, whole if b == 0 else None) for b, t in enumerate(but_one)]
     # All templates of a document in one place: it counts once for each without another exchange.
     placed = hashed.select("doc_id", "line", "n", *[t.alias(f"t{b}") for b, t in enumerate(templates)]).repartition("doc_id").distinct()
-    each = F.array(*[f"t{b}" for b in range(_BLOCKS)])
-    return placed.select("doc_id", "line", F.explode(each).alias("template")).where("template IS NOT NULL")
+    itself = F.when(F.col("n") > passage, min(2, min_docs)).when(F.col("n") < min_words, short_docs).otherwise(min_docs)
+    each = F.array(F.struct(F.col("line").alias("template"), itself.alias("least")),
+                   *[F.struct(F.col(f"t{b}").alias("template"), F.lit(min_docs).alias("least")) for b in range(_BLOCKS)])
+    return placed.select("doc_id", "line", F.inline(each)).where("template IS NOT NULL")
 
 
-def repeated_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5, lead: int = 3) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5, lead: int = 3, passage: int = 50,
+                   short_docs: int = 10) -> DataFrame:
     """(doc_id, dropped): hashes of the lines of each document that are boilerplate there."""
     if min_words <= lead:
         raise ValueError("min_words must be larger than lead")
     texts = docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text")).where("text IS NOT NULL AND doc_id IS NOT NULL")
-    lines = line_templates(texts, min_docs, min_words, lead)
+    lines = line_templates(texts, min_docs, min_words, lead, passage, short_docs)
     common = (
-        lines.groupBy("template", "doc_id").agg(F.lit(1).alias("one"))
-        .groupBy("template").agg(F.count(F.lit(1)).alias("n_docs"), F.min("doc_id").alias("first_id"))
-        .where(F.col("n_docs") >= min_docs).select("template", "first_id")
+        lines.groupBy("template", "doc_id").agg(F.max("least").alias("least"))
+        .groupBy("template").agg(F.count(F.lit(1)).alias("n_docs"), F.min("doc_id").alias("first_id"), F.max("least").alias("least"))
+        .where("n_docs >= least").select("template", "first_id")
     )
-    later = lines.join(common, "template").where("doc_id > first_id")
+    later = lines.drop("least").join(common, "template").where("doc_id > first_id")
     return later.groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
 
 
@@ -70,7 +75,9 @@ def drop_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``, and ``n_dropped_lines``.
 
     A template counts as boilerplate from ``min_docs`` documents on; the one
-    with the smallest doc_id keeps it.  Lines of fewer than ``min_words`` words
+    with the smallest doc_id keeps it.  A line of more than ``passage`` words
+    goes from the second document on that holds it word for word, one of fewer
+    than ``min_words`` once ``short_docs`` do.  Lines without a letter or digit
     always stay.  Lines end at a line feed; the others stay as they are, in
     order.  Rows that share a doc_id are one document.  A NULL text stays NULL
     and a text may become empty.

@@ -169,6 +169,16 @@ def test_documents_that_repeat_others_go(spark):
     assert templates.keep_own_text(empty(spark)).count() == 0
 
 
+def test_long_passages_go_from_the_second_document_on(spark):
+    passage = " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(51))
+    rows = [(i, f"{passage if i < 2 else passage[5:]}\nAll rights reserved.\n}}\nown {i}") for i in range(4)]
+    few = {r.doc_id: r.text for r in templates.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert few == dict(rows) | {1: "All rights reserved.\n}\nown 1"}
+    rows += [(i, f"All rights reserved.\n}}\nown {i}") for i in range(4, 12)]
+    many = {r.doc_id: r.text for r in templates.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert many[0] == rows[0][1] and many[1] == "}\nown 1" and many[11] == "}\nown 11"
+
+
 def test_lines_of_common_words_are_no_template(spark):
     common = ["We sell the red cars there now", "We sell the big bikes there now", "We sell the big cars here now"]
     rows = [(i, common[i // 3]) for i in range(9)] + [(9, "We sell the red bikes here today")]
