@@ -23,7 +23,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut lines that many documents share; documents of which little is left go."""
+    """Cut lines that many documents share; documents that only repeat earlier ones go."""
     return templates.keep_own_text(docs)
 
 

@@ -25,7 +25,7 @@ def _lines(text: Column) -> Column:
 
 
 def line_templates(texts: DataFrame, min_docs: int, min_words: int, lead: int, passage: int, short_docs: int) -> DataFrame:
-    """(doc_id, line, template, least) of every line with a letter or digit; ``line`` and ``template`` are hashes.
+    """(doc_id, line, size, template, least) of every line with a letter or digit; ``line`` and ``template`` are hashes.
 
     A line of ``min_words`` has a template for each block that may differ, or
     a single one if some block has no word.  Every line also has itself as a
@@ -34,30 +34,35 @@ def line_templates(texts: DataFrame, min_docs: int, min_words: int, lead: int, p
     lines = texts.select("doc_id", F.explode(_lines(F.col("text"))).alias("text")).where(F.col("text").rlike(r"[\p{L}\p{N}]"))
     masked = F.when(F.col("text").rlike("[0-9]"), F.regexp_replace("text", r"[^\s0-9]*+[0-9][^\s]*+", "*"))
     words = lines.select(
-        "doc_id", F.xxhash64("text").alias("line"),
+        "doc_id", F.xxhash64("text").alias("line"), F.length("text").alias("size"),
         F.split(F.trim(F.coalesce(masked, F.col("text"))), r"\s+").alias("words"),
     )
     n = F.size("words")
     rest = F.greatest(n - lead, F.lit(0))
     cuts = [F.floor(rest * b / _BLOCKS).cast("int") for b in range(_BLOCKS + 1)]
     blocks = [F.xxhash64(F.slice("words", F.lit(lead + 1) + cuts[b], cuts[b + 1] - cuts[b])) for b in range(_BLOCKS)]
-    hashed = words.select("doc_id", "line", n.alias("n"), F.xxhash64(n, F.slice("words", 1, lead)).alias("leaf"),
+    hashed = words.select("doc_id", "line", "size", n.alias("n"), F.xxhash64(n, F.slice("words", 1, lead)).alias("leaf"),
                           *[b.alias(f"b{i}") for i, b in enumerate(blocks)])
     whole = F.xxhash64("leaf", *[f"b{i}" for i in range(_BLOCKS)])
     but_one = [F.xxhash64("leaf", F.lit(b), *[f"b{i}" for i in range(_BLOCKS) if i != b]) for b in range(_BLOCKS)]
     full = F.col("n") >= lead + _BLOCKS
     templates = [F.when(full, t).when(F.col("n") >= min_words, whole if b == 0 else None) for b, t in enumerate(but_one)]
     # All templates of a document in one place: it counts once for each without another exchange.
-    placed = hashed.select("doc_id", "line", "n", *[t.alias(f"t{b}") for b, t in enumerate(templates)]).repartition("doc_id").distinct()
+    placed = hashed.select("doc_id", "line", "size", "n", *[t.alias(f"t{b}") for b, t in enumerate(templates)]).repartition("doc_id").distinct()
     itself = F.when(F.col("n") > passage, min(2, min_docs)).when(F.col("n") < min_words, short_docs).otherwise(min_docs)
     each = F.array(F.struct(F.col("line").alias("template"), itself.alias("least")),
                    *[F.struct(F.col(f"t{b}").alias("template"), F.lit(min_docs).alias("least")) for b in range(_BLOCKS)])
-    return placed.select("doc_id", "line", F.inline(each)).where("template IS NOT NULL")
+    return placed.select("doc_id", "line", "size", F.inline(each)).where("template IS NOT NULL")
 
 
 def repeated_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5, lead: int = 3, passage: int = 50,
                    short_docs: int = 10) -> DataFrame:
-    """(doc_id, dropped): hashes of the lines of each document that are boilerplate there."""
+    """(doc_id, dropped, copied, held): hashes of lines of each document that earlier ones hold.
+
+    ``dropped`` are boilerplate, ``copied`` stand word for word in an earlier
+    document, and ``held`` are those first found in the one earlier document
+    that holds most.
+    """
     if min_words <= lead:
         raise ValueError("min_words must be larger than lead")
     texts = docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text")).where("text IS NOT NULL AND doc_id IS NOT NULL")
@@ -65,10 +70,35 @@ def repeated_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5, lead:
     common = (
         lines.groupBy("template", "doc_id").agg(F.max("least").alias("least"))
         .groupBy("template").agg(F.count(F.lit(1)).alias("n_docs"), F.min("doc_id").alias("first_id"), F.max("least").alias("least"))
-        .where("n_docs >= least").select("template", "first_id")
+        .where("n_docs > 1").select("template", "first_id", (F.col("n_docs") >= F.col("least")).alias("often"))
     )
     later = lines.drop("least").join(common, "template").where("doc_id > first_id")
-    return later.groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
+    same = F.col("template") == F.col("line")
+    by_line = later.select("doc_id", "line", "size", "first_id", "often", same.alias("same")).repartition("doc_id").groupBy(
+        "doc_id", "line", "size").agg(
+        F.max("often").alias("often"), F.max("same").alias("same"),
+        F.coalesce(F.min(F.when(F.col("same"), F.col("first_id"))), F.min("first_id")).alias("first_id"))
+    by_holder = by_line.groupBy("doc_id", "first_id").agg(
+        F.collect_list(F.when(F.col("often"), F.col("line"))).alias("dropped"),
+        F.collect_list(F.when(F.col("same"), F.col("line"))).alias("copied"),
+        F.collect_list("line").alias("held"), F.sum("size").alias("size"))
+    return by_holder.groupBy("doc_id").agg(
+        F.flatten(F.collect_list("dropped")).alias("dropped"), F.flatten(F.collect_list("copied")).alias("copied"),
+        F.max_by("held", F.struct("size", "first_id")).alias("held")).where(F.size("dropped") > 0)
+
+
+def _without_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``docs`` without their ``dropped`` lines, and ``n_dropped_lines``; further columns of ``repeated`` stay."""
+    joined = docs.join(repeated.withColumnRenamed("doc_id", "_doc"), docs["doc_id"] == F.col("_doc"), "left")
+    kept = F.filter(_lines(F.col("text")), lambda line: ~F.array_contains("dropped", F.xxhash64(line)))
+    changed = F.col("dropped").isNotNull()
+    count = F.when(changed, F.size(_lines(F.col("text"))) - F.size(kept)).otherwise(0)
+    return joined.select(
+        *[F.when(changed, F.array_join(kept, "\n")).otherwise(F.col(c)).alias(c) if c == "text" else docs[c]
+          for c in docs.columns if c != "n_dropped_lines"],
+        count.cast("long").alias("n_dropped_lines"),
+        *[c for c in repeated.columns if c not in ("doc_id", "dropped")],
+    )
 
 
 def drop_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
@@ -82,28 +112,23 @@ def drop_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
     order.  Rows that share a doc_id are one document.  A NULL text stays NULL
     and a text may become empty.
     """
-    dropped = repeated_lines(docs, **options).withColumnRenamed("doc_id", "_doc")
-    joined = docs.join(dropped, docs["doc_id"] == dropped["_doc"], "left")
-    kept = F.filter(_lines(F.col("text")), lambda line: ~F.array_contains("dropped", F.xxhash64(line)))
-    changed = F.col("dropped").isNotNull()
-    count = F.when(changed, F.size(_lines(F.col("text"))) - F.size(kept)).otherwise(0)
-    return joined.select(
-        *[F.when(changed, F.array_join(kept, "\n")).otherwise(F.col(c)).alias(c) if c == "text" else docs[c]
-          for c in docs.columns if c != "n_dropped_lines"],
-        count.cast("long").alias("n_dropped_lines"),
-    )
+    return _without_lines(docs, repeated_lines(docs, **options).select("doc_id", "dropped"))
 
 
-def keep_own_text(docs: DataFrame, min_left: float = 0.2, **options: int) -> DataFrame:
-    """``docs`` without boilerplate lines, and without documents that hold little else.
+def keep_own_text(docs: DataFrame, copy_share: float = 0.95, **options: int) -> DataFrame:
+    """``docs`` without boilerplate lines, and without documents that only repeat earlier ones.
 
-    A document that loses lines goes if less than ``min_left`` of its
-    characters stay: it repeats earlier documents, and its remains would no
-    longer be recognised as a copy.  Documents that lose no line always stay.
+    A document that loses lines goes if no line of its own is left, or if a
+    single earlier document holds ``copy_share`` of its characters: its remains
+    would no longer be recognised as a copy.  Any other keeps what is left,
+    however short.  Documents that lose no line always stay.
     """
-    cut = drop_repeated_lines(docs.withColumn("_length", F.length("text")), **options)
-    emptied = (F.col("n_dropped_lines") > 0) & (F.length("text") < F.lit(min_left) * F.col("_length"))
-    return cut.where(~emptied).select(docs.columns)
+    cut = _without_lines(docs.withColumn("_text", F.col("text")), repeated_lines(docs, **options))
+    worded = F.filter(_lines(F.col("_text")), lambda line: line.rlike(r"[\p{L}\p{N}]"))
+    own = F.exists(_lines(F.col("text")), lambda line: line.rlike(r"[\p{L}\p{N}]") & ~F.array_contains("copied", F.xxhash64(line)))
+    held = F.filter(worded, lambda line: F.array_contains("held", F.xxhash64(line)))
+    copied = F.length(F.array_join(held, "")) >= F.lit(copy_share) * F.length(F.array_join(worded, ""))
+    return cut.where((F.col("n_dropped_lines") == 0) | own & ~copied | F.col("text").isNull()).select(docs.columns)
 
 
 def lines_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

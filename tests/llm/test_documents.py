@@ -186,6 +186,13 @@ def test_lines_of_common_words_are_no_template(spark):
     assert out[9] == rows[9][1] and [i for i in range(9) if out[i]] == [0, 3, 6]
 
 
+def test_short_posts_under_shared_text_stay(spark):
+    shared = "\n".join(f"{' '.join(chr(97 + i) * n for n in range(1, 12))} clause" for i in range(6))
+    rows = [(1, f"{shared}\nsome first post"), (2, f"{shared}\nanother post that nobody else has written so far"), (3, shared), (4, f"{shared}\nmy own answer to the first of these posts")]
+    out = {r.doc_id: r.text for r in templates.keep_own_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {1: rows[0][1], 2: "another post that nobody else has written so far", 4: "my own answer to the first of these posts"}
+
+
 def test_mixing_reaches_the_targets(spark):
     # Made-up texts whose words give their domain away.
     words = {"good": "river stone tree", "plain": "buy now cheap", "toxic": "stupid fool idiot"}
