@@ -34,7 +34,7 @@ _PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _LOOSE = {
-    "address": r"[^\s@,;<>\"]++(?:@|\(at\)|\[at\])[^\s@,;<>\"]++",
+    "address": r"(?:[^\s@,;<>\"(\[]++|[(\[](?!at[)\]]))++(?:@|\x20{0,2}+(?:\(at\)|\[at\])\x20{0,2}+)[^\s@,;<>\"]++",
     "number": r"[+(]?[0-9](?:[\x20().\x2d/]{0,2}+[0-9]){6,}+",
 }
 _CUES = r"(?i)(mail|contact|phone|tel|call|fax|card|visa|host|addr|ip)\W*$"

@@ -149,6 +149,13 @@ def test_personal_data_patterns(spark):
             assert [(s.start, s.end) for s in row[kind]] == want, (row.doc_id, kind)
 
 
+def test_written_out_addresses_are_proposed(spark):
+    # Made-up addresses.
+    texts = ["ann.lee(at)mail.org", "ann.lee[at]mail.org", "ann.lee (at) mail.org"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", personal._loose_spans(F.col("text")).alias("found"))
+    assert {r.text: [s.value for s in r.found] for r in rows.collect()} == {t: [t] for t in texts}
+
+
 def test_boilerplate_lines(spark):
     head = "Posted by user{} on day {} in the news section"
     rows = [(i, f"{' '.join(chr(97 + i) * n for n in range(1, 9))}\n{head.format(i, i * 7)}\nok", "x") for i in range(5)]
