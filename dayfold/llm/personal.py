@@ -3,14 +3,15 @@
 The patterns of e-mail addresses, IP addresses, card and phone numbers always
 count.  Around them, loose generators propose any text that could be meant as
 one of these; proposals may overlap.  Boosted trees score each proposal by its
-format and surroundings.  They learn from the proposals themselves, taking
-those that a pattern confirms as examples, and the threshold is set on
-proposals held back from training.  Everything runs as column expressions, the
+format and surroundings.  They learn from labelled examples, among them forms
+that no pattern matches, and the threshold is set on examples held back from
+training.  Everything runs as column expressions, the
 trees included, so a text is never moved or split into rows.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -18,7 +19,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayfold.llm.sampling import about
+from dayfold.llm.examples import labelled_texts
 from dayfold.session import cut_lineage
 from dayfold.sources.tables import read_table
 
@@ -38,6 +39,7 @@ _LOOSE = {
     "number": r"[+(]?[0-9](?:[\x20().\x2d/]{0,2}+[0-9]){6,}+",
 }
 _CUES = r"(?i)(mail|contact|phone|tel|call|fax|card|visa|host|addr|ip)\W*$"
+_DATE = r"^((19|20)[0-9]{2}[-/.]?[01]?[0-9]|[0-3]?[0-9][-/.][0-3]?[0-9][-/.](19|20)[0-9]{2}|(19|20)[0-9]{2}[-/](19|20)[0-9]{2}$)"
 
 
 def match_spans(text: Column, pattern: str, only_if: Column) -> Column:
@@ -108,7 +110,8 @@ def _span_features(s: Column) -> list[Column]:
         _count(value, r"\x2d/"), _count(value, "()"), _count(value, "+"), _count(value, "@"), _count(value, "A-Za-z"),
         F.length(F.regexp_extract(value, "^[0-9]+", 0)).cast("double"),
         s["before"].rlike(r"[\p{L}\p{N}]$").cast("double"), s["after"].rlike(r"[\p{L}\p{N}]").cast("double"),
-        s["before"].rlike(_CUES).cast("double"),
+        s["before"].rlike(_CUES).cast("double"), value.rlike(_DATE).cast("double"), value.rlike(r"^\(?0[0-9]").cast("double"),
+        value.rlike(r"(@|[)\]]\x20*)[^@\x20]+\.\p{L}{2,}").cast("double"),
     ]
 
 
@@ -150,25 +153,21 @@ def _as_trees(model: GBTClassificationModel) -> list[tuple[float, list | float]]
     return [(w, _tree(t._call_java("rootNode"))) for w, t in zip(model.treeWeights, model.trees, strict=True)]
 
 
-def train_span_model(texts: DataFrame, max_docs: int = 50_000, precision: float = 0.98) -> SpanModel | None:
-    """Fit the trees on the proposals of about ``max_docs`` texts, or of all if there are fewer.
+def train_span_model(spark: SparkSession, precision: float = 0.98) -> SpanModel | None:
+    """Fit the trees on the proposals in the labelled examples.
 
-    Half of the proposals only set the threshold: the lowest at which at least
-    ``precision`` of the accepted ones are confirmed by a pattern.  None if the
-    proposals are all confirmed or all not, or no threshold is precise enough.
+    A third of them only sets the threshold: the lowest at which at least
+    ``precision`` of the accepted ones are personal data.  None if no threshold
+    is precise enough.
     """
-    base = F.concat(*[_base_spans(F.col("text"))[k] for k in KINDS])
-    spans = about(texts, max_docs, "doc_id").select("doc_id", base.alias("base"), F.explode(_loose_spans(F.col("text"))).alias("s"))
-    confirmed = F.exists("base", lambda b: (b["start"] < F.col("s.end")) & (b["end"] > F.col("s.start")))
+    examples = json.dumps([{"text": t, "label": float(personal)} for t, personal in labelled_texts()])
+    texts = spark.range(1).select(F.inline(F.from_json(F.lit(examples), "array<struct<text:string,label:double>>")))
+    spans = texts.select("text", "label", F.explode(_loose_spans(F.col("text"))).alias("s"))
     features = _span_features(F.col("s"))
-    rows = spans.select(F.xxhash64("doc_id", "s.start", "s.value").alias("h"), "s", confirmed.cast("double").alias("label"),
-                        *[f.alias(f"f{i}") for i, f in enumerate(features)])
-    rows = cut_lineage(rows)
-    train, held = rows.where("pmod(h, 2) = 0"), rows.where("pmod(h, 2) = 1")
-    if train.select("label").distinct().count() < 2:
-        return None
+    rows = cut_lineage(spans.select(F.xxhash64("text").alias("h"), "s", "label", *[f.alias(f"f{i}") for i, f in enumerate(features)]))
+    train, held = rows.where("pmod(h, 3) > 0"), rows.where("pmod(h, 3) = 0")
     vectors = VectorAssembler(inputCols=[f"f{i}" for i in range(len(features))], outputCol="features").transform(train)
-    fitted = GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(vectors.select("features", "label"))
+    fitted = GBTClassifier(maxIter=12, maxDepth=4, seed=7).fit(vectors.select("features", "label"))
     model = SpanModel(_as_trees(fitted), 1.0)
     scored = held.select((F.floor(model.score(F.col("s")) * 50) / 50).alias("score"), "label")
     steps = scored.groupBy("score").agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("all")).collect()
@@ -208,7 +207,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts of the patterns' spans, their digest, and all spans as text."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    found = find_personal_data(docs, train_span_model(docs.where("text IS NOT NULL")))
+    found = find_personal_data(docs, train_span_model(spark))
 
     def numbered(spans: Column, kind: Column) -> Column:
         return F.transform(spans, lambda s: F.struct(kind.alias("k"), s["start"].alias("s"), s["end"].alias("e")))

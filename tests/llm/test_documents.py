@@ -149,6 +149,15 @@ def test_personal_data_patterns(spark):
             assert [(s.start, s.end) for s in row[kind]] == want, (row.doc_id, kind)
 
 
+def test_personal_data_beyond_the_patterns(spark):
+    # Made-up addresses and numbers that no fixed pattern matches, then text that only looks like them.
+    found = ["ann.lee(at)mail.org", "ann.lee[at]mail.org", "ann.lee (at) mail.org", "(974) 555-3436", "0171 5553436"]
+    clean = ["2021-03-14", "home (at) noon", "12.500.000"]
+    docs = spark.createDataFrame([(i, f"please call {t} now") for i, t in enumerate(found + clean)], "doc_id long, text string")
+    got = {r.doc_id: [(s.start, s.end) for s in r.added] for r in personal.find_personal_data(docs, personal.train_span_model(spark)).collect()}
+    assert got == {i: [(12, 12 + len(t))] if t in found else [] for i, t in enumerate(found + clean)}
+
+
 def test_written_out_addresses_are_proposed(spark):
     # Made-up addresses.
     texts = ["ann.lee(at)mail.org", "ann.lee[at]mail.org", "ann.lee (at) mail.org"]
