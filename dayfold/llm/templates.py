@@ -2,12 +2,12 @@
 
 Lines are sorted into a tree of fixed depth, as log parsers do: first by their
 number of words, then by their leading words.  Lines in one leaf are instances
-of one template if they agree but for variable fields.  Words with digits are
-variable from the start.  The rest of a line is compared in four blocks, of
-which one may differ, the same one in all lines of a template.  A line goes
-when a document before its own already holds its template, and enough documents
-hold it at all.  Long passages and very short lines must agree word for word:
-a passage is hardly written twice by chance, a few words often are.
+of one template if they agree in all words but the variable fields, which are
+words with digits: numbers, dates, times and ids.  A template needs enough
+constant words with letters, so rows of tables have none, and lines that differ
+in any other word are different text.  Every line is also compared word for word.  A line
+goes when a document before its own already holds it or its template, and
+enough documents hold that at all.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from dayfold.sources.tables import read_table
 
-_BLOCKS = 4
+_FIELD = r"[^\s0-9]*+[0-9][^\s]*"
+_CONSTANT = r"(?<!\S)[^\s0-9]*\p{L}[^\s0-9]*+(?!\S)"
 
 
 def _lines(text: Column) -> Column:
@@ -27,31 +28,22 @@ def _lines(text: Column) -> Column:
 def line_templates(texts: DataFrame, min_docs: int, min_words: int, lead: int, passage: int, short_docs: int) -> DataFrame:
     """(doc_id, line, size, template, least) of every line with a letter or digit; ``line`` and ``template`` are hashes.
 
-    A line of ``min_words`` has a template for each block that may differ, or
-    a single one if some block has no word.  Every line also has itself as a
-    template.  ``least`` documents make a template boilerplate.
+    Every line has itself as a template.  A line with variable fields has
+    another one if ``min_words`` of its words and two thirds of them have letters
+    and no digits.  ``least`` documents make a template boilerplate.
     """
     lines = texts.select("doc_id", F.explode(_lines(F.col("text"))).alias("text")).where(F.col("text").rlike(r"[\p{L}\p{N}]"))
-    masked = F.when(F.col("text").rlike("[0-9]"), F.regexp_replace("text", r"[^\s0-9]*+[0-9][^\s]*+", "*"))
-    words = lines.select(
-        "doc_id", F.xxhash64("text").alias("line"), F.length("text").alias("size"),
-        F.split(F.trim(F.coalesce(masked, F.col("text"))), r"\s+").alias("words"),
-    )
-    n = F.size("words")
-    rest = F.greatest(n - lead, F.lit(0))
-    cuts = [F.floor(rest * b / _BLOCKS).cast("int") for b in range(_BLOCKS + 1)]
-    blocks = [F.xxhash64(F.slice("words", F.lit(lead + 1) + cuts[b], cuts[b + 1] - cuts[b])) for b in range(_BLOCKS)]
-    hashed = words.select("doc_id", "line", "size", n.alias("n"), F.xxhash64(n, F.slice("words", 1, lead)).alias("leaf"),
-                          *[b.alias(f"b{i}") for i, b in enumerate(blocks)])
-    whole = F.xxhash64("leaf", *[f"b{i}" for i in range(_BLOCKS)])
-    but_one = [F.xxhash64("leaf", F.lit(b), *[f"b{i}" for i in range(_BLOCKS) if i != b]) for b in range(_BLOCKS)]
-    full = F.col("n") >= lead + _BLOCKS
-    templates = [F.when(full, t).when(F.col("n") >= min_words, whole if b == 0 else None) for b, t in enumerate(but_one)]
+    constant = F.when(F.col("text").rlike("[0-9]"), F.regexp_count("text", F.lit(_CONSTANT)))
+    counted = lines.select("doc_id", "text", constant.alias("constant"), F.size(F.split(F.trim("text"), r"\s+")).alias("n"))
+    words = F.split(F.trim(F.regexp_replace("text", _FIELD, "*")), r"\s+")
+    leaf = F.xxhash64("n", F.slice(words, 1, lead))
+    template = F.when((F.col("constant") >= min_words) & (3 * F.col("constant") >= 2 * F.col("n")), F.xxhash64(leaf, F.slice(words, lead + 1, F.greatest(F.col("n") - lead, F.lit(0)))))
     # All templates of a document in one place: it counts once for each without another exchange.
-    placed = hashed.select("doc_id", "line", "size", "n", *[t.alias(f"t{b}") for b, t in enumerate(templates)]).repartition("doc_id").distinct()
+    placed = counted.select("doc_id", F.xxhash64("text").alias("line"), F.length("text").alias("size"), "n",
+                            template.alias("masked")).repartition("doc_id").distinct()
     itself = F.when(F.col("n") > passage, min(2, min_docs)).when(F.col("n") < min_words, short_docs).otherwise(min_docs)
     each = F.array(F.struct(F.col("line").alias("template"), itself.alias("least")),
-                   *[F.struct(F.col(f"t{b}").alias("template"), F.lit(min_docs).alias("least")) for b in range(_BLOCKS)])
+                   F.struct(F.col("masked").alias("template"), F.lit(min_docs).alias("least")))
     return placed.select("doc_id", "line", "size", F.inline(each)).where("template IS NOT NULL")
 
 
@@ -63,8 +55,6 @@ def repeated_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5, lead:
     document, and ``held`` are those first found in the one earlier document
     that holds most.
     """
-    if min_words <= lead:
-        raise ValueError("min_words must be larger than lead")
     texts = docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text")).where("text IS NOT NULL AND doc_id IS NOT NULL")
     lines = line_templates(texts, min_docs, min_words, lead, passage, short_docs)
     common = (
@@ -88,17 +78,18 @@ def repeated_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5, lead:
 
 
 def _without_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
-    """``docs`` without their ``dropped`` lines, and ``n_dropped_lines``; further columns of ``repeated`` stay."""
-    joined = docs.join(repeated.withColumnRenamed("doc_id", "_doc"), docs["doc_id"] == F.col("_doc"), "left")
-    kept = F.filter(_lines(F.col("text")), lambda line: ~F.array_contains("dropped", F.xxhash64(line)))
+    """(row, text, n_dropped_lines) and the columns of ``repeated``: ``row`` is a document, ``text`` what is left of it.
+
+    As one value, a document's columns can't clash with others.
+    """
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    joined = rows.join(repeated, F.col("row.doc_id") == F.col("doc_id"), "left")
+    lines = _lines(F.col("row.text"))
+    kept = F.filter(lines, lambda line: ~F.array_contains("dropped", F.xxhash64(line)))
     changed = F.col("dropped").isNotNull()
-    count = F.when(changed, F.size(_lines(F.col("text"))) - F.size(kept)).otherwise(0)
-    return joined.select(
-        *[F.when(changed, F.array_join(kept, "\n")).otherwise(F.col(c)).alias(c) if c == "text" else docs[c]
-          for c in docs.columns if c != "n_dropped_lines"],
-        count.cast("long").alias("n_dropped_lines"),
-        *[c for c in repeated.columns if c not in ("doc_id", "dropped")],
-    )
+    return joined.select("row", F.when(changed, F.array_join(kept, "\n")).otherwise(F.col("row.text")).alias("text"),
+                         F.when(changed, F.size(lines) - F.size(kept)).otherwise(0).cast("long").alias("n_dropped_lines"),
+                         *[c for c in repeated.columns if c != "doc_id"])
 
 
 def drop_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
@@ -110,9 +101,12 @@ def drop_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
     than ``min_words`` once ``short_docs`` do.  Lines without a letter or digit
     always stay.  Lines end at a line feed; the others stay as they are, in
     order.  Rows that share a doc_id are one document.  A NULL text stays NULL
-    and a text may become empty.
+    and a text may become empty.  Other columns stay, whatever their names; an
+    ``n_dropped_lines`` is replaced.
     """
-    return _without_lines(docs, repeated_lines(docs, **options).select("doc_id", "dropped"))
+    cut = _without_lines(docs, repeated_lines(docs, **options).select("doc_id", "dropped"))
+    return cut.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "n_dropped_lines"],
+                      "n_dropped_lines")
 
 
 def keep_own_text(docs: DataFrame, copy_share: float = 0.95, **options: int) -> DataFrame:
@@ -123,12 +117,13 @@ def keep_own_text(docs: DataFrame, copy_share: float = 0.95, **options: int) ->
     would no longer be recognised as a copy.  Any other keeps what is left,
     however short.  Documents that lose no line always stay.
     """
-    cut = _without_lines(docs.withColumn("_text", F.col("text")), repeated_lines(docs, **options))
-    worded = F.filter(_lines(F.col("_text")), lambda line: line.rlike(r"[\p{L}\p{N}]"))
+    cut = _without_lines(docs, repeated_lines(docs, **options))
+    worded = F.filter(_lines(F.col("row.text")), lambda line: line.rlike(r"[\p{L}\p{N}]"))
     own = F.exists(_lines(F.col("text")), lambda line: line.rlike(r"[\p{L}\p{N}]") & ~F.array_contains("copied", F.xxhash64(line)))
     held = F.filter(worded, lambda line: F.array_contains("held", F.xxhash64(line)))
     copied = F.length(F.array_join(held, "")) >= F.lit(copy_share) * F.length(F.array_join(worded, ""))
-    return cut.where((F.col("n_dropped_lines") == 0) | own & ~copied | F.col("text").isNull()).select(docs.columns)
+    kept = cut.where((F.col("n_dropped_lines") == 0) | own & ~copied | F.col("text").isNull())
+    return kept.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def lines_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
