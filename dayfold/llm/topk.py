@@ -137,11 +137,12 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, lists: int
     Both frames have ``vec_id`` and ``vector``, an array of whole numbers; a
     query's own vec_id is no candidate for it, and only vectors of the same
     length are compared.  Ties go to the smaller vec_id.  Repeated rows with
-    one vec_id are separate candidates.  Every query block is copied to all
+    one vec_id are separate candidates, but one query.  Every query block is copied to all
     tasks' places and meets each vector block once; no block holds more than
     the given numbers of rows.
     """
     places = partition_count(vectors.sparkSession)
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
     def packed(rows: DataFrame, size: int) -> DataFrame:
         return rows.select("vec_id", "vector", F.size("vector").alias("width")).mapInArrow(_blocks(size), _BLOCK)

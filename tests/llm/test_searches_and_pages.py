@@ -26,6 +26,13 @@ def test_top_products_with_ties_and_odd_vectors(spark):
     assert got == want
 
 
+def test_a_repeated_query_has_each_match_once(spark):
+    rows = [(0, [1.0]), (0, [1.0]), *((i, [float(i)]) for i in range(1, 9))]
+    vectors = topk.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), scale=1)
+    got = topk.top_products(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id, r.score) for r in got] == [(0, k, 9 - k, 9 - k) for k in range(1, 6)]
+
+
 def test_few_or_no_vectors(spark):
     three = topk.whole_vectors(spark.createDataFrame([(0, [1.0]), (1, [2.0]), (2, [3.0])], "vec_id long, embedding array<double>"))
     assert [tuple(r)[1:3] for r in topk.top_products(three, three.where("vec_id = 0")).orderBy("rank").collect()] == [(1, 2), (2, 1)]
