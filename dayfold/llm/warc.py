@@ -148,6 +148,10 @@ def _publish(root: str):
     return run
 
 
+#: Shuffle partitions at most; larger inputs get larger shards, whose files still roll by size.
+_MOST_SHARDS = 10_000
+
+
 def _cut_points(ids: DataFrame, shards: int, sample: int = 20_000) -> np.ndarray:
     """Ids that divide all into shards, by a sample: the same for the same ids."""
     chosen = about(ids.where("page_id IS NOT NULL"), sample, "page_id").toPandas()
@@ -155,8 +159,8 @@ def _cut_points(ids: DataFrame, shards: int, sample: int = 20_000) -> np.ndarray
     return np.unique(ordered[np.arange(1, shards) * len(ordered) // shards]) if len(ordered) else ordered
 
 
-def write_archives(pages: DataFrame, root: str, revisit_from: int = 0, shard_bytes: int = 32 << 20,
-                   roll: int = 32 << 20) -> DataFrame:
+def write_archives(pages: DataFrame, root: str, revisit_from: int = 0, shard_bytes: int = 64 << 20,
+                   roll: int = 16 << 20) -> DataFrame:
     """Write ``page_id``, ``url`` and ``html`` as WARC records below ``root``; return the manifest.
 
     Of pages with equal payloads of at least ``revisit_from`` bytes, the one
@@ -171,7 +175,7 @@ def write_archives(pages: DataFrame, root: str, revisit_from: int = 0, shard_byt
     payload = F.coalesce("html", F.lit(""))
     sums = cut_lineage(rows.select("page_id", F.sha1(payload.cast("binary")).alias("sha1"), F.octet_length(payload).cast("long").alias("size")))
     total = sums.agg(F.sum("size")).first()[0] or 0
-    shards = max(1, -(-total // shard_bytes))
+    shards = min(max(1, -(-total // shard_bytes)), _MOST_SHARDS)
     first = sums.groupBy("sha1").agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("n"), F.max("size").alias("size"))
     shared = first.where((F.col("n") > 1) & (F.col("size") >= revisit_from)).select("sha1", "first_id")
     revisits = (sums.join(shared, "sha1").where("page_id <> first_id OR page_id IS NULL")
@@ -260,7 +264,8 @@ def read_archives(manifest: DataFrame, root: str) -> DataFrame:
     """
     kinds = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
              "refers_to long, payload binary")
-    return manifest.select("name").repartition("name").mapInArrow(_read(root), kinds)
+    files = manifest.select("name")
+    return files.repartition(max(1, files.count()), "name").mapInArrow(_read(root), kinds)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
