@@ -9,12 +9,13 @@ depends neither on other sources nor on how many documents there are.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayfold.llm.textbytes import SPACE, SpanHasher, mix, text_blocks, word_ngrams, word_spans
@@ -123,6 +124,37 @@ def measure_texts(docs: DataFrame, keys: list[str]) -> DataFrame:
     return chosen.mapInArrow(_measure, f"{kinds}, " + ", ".join(f"{m} long" for m in MEASURES))
 
 
+#: Buckets of a sketch end at the powers of this: how exact a quantile is.
+_WIDTH = 1.01
+
+
+def quartiles(measures: DataFrame, rules: list[Rule]) -> DataFrame:
+    """(lang, source) and an array of the lower and the upper quartile for each rule, named after it.
+
+    A sketch counts the values in buckets of fixed relative width.  Such counts
+    add up to the same whatever the order and the number of tasks, so verdicts
+    never change between runs.  Groups send one row for each bucket at most.
+    """
+    values = F.array(*[F.struct(F.lit(r.name).alias("rule"), r.value.cast("double").alias("value")) for r in rules])
+    bucket = F.when(F.col("value") > 0, F.ceil(F.log(F.col("value")) / math.log(_WIDTH)).cast("int"))
+    counted = measures.select("lang", "source", F.inline(values)).groupBy("lang", "source", "rule", bucket.alias("bucket")).count()
+    group = Window.partitionBy("lang", "source", "rule")
+    placed = counted.select("*", F.sum("count").over(group.orderBy(F.col("bucket").asc_nulls_first())).alias("upto"),
+                            F.sum("count").over(group).alias("n"))
+    end = F.coalesce(F.pow(F.lit(_WIDTH), F.col("bucket")), F.lit(0.0))
+
+    def quartile(rule: Rule, k: int) -> Column:
+        return F.min(F.when((F.col("rule") == rule.name) & (4 * F.col("upto") >= k * F.col("n")), end))
+
+    return placed.groupBy("lang", "source").agg(*[F.array(quartile(r, 1), quartile(r, 3)).alias(r.name) for r in rules])
+
+
+def _limits(rule: Rule, spread: float) -> list[Column]:
+    low, high = F.get(rule.name, F.lit(0)), F.get(rule.name, F.lit(1))
+    room = F.greatest(F.lit(spread) * (high - low), F.lit(rule.slack))
+    return [(low - room).alias(f"{rule.name}_low"), (high + room).alias(f"{rule.name}_high")]
+
+
 def judge(measures: DataFrame, min_words: int = 20, max_repeat_percent: int = 30, spread: float = 3.0,
           rules: list[Rule] | None = None) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to rows of measures with ``lang`` and ``source``.
@@ -138,19 +170,8 @@ def judge(measures: DataFrame, min_words: int = 20, max_repeat_percent: int = 30
         F.lit(100) * F.col("n_repeat_words") > F.lit(max_repeat_percent) * F.col("n_words")
     )
     judged = measures.withColumn("base_failed", failed)
-    sketches = (
-        judged.where(~F.col("base_failed"))
-        .groupBy("lang", "source")
-        .agg(*[F.kll_sketch_agg_double(r.value.cast("double")).alias(r.name) for r in rules])
-    )
-
-    def limits(rule: Rule) -> list[Column]:
-        q1, q3 = (F.kll_sketch_get_quantile_double(rule.name, F.lit(q)) for q in (0.25, 0.75))
-        room = F.greatest(F.lit(spread) * (q3 - q1), F.lit(rule.slack))
-        return [(q1 - room).alias(f"{rule.name}_low"), (q3 + room).alias(f"{rule.name}_high")]
-
-    cutoffs = sketches.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-                              *[c for r in rules for c in limits(r)])
+    cutoffs = quartiles(judged.where(~F.col("base_failed")), rules).select(
+        F.col("lang").alias("_lang"), F.col("source").alias("_source"), *[c for r in rules for c in _limits(r, spread)])
     fits = F.lit(True)
     for r in rules:
         fits &= r.value <= F.col(f"{r.name}_high")

@@ -149,6 +149,14 @@ def test_personal_data_patterns(spark):
             assert [(s.start, s.end) for s in row[kind]] == want, (row.doc_id, kind)
 
 
+def test_verdicts_depend_neither_on_order_nor_on_tasks(spark):
+    rng = np.random.default_rng(1)
+    rows = [(i, "en", "s", 100, int(c), int(s), 0, 0) for i, (c, s) in enumerate(zip(rng.lognormal(6, 0.3, 20_000), rng.integers(0, 40, 20_000), strict=True))]
+    measures = spark.createDataFrame(rows, "doc_id long, lang string, source string, " + ", ".join(f"{m} long" for m in quality.MEASURES))
+    rejected = [{r.doc_id for r in quality.judge(m).where("NOT kept").collect()} for m in (measures, measures.repartition(7), measures.orderBy("word_chars"))]
+    assert rejected[0] and rejected[0] == rejected[1] == rejected[2]
+
+
 def test_personal_data_beyond_the_patterns(spark):
     # Made-up addresses and numbers that no fixed pattern matches, then text that only looks like them.
     found = ["ann.lee(at)mail.org", "ann.lee[at]mail.org", "ann.lee (at) mail.org", "(974) 555-3436", "0171 5553436"]
