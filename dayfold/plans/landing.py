@@ -10,7 +10,7 @@ from dayfold.operators.changes import RECORD_COLUMNS
 from dayfold.operators.nested import column_profile, flatten_structs
 from dayfold.plans import pipeline
 from dayfold.session import scratch_path
-from dayfold.sources import bronze, landed
+from dayfold.sources import bronze, fields, landed
 from dayfold.sources.sinks import write_table
 from dayfold.sources.tables import read_table
 
@@ -142,6 +142,11 @@ def document_field_profile(spark: SparkSession, root: str) -> DataFrame:
     return column_profile(flatten_applications(spark, root), exclude=("file_id", "record_index"))
 
 
+def landed_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of the readable landed documents, named by a schema or not, with its types and counts."""
+    return fields.field_counts(fields.parse_documents(landed_files(spark, root)), "file_id", ["dataset"])
+
+
 def landed_json_flatten(spark: SparkSession, root: str) -> DataFrame:
     """All readable envelopes of both datasets exploded and flattened into one wide table."""
     parsed = landed.parse_envelopes(landed_files(spark, root), landed.ANY_RECORD)
