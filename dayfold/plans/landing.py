@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayfold.functions.dates import str_to_date, text_date
+from dayfold.operators.asof import latest_before
 from dayfold.operators.changes import RECORD_COLUMNS
 from dayfold.operators.nested import column_profile, flatten_structs
 from dayfold.plans import pipeline
@@ -147,6 +148,27 @@ def landed_field_inventory(spark: SparkSession, root: str) -> DataFrame:
     return fields.field_counts(fields.parse_documents(landed_files(spark, root)), "file_id", ["dataset"])
 
 
+def superseded_landings(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed file with the listing in force when it landed, and how far that was ahead of the file."""
+    files = landed_files(spark, root).select("file_id", "dataset", "export_date", "landed_at")
+    listings = manifest(spark, root).select(
+        F.col("endpoint").alias("dataset"), "listed_at", "listing_id", text_date("export_date").alias("listed_export_date"))
+    found = latest_before(files, listings, "dataset", "landed_at", "listed_at", "listing_id", ["listing_id", "listed_export_date"])
+    day = text_date("export_date")
+    return found.select("file_id", "dataset", day.alias("export_date"), "listing_id", "listed_export_date",
+                        F.datediff("listed_export_date", day).alias("days_behind"))
+
+
+SUPERSEDED_LANDINGS_SQL = """
+WITH found AS (
+    SELECT f.file_id, f.dataset, CAST(f.export_date AS DATE) AS export_date, m.listing_id, CAST(m.export_date AS DATE) AS listed_export_date,
+           row_number() OVER (PARTITION BY file_id ORDER BY m.listed_at DESC NULLS LAST, m.listing_id DESC) AS n
+    FROM landed_files f LEFT JOIN export_manifest m ON m.endpoint = f.dataset AND m.listed_at <= f.landed_at)
+SELECT file_id, dataset, export_date, listing_id, listed_export_date, CAST(listed_export_date - export_date AS INTEGER) AS days_behind
+FROM found WHERE n = 1
+"""
+
+
 def landed_json_flatten(spark: SparkSession, root: str) -> DataFrame:
     """All readable envelopes of both datasets exploded and flattened into one wide table."""
     parsed = landed.parse_envelopes(landed_files(spark, root), landed.ANY_RECORD)

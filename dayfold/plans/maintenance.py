@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dayfold.functions.conditional import audit_columns
-from dayfold.session import scratch_path
+from dayfold.session import cut_lineage, scratch_path
+from dayfold.sources import bronze
+from dayfold.sources.sinks import read_parquet_or_none, write_partitions
 from dayfold.sources.tables import read_table
 
 BACKUP_TABLES = [
@@ -28,8 +30,8 @@ RESULT_SCHEMA = T.StructType(
 )
 
 
-def row_fingerprint(df: DataFrame) -> DataFrame:
-    """Order-insensitive multiset fingerprint: row count and two sums of 64-bit row hashes.
+def row_fingerprint(df: DataFrame, *by: str) -> DataFrame:
+    """Order-insensitive multiset fingerprint, for each ``by``: row count and two sums of 64-bit row hashes.
 
     Each column is hashed together with its NULL flag, so (x, NULL) and
     (NULL, x) differ, and each list with the flags of its elements.  The sums are exact decimals, and the aggregation runs
@@ -42,7 +44,7 @@ def row_fingerprint(df: DataFrame) -> DataFrame:
             parts.append(F.transform(f"`{c}`", lambda x: x.isNull()))
     h1 = F.xxhash64(*parts).cast("decimal(38,0)")
     h2 = F.xxhash64(F.lit("second-seed"), *parts).cast("decimal(38,0)")
-    return df.agg(F.count(F.lit(1)).alias("rows"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2"))
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2"))
 
 
 def backup_and_verify(spark: SparkSession, tables: dict[str, DataFrame], backup_root: str) -> DataFrame:
@@ -71,6 +73,66 @@ def verified_backup(spark: SparkSession, root: str, tables: Sequence[str] = tupl
     return backup_and_verify(spark, {t: read_table(spark, root, t) for t in tables}, backup_root)
 
 
+def back_up_partitions(spark: SparkSession, store: DataFrame, backup_root: str, schema: str | T.StructType) -> DataFrame:
+    """Copy the partitions of ``store`` that its backup lacks or holds with other rows, and compare all of them.
+
+    The fingerprints of all partitions form a tree: where a partition's own
+    agrees on both sides, nothing below it is read or written again.  Copies
+    are read back for the comparison.  A partition that left the store stays in
+    the backup and isn't reported.
+    """
+    by = ["dataset", "export_date"]
+    sums = ["rows", "h1", "h2"]
+
+    def prints(rows: DataFrame | None, name: str) -> DataFrame:
+        found = row_fingerprint(spark.createDataFrame([], store.schema) if rows is None else rows.select(store.columns), *by)
+        return found.select(*[F.col(c).alias(f"{name}_{c}") for c in by], F.struct(*sums).alias(name))
+
+    def beside(left: DataFrame, right: DataFrame, name: str) -> DataFrame:
+        return left.join(right, F.expr(" AND ".join(f"store_{c} <=> {name}_{c}" for c in by)), "left")
+
+    now = prints(store, "store")
+    states = cut_lineage(beside(now, prints(read_parquet_or_none(spark, backup_root, schema), "held"), "held").select(
+        *[f"store_{c}" for c in by], "store",
+        F.when(F.col("held").isNull(), "new").when(F.col("held") == F.col("store"), "unchanged").otherwise("changed").alias("state")))
+    stale = states.where("state <> 'unchanged'")
+    if not stale.isEmpty():
+        write_partitions(store.join(stale, F.expr(" AND ".join(f"{c} <=> store_{c}" for c in by)), "left_semi"), backup_root, by)
+    members = F.col("store.rows")
+    return beside(states, prints(spark.read.schema(schema).parquet(backup_root), "copy"), "copy").select(
+        *[F.col(f"store_{c}").alias(c) for c in by], "state", members.alias("members"),
+        F.when(F.col("state") == "unchanged", 0).otherwise(members).alias("copied_members"),
+        F.coalesce(F.col("copy") == F.col("store"), F.lit(False)).alias("identical"))
+
+
+def incremental_backup(spark: SparkSession, root: str, first_at: str = "2024-03-15 12:00:00") -> DataFrame:
+    """Back up bronze as of ``first_at``, then as it is now; report what the second backup had to copy."""
+    landed, manifest = (read_table(spark, root, t) for t in ("landed_files", "export_manifest"))
+    base = scratch_path(spark, "incremental")
+    early = landed.where(F.col("landed_at") <= F.lit(first_at).cast("timestamp_ntz"))
+    for name, files in (("first", early), ("now", landed)):
+        stored = bronze.land_bronze(spark, files, manifest, f"{base}/{name}")
+        states = cut_lineage(back_up_partitions(spark, stored, f"{base}/backup", bronze.BRONZE_SCHEMA))
+    return states
+
+
+INCREMENTAL_BACKUP_SQL = """
+WITH copies AS (
+    SELECT cutoff, dataset, export_date, archive, member, body,
+           row_number() OVER (PARTITION BY cutoff, dataset, export_date, archive, member ORDER BY landed_at DESC, file_id DESC) AS n
+    FROM landed_files, (VALUES (TIMESTAMP '2024-03-15 12:00:00'), (TIMESTAMP '9999-01-01')) AS t(cutoff)
+    WHERE landed_at <= cutoff AND NOT member LIKE '%/' AND archive IN (SELECT file FROM export_manifest)),
+parts AS (
+    SELECT cutoff, dataset, export_date, count(*) AS members, list((archive, member, body) ORDER BY archive, member) AS held
+    FROM copies WHERE n = 1 GROUP BY cutoff, dataset, export_date)
+SELECT b.dataset, CAST(b.export_date AS DATE) AS export_date,
+       CASE WHEN a.held IS NULL THEN 'new' WHEN a.held IS DISTINCT FROM b.held THEN 'changed' ELSE 'unchanged' END AS state, b.members,
+       CASE WHEN a.held IS NOT DISTINCT FROM b.held THEN 0 ELSE b.members END AS copied_members, true AS identical
+FROM parts b LEFT JOIN parts a ON a.cutoff < b.cutoff AND a.dataset = b.dataset AND a.export_date = b.export_date
+WHERE b.cutoff = TIMESTAMP '9999-01-01'
+"""
+
+
 def audit_stamped_load(spark: SparkSession, root: str) -> DataFrame:
     """The department lookup stamped with user, database, engine version and load time."""
     return read_table(spark, root, "departments").withColumns(audit_columns())

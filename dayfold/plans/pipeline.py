@@ -17,6 +17,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -173,6 +174,26 @@ def _run_together(writes: list[Callable[[], None]]) -> None:
             done.result()
 
 
+def _replace_dimension(rows: DataFrame, path: str) -> None:
+    """Replace a stored dimension, with a complete copy beside it first: a run that is stopped here loses no row."""
+    write_table(rows, f"{path}_next")
+    write_table(rows.sparkSession.read.schema(rows.schema).parquet(f"{path}_next"), path)
+
+
+def _extend_dimension(build: Callable[[DataFrame], DataFrame], rows: DataFrame, path: str) -> None:
+    """Add to a stored dimension what ``rows`` of silver bring; write nothing if that is nothing.
+
+    Dimensions only grow here, so the table and the copy beside it together
+    hold all rows, wherever an earlier run was stopped.
+    """
+    new = build(rows)
+    table, copy = (read_parquet_or_none(rows.sparkSession, p, new.schema) for p in (path, f"{path}_next"))
+    shared = [c for c in new.columns if c in rows.columns]
+    merged = build(reduce(DataFrame.unionByName, [part.select(shared) for part in (rows, table, copy) if part is not None]))
+    if table is None or not merged.exceptAll(table).isEmpty():
+        _replace_dimension(cut_lineage(merged), path)  # neither can be read while it is replaced
+
+
 def publish_gold(spark: SparkSession, silver: DataFrame, gold_root: str) -> dict[str, str]:
     """Write the star from all retained silver dates; return the path of each table.
 
@@ -182,8 +203,8 @@ def publish_gold(spark: SparkSession, silver: DataFrame, gold_root: str) -> dict
     """
     paths = _gold_paths(gold_root)
     _run_together([
-        lambda: write_table(dim_drug(silver), paths["dim_drug"]),
-        lambda: write_table(dim_manufacturer(silver), paths["dim_manufacturer"]),
+        lambda: _replace_dimension(dim_drug(silver), paths["dim_drug"]),
+        lambda: _replace_dimension(dim_manufacturer(silver), paths["dim_manufacturer"]),
         lambda: write_table(dim_status(spark), paths["dim_status"]),
         lambda: replace_days(fact_shortages(silver), paths["fact_shortages"], "last_updated_date", FACT_SCHEMA),
         lambda: replace_days(fact_rejects(silver), paths["fact_rejects"], "export_date", REJECT_SCHEMA),
@@ -191,25 +212,13 @@ def publish_gold(spark: SparkSession, silver: DataFrame, gold_root: str) -> dict
     return paths
 
 
-def _extend_dimension(build: Callable[[DataFrame], DataFrame], rows: DataFrame, path: str) -> None:
-    """Add to a stored dimension what ``rows`` of silver bring; write nothing if that is nothing."""
-    stored = read_parquet_or_none(rows.sparkSession, path)
-    if stored is None:
-        write_table(build(rows), path)
-        return
-    shared = [c for c in stored.columns if c in rows.columns]
-    merged = build(stored.select(shared).unionByName(rows.select(shared)))
-    if not merged.exceptAll(stored.select(merged.columns)).isEmpty():
-        write_table(cut_lineage(merged), path)  # the table can't be read while it is replaced
-
-
 def publish_gold_day(spark: SparkSession, silver: DataFrame, gold_root: str, export_date: str | dt.date) -> dict[str, str]:
     """Publish one export date of silver to the star; return the path of each table.
 
     Only that date's facts and rejects are replaced.  Dimension rows of other
     dates stay, and missing rows and treatments are added.  Publishing every
-    date this way gives the same star as :func:`publish_gold`, which also
-    restores dimensions if a run was stopped while it replaced one.
+    date this way gives the same star as :func:`publish_gold`, also if a run was
+    stopped on the way and the next date published after it.
     """
     days = _as_dates([export_date])
     rows, paths = silver.where(F.col("export_date") == F.lit(days[0])), _gold_paths(gold_root)

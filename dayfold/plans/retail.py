@@ -137,24 +137,6 @@ def orders_without_items(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ whole-table order
 
-def order_page(spark: SparkSession, root: str, page: int = 3, size: int = 50) -> DataFrame:
-    """One stable page: rows (page-1)*size+1 .. page*size by (order_date, order_id).
-
-    The other columns break ties, so a page never changes between runs.
-    Planned as a distributed take-ordered of page*size rows; only those rows
-    are numbered.
-    """
-    if page < 1 or size < 1:
-        raise ValueError("page and size start at 1")
-    columns = ["order_date", "order_id", "customer_id", "order_status", "order_total"]
-    order = [F.col(c).asc_nulls_first() for c in columns]
-    first_rows = orders(spark, root).orderBy(*order).limit(page * size)
-    numbered = windows.global_row_number(first_rows, order, "position", num_partitions=1)
-    return numbered.where(F.col("position") > (page - 1) * size).select(
-        F.col("position").cast("bigint"), "order_id", "order_date", "order_status", "order_total"
-    ).orderBy("position")
-
-
 def orders_by_value(spark: SparkSession, root: str) -> DataFrame:
     """ORDER BY order_total DESC NULLS LAST, order_id, numbered 1..n in a distributed way."""
     order = [F.col("order_total").desc_nulls_last(), F.col("order_id").asc_nulls_last()]
@@ -436,14 +418,6 @@ SELECT * FROM retail_orders o WHERE EXISTS (SELECT 1 FROM retail_order_items i W
 ORDERS_WITHOUT_ITEMS_SQL = """
 SELECT * FROM retail_orders o WHERE NOT EXISTS (SELECT 1 FROM retail_order_items i WHERE i.order_id = o.order_id)
 """
-ORDER_PAGE_SQL = """
-SELECT * FROM (
-  SELECT row_number() OVER (
-           ORDER BY order_date, order_id, customer_id, order_status NULLS FIRST, order_total NULLS FIRST) AS position,
-         order_id, order_date, order_status, order_total
-  FROM retail_orders
-) t WHERE position BETWEEN 101 AND 150
-"""
 ORDERS_BY_VALUE_SQL = """
 SELECT row_number() OVER (ORDER BY order_total DESC NULLS LAST, order_id) AS position, order_id, order_total
 FROM retail_orders

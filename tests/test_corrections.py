@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from dayfold.plans import landing, pipeline, shortages
 from dayfold.session import scratch_path
+from dayfold.sources.tables import read_table
+from tests.oracle import rows_of_spark
 from tests.test_pipeline import feed_rows
 
 ROWS = [
@@ -82,3 +85,17 @@ def test_bronze_documents_become_silver(spark):
     rows = silver.select("shortage_id", F.col("export_date").cast("string"), "change_type", "ndc", "first_reported_date").collect()
     key = "f352e9aa58335df53ed1582154187f61"
     assert [tuple(r) for r in rows] == [(key, "2024-01-01", "new", None, None), (key, "2024-01-03", "new", None, None)]
+
+
+@pytest.mark.parametrize("lost", ["dim_drug", "dim_drug_next", "dim_manufacturer"])
+def test_dimensions_outlive_a_stopped_run(spark, sf001, tmp_path, lost):
+    silver = pipeline.publish_silver(spark, read_table(spark, sf001, "shortage_feed"), str(tmp_path / "silver"), ["2024-03-01", "2024-03-02", "2024-03-03"])
+    days = sorted(r[0] for r in silver.select("export_date").distinct().collect())
+    for day in days[:-1]:
+        paths = pipeline.publish_gold_day(spark, silver, str(tmp_path / "daily"), day)
+    # As if the run had been stopped while it replaced this table.
+    spark.createDataFrame([], spark.read.parquet(f"{tmp_path}/daily/{lost}").schema).write.mode("overwrite").parquet(f"{tmp_path}/daily/{lost}")
+    pipeline.publish_gold_day(spark, silver, str(tmp_path / "daily"), days[-1])
+    whole = pipeline.publish_gold(spark, silver, str(tmp_path / "whole"))
+    for name in ("dim_drug", "dim_manufacturer", "fact_shortages"):
+        assert rows_of_spark(spark.read.parquet(paths[name])) == rows_of_spark(spark.read.parquet(whole[name]))

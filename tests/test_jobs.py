@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from dayfold.plans import accounts, landing, maintenance, retail, staff, tables
+from dayfold.plans import accounts, landing, maintenance, orders, retail, staff, tables
 from dayfold.sources.landed import readable
 from tests.conftest import data_sets
 from tests.oracle import duckdb_for
@@ -137,8 +137,8 @@ def test_quality_rules_are_a_list(spark, sf001):
 
 def test_paging_arguments_are_checked(spark, sf001):
     with pytest.raises(ValueError):
-        retail.order_page(spark, sf001, page=0)
+        orders.order_page(spark, sf001, page=0)
     with pytest.raises(ValueError):
         staff.top_paid_employees(spark, sf001, n=0)
-    last = retail.order_page(spark, sf001, page=10**6, size=50)
+    last = orders.order_page(spark, sf001, page=10**6, size=50)
     assert last.count() == 0

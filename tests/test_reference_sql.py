@@ -44,7 +44,6 @@ CASES = [
     (retail.order_reconciliation, retail.ORDER_RECONCILIATION_SQL),
     (retail.orders_with_items, retail.ORDERS_WITH_ITEMS_SQL),
     (retail.orders_without_items, retail.ORDERS_WITHOUT_ITEMS_SQL),
-    (retail.order_page, retail.ORDER_PAGE_SQL),
     (retail.orders_by_value, retail.ORDERS_BY_VALUE_SQL),
     (retail.order_text_formatting, retail.ORDER_TEXT_FORMATTING_SQL),
     (retail.line_amount_math, retail.LINE_AMOUNT_MATH_SQL),
