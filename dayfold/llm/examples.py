@@ -25,8 +25,8 @@ _BEFORE = {True: ["call ", "phone: ", "tel. ", "contact ", "mail: ", "reach us a
 _NAMES = ["ann", "lee", "kim", "maria", "otto", "river", "stone", "garden", "office", "lampworks", "sunfield", "jo"]
 
 
-def labelled_texts(fillings: int = 3) -> list[tuple[str, bool]]:
-    """(text, whether it is personal): every form after each of the words, with up to ``fillings`` endings.
+def labelled_texts(fillings: int = 3) -> list[tuple[str, bool, int]]:
+    """(text, whether it is personal, number of its form): every form after each of the words, with up to ``fillings`` endings.
 
     Words that rather announce the other kind come less often, as they do in real text.
     """
@@ -38,7 +38,7 @@ def labelled_texts(fillings: int = 3) -> list[tuple[str, bool]]:
         return "".join(str(pick.randint(0, 9)) if c == "9" else c for c in form)
 
     ends = ["", " today", ", too"][:fillings]
-    return [(before + filled(form) + after, personal)
-            for personal, forms in ((True, PERSONAL), (False, OTHER)) for form in forms
+    return [(before + filled(form) + after, personal, number)
+            for personal, forms in ((True, PERSONAL), (False, OTHER)) for number, form in enumerate(forms)
             for words, afters in ((_BOTH + _BEFORE[personal], ends), (_BEFORE[not personal], ends[:1]))
             for before in words for after in afters]

@@ -35,13 +35,17 @@ _PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _LOOSE = {
-    "address": r"(?:[^\s@,;<>\"(\[]++|[(\[](?!at[)\]]))++(?:@|\x20{0,2}+(?:\(at\)|\[at\])\x20{0,2}+)[^\s@,;<>\"]++",
+    "address": r"(?:[^\s@,;<>\"(\[]++|[(\[](?!at[)\]]))++(?:@|\x20{0,2}+(?:\(at\)|\[at\])\x20{0,2}+)[^\s@,;<>\"]*[\p{L}\p{N}]",
     "number": r"[+(]?[0-9](?:[\x20().\x2d/]{0,2}+[0-9]){6,}+",
 }
 _CUES = r"(?i)(mail|contact|phone|tel|call|fax|card|visa|host|addr|ip)\W*$"
 _DATE = r"^((19|20)[0-9]{2}[-/.]?[01]?[0-9]|[0-3]?[0-9][-/.][0-3]?[0-9][-/.](19|20)[0-9]{2}|(19|20)[0-9]{2}[-/](19|20)[0-9]{2}$)"
 
 
+#: Matches that are put together at a time: each copies those before it in its block.
+_BLOCK = 256
+
+
 def match_spans(text: Column, pattern: str, only_if: Column) -> Column:
     """All matches as structs of start, end (code points), value and the text just around."""
     empty = F.array().cast(f"array<struct<{_SPAN}>>")
@@ -56,7 +60,17 @@ def match_spans(text: Column, pattern: str, only_if: Column) -> Column:
                         F.right(x["gap"], F.lit(16)).alias("before"), F.left(x["next"], F.lit(1)).alias("after"))
         return F.struct(end.alias("at"), F.concat(done["out"], F.array(span)).alias("out"))
 
-    found = F.aggregate(around, F.struct(F.lit(0).alias("at"), empty.alias("out")), step, lambda done: done["out"])
+    def block(done: Column, x: Column) -> Column:
+        own = F.aggregate(x, F.struct(done["at"].alias("at"), empty.alias("out")), step)
+        return F.struct(own["at"].alias("at"), F.concat(done["out"], F.array(own["out"])).alias("out"))
+
+    def in_blocks(x: Column) -> Column:
+        begins = F.sequence(F.lit(1), F.greatest(F.size(x), F.lit(1)), F.lit(_BLOCK))
+        return F.transform(begins, lambda i: F.slice(x, i, F.lit(_BLOCK)))
+
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<struct<{_SPAN}>>>").alias("out"))
+    blocks = F.get(F.transform(F.array(around), in_blocks), F.lit(0))  # as the variable of a function, it is computed once
+    found = F.aggregate(blocks, nothing, block, lambda done: F.flatten(done["out"]))
     return F.when(only_if, found).otherwise(empty)
 
 
@@ -156,20 +170,23 @@ def _as_trees(model: GBTClassificationModel) -> list[tuple[float, list | float]]
 def train_span_model(spark: SparkSession, precision: float = 0.98) -> SpanModel | None:
     """Fit the trees on the proposals in the labelled examples.
 
-    A third of them only sets the threshold: the lowest at which at least
-    ``precision`` of the accepted ones are personal data.  None if no threshold
-    is precise enough.
+    The threshold is the lowest at which at least ``precision`` of the accepted
+    ones are personal data, by trees that never saw their forms: a third of the
+    forms is held back from them.  Then all forms are learnt.  None if no
+    threshold is precise enough.
     """
-    examples = json.dumps([{"text": t, "label": float(personal)} for t, personal in labelled_texts()])
-    texts = spark.range(1).select(F.inline(F.from_json(F.lit(examples), "array<struct<text:string,label:double>>")))
-    spans = texts.select("text", "label", F.explode(_loose_spans(F.col("text"))).alias("s"))
+    examples = json.dumps([{"text": t, "label": float(personal), "form": form} for t, personal, form in labelled_texts()])
+    texts = spark.range(1).select(F.inline(F.from_json(F.lit(examples), "array<struct<text:string,label:double,form:int>>")))
+    spans = texts.select("form", "label", F.explode(_loose_spans(F.col("text"))).alias("s"))
     features = _span_features(F.col("s"))
-    rows = cut_lineage(spans.select(F.xxhash64("text").alias("h"), "s", "label", *[f.alias(f"f{i}") for i, f in enumerate(features)]))
-    train, held = rows.where("pmod(h, 3) > 0"), rows.where("pmod(h, 3) = 0")
-    vectors = VectorAssembler(inputCols=[f"f{i}" for i in range(len(features))], outputCol="features").transform(train)
-    fitted = GBTClassifier(maxIter=12, maxDepth=4, seed=7).fit(vectors.select("features", "label"))
-    model = SpanModel(_as_trees(fitted), 1.0)
-    scored = held.select((F.floor(model.score(F.col("s")) * 50) / 50).alias("score"), "label")
+    rows = cut_lineage(spans.select("form", "s", "label", *[f.alias(f"f{i}") for i, f in enumerate(features)]))
+    vectors = VectorAssembler(inputCols=[f"f{i}" for i in range(len(features))], outputCol="features").transform(rows)
+
+    def fitted(to: DataFrame) -> list[tuple[float, list | float]]:
+        return _as_trees(GBTClassifier(maxIter=12, maxDepth=4, seed=7).fit(to.select("features", "label")))
+
+    trial = SpanModel(fitted(vectors.where("form % 3 > 0")), 1.0)
+    scored = rows.where("form % 3 = 0").select((F.floor(trial.score(F.col("s")) * 50) / 50).alias("score"), "label")
     steps = scored.groupBy("score").agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("all")).collect()
     right, total, threshold = 0.0, 0, None
     for row in sorted(steps, key=lambda r: -r["score"]):
@@ -177,7 +194,7 @@ def train_span_model(spark: SparkSession, precision: float = 0.98) -> SpanModel
         if right < precision * total:
             break
         threshold = float(row["score"])
-    return threshold and SpanModel(model.trees, threshold)
+    return threshold and SpanModel(fitted(vectors), threshold)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel | None) -> DataFrame:
