@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from dayfold.llm.components import connected_components
 from dayfold.llm.packed import (
-    HASHES, Counts, Packer, ask_counts, count_hashes, deal, home_texts, homes, partition_count, spread, unpack,
+    HASHES, Counts, Packer, ask_counts, count_hashes, deal, home_texts, homes, spread, text_partitions, unpack,
 )
 from dayfold.llm.textbytes import LOWER, SpanHasher, mix, text_blocks, word_ngrams, word_spans
 from dayfold.session import cut_lineage
@@ -210,9 +210,8 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, task_grams: i
     A candidate group of over ``task_grams`` shingles is dealt out to several
     tasks as pairs of blocks, so that no pair of its members is missed.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    parts = partition_count(spark)
+    parts = text_partitions(texts)
     sets = cut_lineage(texts.mapInArrow(_nodes_of(n), "doc_id long, n_shingles long, node long"))
     nodes = sets.where("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size")

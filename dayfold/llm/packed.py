@@ -20,6 +20,18 @@ def partition_count(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+#: Groups of documents for each partition.
+_HOMES = 3
+#: Bytes of text that one task holds at a time.
+_HOME_BYTES = 16 << 20
+
+
+def text_partitions(docs: DataFrame, home_bytes: int = _HOME_BYTES) -> int:
+    """Partitions for work on the texts of ``docs``: the session's number, and more where the texts need more groups."""
+    total = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    return max(partition_count(docs.sparkSession), -(-total // (_HOMES * home_bytes)))
+
+
 def spread(hashes: np.ndarray, parts: int) -> np.ndarray:
     """A number below ``parts`` for each 64-bit hash, growing with the hash."""
     return (((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
@@ -82,7 +94,7 @@ def homes(docs: DataFrame, parts: int, no_id: int) -> DataFrame:
     """
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(no_id))
     return docs.select(doc_id.alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-                       F.pmod(F.xxhash64(doc_id), F.lit(3 * parts)).cast("int").alias("home"))
+                       F.pmod(F.xxhash64(doc_id), F.lit(_HOMES * parts)).cast("int").alias("home"))
 
 
 def home_texts(table: pa.Table) -> tuple[np.ndarray, pa.Array]:

@@ -11,9 +11,9 @@ move each byte ``length`` times, so the suffix order is built over few of them:
 3. The rest are range-partitioned by their leading bytes, at cut points taken
    from a sample.  Each partition sorts its suffixes by multikey quicksort and
    compares neighbours.  A cut point never parts suffixes with equal leading
-   bytes, so no window has its match across a boundary; leading bytes that
-   very many documents share are split by comparing their windows one by one,
-   each sent by its own leading bytes.
+   bytes, so no window has its match across a boundary.  Windows around leading
+   bytes that very many documents share are compared one by one, each sent by
+   all its bytes, so a common beginning doesn't fill one partition.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayfold.llm.packed import (
-    HASHES, Counts, Packer, ask_counts, count_hashes, deal, home_texts, homes, partition_count, spread, unpack,
+    HASHES, Counts, Packer, ask_counts, count_hashes, deal, home_texts, homes, spread, text_partitions, unpack,
 )
 from dayfold.llm.sampling import about
 from dayfold.llm.textbytes import SpanHasher, mix, text_blocks
@@ -148,7 +148,7 @@ def _strings(layout: Layout, parts: int, cuts: np.ndarray):
             sums = SpanHasher(data)(first, last + layout.length) + mix((named - first).astype(np.uint64))
             left = layout.reach - 1
             padded = np.concatenate([np.zeros(left, np.uint8), data, np.zeros(layout.length, np.uint8)])
-            found.append((padded, named, first, last, doc, sums, base))
+            found.append((padded, named, first, last, doc, sums, base, np.arange(len(named)) >= len(once)))
         sums = np.concatenate([x[5] for x in found])
         docs = np.concatenate([x[4] for x in found])
         _, earliest, same = np.unique(sums, return_index=True, return_inverse=True)
@@ -156,16 +156,16 @@ def _strings(layout: Layout, parts: int, cuts: np.ndarray):
         packer, done = Packer(schema.names[2:]), []
         columns = np.arange(layout.width)
         at = 0
-        for padded, named, first, last, doc, _, base in found:
+        for padded, named, first, last, doc, own_sums, base, alone in found:
             gone = known[at : at + len(named)]
             at += len(named)
             done.append(((base + first)[gone], (last - first + 1)[gone]))
-            named, first, last, doc = (x[~gone] for x in (named, first, last, doc))
+            named, first, last, doc, own_sums, alone = (x[~gone] for x in (named, first, last, doc, own_sums, alone))
             strings = padded[named[:, None] + columns]
             from_, to = first - named + layout.reach - 1, last - named + layout.reach - 1 + layout.length
             strings[(columns < from_[:, None]) | (columns >= to[:, None])] = 0
             lead = np.ascontiguousarray(strings[:, layout.reach - 1 : layout.reach - 1 + _LEAD]).view(f"S{_LEAD}")
-            part = np.searchsorted(cuts, lead.ravel(), "right")
+            part = np.where(alone, spread(own_sums, parts), np.searchsorted(cuts, lead.ravel(), "right"))
             packer.hold(part, strings, doc, (base + first).astype(np.int64), from_.astype(np.uint8),
                         (last - first + 1).astype(np.uint8))
         rows = list(packer.flush())
@@ -290,6 +290,13 @@ def _cut_points(texts: DataFrame, parts: int, layout: Layout, sample: int) -> np
     return np.unique(ordered[np.arange(1, parts) * len(ordered) // parts]) if len(ordered) else ordered
 
 
+def repeated_suffixes(texts: DataFrame, layout: Layout, parts: int, sample: int) -> DataFrame:
+    """The suffixes that may repeat others, packed for the partition that compares them."""
+    cuts, grouped = _cut_points(texts, parts, layout, sample), texts.groupBy("home")
+    counts = count_hashes(grouped.applyInArrow(_hashes(layout, parts), HASHES), parts)
+    return grouped.cogroup(counts.groupBy("home")).applyInArrow(_strings(layout, parts, cuts), _PACKED)
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = 50, sample: int = 4000) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every document.
 
@@ -301,13 +308,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, sample: int = 40
     remove each other's text.  ``sample`` texts, by their beginnings, only
     place the cut points between partitions.
     """
-    layout, parts = Layout(length), partition_count(docs.sparkSession)
+    layout, parts = Layout(length), text_partitions(docs)
     texts = homes(docs, parts, _NO_ID)
-    cuts = _cut_points(texts, parts, layout, sample)
     grouped = texts.groupBy("home")
-    counts = count_hashes(grouped.applyInArrow(_hashes(layout, parts), HASHES), parts)
-    strings = grouped.cogroup(counts.groupBy("home")).applyInArrow(_strings(layout, parts, cuts), _PACKED)
-    hits = deal(strings, parts).mapInArrow(_compare(layout), "home int, at binary, bits binary")
+    hits = deal(repeated_suffixes(texts, layout, parts, sample), parts).mapInArrow(_compare(layout), "home int, at binary, bits binary")
     cut = grouped.cogroup(hits.groupBy("home")).applyInArrow(
         _cut(layout), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

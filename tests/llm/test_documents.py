@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dayfold.llm import bpe, jaccard, mixing, personal, quality, suffixes, templates
+from dayfold.llm import bpe, jaccard, mixing, packed, personal, quality, suffixes, templates
 from dayfold.llm.components import connected_components
+from dayfold.llm.textbytes import SpanHasher
 from tests.llm import brute
 
 
@@ -44,6 +46,27 @@ def test_hot_passages_are_compared_window_by_window(docs, rows, monkeypatch):
     assert windows == [p for a, t in zip(offsets, texts, strict=False) for p in range(a, a + len(t) - 49)]
 
 
+def test_a_common_beginning_fills_no_single_partition(spark):
+    rng = random.Random(2)
+    # Of many possible beginnings, the one by whose hash most windows are named.
+    line = min((chr(c) * 20 for c in range(33, 127)), key=lambda x: SpanHasher(np.frombuffer(x.encode(), np.uint8))(np.array([0]), np.array([20]))[0])
+    rows = [(i, "".join(rng.choices("abcdefgh ", k=40)) + line + "".join(rng.choices("abcdefgh ", k=40))) for i in range(5000)]
+    rows += [(5000 + i, f"{text}x") for i, text in rows[:50]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    layout, parts = suffixes.Layout(50), 8
+    sent = suffixes.repeated_suffixes(packed.homes(docs, parts, 0), layout, parts, 400)
+    sizes = [r.n for r in sent.where("octet_length(strings) > 0").groupBy("part").agg(F.sum(F.octet_length("ids") / 8).alias("n")).collect()]
+    assert len(sizes) == parts and max(sizes) < 2 * sum(sizes) / parts
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in suffixes.remove_repeated_passages(docs).collect()}
+    assert got == brute.without_repeats(rows, 50)
+
+
+def test_groups_follow_the_size_of_the_texts(spark):
+    docs = spark.createDataFrame([(i, "x" * 1000) for i in range(240)], "doc_id long, text string")
+    assert packed.text_partitions(docs, 1000) == 80 == 2 * packed.text_partitions(docs.where("doc_id < 120"), 1000)
+    assert packed.text_partitions(docs.limit(0)) == packed.partition_count(spark)
+
+
 def test_passages_without_rows_or_ids(spark):
     assert suffixes.remove_repeated_passages(empty(spark)).count() == 0
     same = spark.createDataFrame([(None, "x" * 60), (5, "x" * 60), (5, "x" * 60), (7, None)], "doc_id long, text string")
