@@ -27,7 +27,9 @@ def close_pairs(texts: DataFrame, text: str, within: list[str]) -> DataFrame:
     so only texts that share such a remainder are compared.  ``texts`` has each
     text once.  A text of n characters has about n * n / 2 remainders.
     """
-    sides = texts.select(*within, F.col(text).alias("a"), F.explode(shortened(F.col(text))).alias("_rest"))
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    # A few texts have very many remainders: they are spread before, not after.
+    sides = texts.repartition(parts, text).select(*within, F.col(text).alias("a"), F.explode(shortened(F.col(text))).alias("_rest"))
     other = sides.withColumnRenamed("a", "b")
     pairs = sides.join(other, [*within, "_rest"]).where("a < b").select(*within, "a", "b").distinct()
     return pairs.withColumn("errors", F.levenshtein("a", "b")).where("errors <= 2")

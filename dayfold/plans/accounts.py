@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dayfold.functions import numeric as nf
 from dayfold.operators import windows
-from dayfold.session import scratch_path
+from dayfold.session import cut_lineage, scratch_path
 from dayfold.sources.tables import read_table
 
 
@@ -60,7 +60,7 @@ def apply_transfers(accounts: DataFrame, transfers: DataFrame) -> tuple[DataFram
     Legs are pre-aggregated per account before meeting the balances, so an
     account sending a large share of all transfers is one row in the join.
     """
-    checked = validate_transfers(accounts, transfers)
+    checked = cut_lineage(validate_transfers(accounts, transfers))  # both results read it
     legs = transfer_legs(checked.where(F.col("reason").isNull()))
     net = legs.groupBy("account_id").agg(F.sum("delta").alias("net"))
     balances = accounts.join(net, "account_id", "left").select(

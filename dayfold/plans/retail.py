@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -302,12 +303,16 @@ def _repeated(df: DataFrame, key: str, null_violates: bool) -> DataFrame:
     return quality.repeated_key_rows(df, key, null_violates)
 
 
-def _row_rule(df: DataFrame, rule: Column) -> DataFrame:
-    return df.agg(F.count_if(~F.coalesce(rule, F.lit(True))).alias("violating_rows"))
-
-
-# The validation rules: name -> (table names, check returning one row with violating_rows).
+# What must hold for every row of a table; all rules of one table are counted in one pass.
 # Adding or dropping a constraint is adding or removing an entry.
+ROW_RULES: dict[str, dict[str, Callable[[], Column]]] = {
+    "employees": {"employee_name_not_null": lambda: F.col("name").isNotNull(), "employee_salary_positive": lambda: F.col("salary") > 0},
+    "retail_order_items": {"item_quantity_positive": lambda: F.col("quantity") > 0},
+    "accounts": {"account_balance_not_null": lambda: F.col("balance").isNotNull()},
+    "transfers": {"transfer_amount_positive": lambda: F.col("amount") > 0},
+}
+
+# Other rules: name -> (table names, check returning one row with violating_rows).
 QUALITY_RULES: dict[str, tuple[tuple[str, ...], Callable[..., DataFrame]]] = {
     "employee_pk": (("employees",), lambda e: _repeated(e, "employee_id", True)),
     "employee_email_unique": (
@@ -315,43 +320,27 @@ QUALITY_RULES: dict[str, tuple[tuple[str, ...], Callable[..., DataFrame]]] = {
         lambda e: e.where(F.col("email").isNotNull()).groupBy("email").agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1).select(F.sum("_n").alias("violating_rows")),
     ),
-    "employee_name_not_null": (("employees",), lambda e: _row_rule(e, F.col("name").isNotNull())),
     "employee_department_fk": (
         ("employees", "departments"),
         lambda e, d: _count(quality.check_foreign_key(e, "department_id", d, "department_id")),
     ),
-    "employee_salary_positive": (("employees",), lambda e: _row_rule(e, F.col("salary") > 0)),
     "order_pk": (("retail_orders",), lambda o: _repeated(o, "order_id", False)),
     "item_order_fk": (
         ("retail_order_items", "retail_orders"),
         lambda i, o: _count(i.join(o.select("order_id").distinct(), "order_id", "left_anti")),
     ),
-    "item_quantity_positive": (("retail_order_items",), lambda i: _row_rule(i, F.col("quantity") > 0)),
-    "account_balance_not_null": (("accounts",), lambda a: _row_rule(a, F.col("balance").isNotNull())),
-    "transfer_amount_positive": (("transfers",), lambda t: _row_rule(t, F.col("amount") > 0)),
 }
 
 
-def quality_report(spark: SparkSession, root: str,
-                   rules: dict[str, tuple[tuple[str, ...], Callable[..., DataFrame]]] | None = None) -> DataFrame:
-    """Violating-row counts for a rule list over staff, retail and account tables.
-
-    Each rule is an aggregation (map-side combined) returning one row; the
-    report unions them, so it is one small row per rule.
-    """
-    chosen = QUALITY_RULES if rules is None else rules
-    tables = {name: read_table(spark, root, name) for deps, _ in chosen.values() for name in deps}
-    parts = [
-        check(*[tables[d] for d in deps]).select(
-            F.lit(name).alias("rule_name"),
-            F.coalesce(F.col("violating_rows"), F.lit(0)).cast("bigint").alias("violating_rows"),
-        )
-        for name, (deps, check) in chosen.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def quality_report(spark: SparkSession, root: str, rules: dict[str, tuple[tuple[str, ...], Callable[..., DataFrame]]] | None = None,
+                   row_rules: dict[str, dict[str, Callable[[], Column]]] | None = None) -> DataFrame:
+    """Violating-row counts for a rule list over staff, retail and account tables, one small row for each rule."""
+    parts = [quality.count_violations(read_table(spark, root, table), {name: rule() for name, rule in own.items()})
+             for table, own in (ROW_RULES if row_rules is None else row_rules).items()]
+    for name, (tables, check) in (QUALITY_RULES if rules is None else rules).items():
+        found = check(*[read_table(spark, root, table) for table in tables])
+        parts.append(found.select(F.lit(name).alias("rule_name"), F.coalesce("violating_rows", F.lit(0)).alias("violating_rows")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def weekly_customer_retention(spark: SparkSession, root: str) -> DataFrame:

@@ -46,19 +46,24 @@ def _node(path: Column, kind: Column | None, value: Column | None) -> Column:
                     (F.lit(None).cast("variant") if value is None else value).alias("value"))
 
 
-def _children(path: Column, value: Column) -> Column:
+def _children(path: Column, fields: Column, elements: Column) -> Column:
     """What an object or array holds; NULL for other values."""
-    fields = F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
-    elements = F.try_variant_get(value, "$", "array<variant>")
     name = F.when(path == "", "").otherwise(F.concat(path, F.lit(".")))
-    return F.coalesce(F.transform(fields, lambda e: _node(F.concat(name, e["key"]), None, F.coalesce(e["value"], F.parse_json(F.lit("null"))))),
-                      F.transform(elements, lambda v: _node(F.concat(path, F.lit("[]")), None, F.coalesce(v, F.parse_json(F.lit("null"))))))
+    nothing = F.parse_json(F.lit("null"))
+    return F.coalesce(F.transform(fields, lambda e: _node(F.concat(name, e["key"]), None, F.coalesce(e["value"], nothing))),
+                      F.transform(elements, lambda v: _node(F.concat(path, F.lit("[]")), None, F.coalesce(v, nothing))))
+
+
+def _opened(value: Column) -> tuple[Column, Column]:
+    """The fields of a value that is an object, and the elements of one that is an array."""
+    return (F.map_entries(F.try_variant_get(value, "$", "map<string,variant>")).alias("fields"),
+            F.try_variant_get(value, "$", "array<variant>").alias("elements"))
 
 
 def _kind(value: Column) -> Column:
-    schema = F.schema_of_variant(value)
+    schema = F.schema_of_variant(value)  # of a single value, as others are told by what they hold
     return (
-        F.when(F.is_variant_null(value), "null").when(schema.startswith("OBJECT"), "object").when(schema.startswith("ARRAY"), "array")
+        F.when(F.col("fields").isNotNull(), "object").when(F.col("elements").isNotNull(), "array").when(F.is_variant_null(value), "null")
         .when(schema == "STRING", "string").when(schema == "BOOLEAN", "boolean").otherwise("number")
     )
 
@@ -66,9 +71,10 @@ def _kind(value: Column) -> Column:
 def _taken_apart(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``nodes``, each open one followed by what it holds."""
     path, kind, value = F.col("path"), F.col("kind"), F.col("value")
+    opened = nodes.select(*keys, "path", "kind", "value", *_opened(value))
     itself = F.array(_node(path, F.coalesce(kind, _kind(value)), None))
-    inside = F.when(kind.isNull(), _children(path, value))
-    return nodes.select(*keys, F.inline(F.when(inside.isNull(), itself).otherwise(F.concat(itself, inside))))
+    inside = _children(path, F.col("fields"), F.col("elements"))
+    return opened.select(*keys, F.inline(F.concat(itself, F.coalesce(inside, F.array().cast("array<struct<path:string,kind:string,value:variant>>")))))
 
 
 def field_counts(documents: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
@@ -82,7 +88,8 @@ def field_counts(documents: DataFrame, key: str, by: Sequence[str] = ()) -> Data
     is stored and taken apart by the next one.
     """
     keys = [key, *by]
-    open_nodes = documents.where("document IS NOT NULL").select(*keys, F.inline(_children(F.lit(""), F.col("document"))))
+    open_nodes = documents.where("document IS NOT NULL").select(*keys, *_opened(F.col("document"))).select(
+        *keys, F.inline(_children(F.lit(""), F.col("fields"), F.col("elements"))))
     found = []
     while True:
         nodes = reduce(lambda rows, _: _taken_apart(rows, keys), range(_LEVELS), open_nodes)
