@@ -9,7 +9,7 @@ distributed way:
   earlier partitions.  Only one row per partition (a bounded, small table)
   is broadcast.
 * :func:`grouped_prefix_sums` does the same within groups, for groups too large for one task.
-* :func:`global_row_number` numbers rows 1..n with it.
+* :func:`global_row_number` numbers rows 1..n, each range partition in place.
 * :func:`value_ranks` first collapses rows to one row per distinct value
   (map-side combined, so a value shared by a third of all rows becomes one
   row), ranks the distinct values with :func:`prefix_sums`, and joins the
@@ -107,10 +107,25 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     A generated row id is the last tie-breaker, so rows with equal keys (even
     a flood of identical copies) spread over several range partitions; their
     relative order is arbitrary, as for any tie.
+
+    Rows are shuffled once: each range partition is sorted and numbered in
+    place, then moved up by the sizes of the partitions before it.
     """
-    tagged = df.withColumn("_tie", F.monotonically_increasing_id())
-    numbered = prefix_sums(tagged, [*order, F.col("_tie").asc()], {name: F.lit(1)}, num_partitions)
-    return numbered.drop("_tie")
+    n = _partitions(df, num_partitions)
+    keys = [*order, F.col("_tie").asc()]
+    ranged = df.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # The generated id holds the partition above bit 33 and the row's place in it below.
+    placed = ranged.drop("_tie").withColumn("_at", F.monotonically_increasing_id())
+    pid, place = F.shiftright("_at", 33), F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    if n == 1:
+        return placed.select(*df.columns, place.alias(name))
+    placed = cut_lineage(placed)  # fixes the partitions before their sizes are taken
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range partition: bounded by the partition count, safe to broadcast.
+    offsets = placed.groupBy(pid.alias("_pid")).agg(F.max(place).alias("_rows")).select(
+        "_pid", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")
+    )
+    return placed.join(F.broadcast(offsets), pid == F.col("_pid")).select(*df.columns, (F.col("_before") + place).alias(name))
 
 
 def value_ranks(df: DataFrame, value: str, descending: bool = True, nulls_last: bool = True,

@@ -87,6 +87,16 @@ def test_identical_copies_spread_over_ranges(spark):
     assert all(v == 7 for _, v in firsts)
 
 
+def test_rows_are_numbered_where_they_lie(spark, monkeypatch):
+    """The numbered rows went through one shuffle, by range, and no window."""
+    plans = []
+    cut = windows.cut_lineage
+    monkeypatch.setattr(windows, "cut_lineage", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or cut(df))
+    out = windows.global_row_number(spark.range(500), [F.col("id").desc()], num_partitions=4)
+    assert {r["id"]: r["row_number"] for r in out.collect()} == {i: 500 - i for i in range(500)}
+    assert plans[0].count("Exchange") == plans[0].count("Exchange rangepartitioning") == 1
+    assert "Window" not in plans[0]
+
 
 @pytest.mark.parametrize("descending", [True, False])
 @pytest.mark.parametrize("nulls_last", [True, False])
