@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from dayfold.functions import conditional as cf
 from dayfold.functions import strings as sf
-from dayfold.operators import quality, relational, windows
-from dayfold.session import cut_lineage
+from dayfold.operators import hierarchy, quality, relational, windows
 from dayfold.sources.tables import read_table
 
 EMPLOYEE_COLUMNS = ["employee_id", "name", "email", "salary", "department_id", "manager_id", "bonus", "join_date"]
@@ -315,32 +314,14 @@ def staff_fixed_width_export(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------- reporting lines and peers
 
-def all_reports(steps: DataFrame) -> DataFrame:
-    """(below, above, levels): everyone's superiors at any depth, by the shortest way up.
-
-    ``steps`` has one row per direct report.  Each round joins the ways found
-    so far with themselves, so the number of rounds grows with the logarithm of
-    the depth.  Loops end by themselves, as nobody is put above themselves.
-    """
-    ways, known = cut_lineage(steps.select("below", "above", F.lit(1).alias("levels")).distinct()), -1
-    while (found := ways.count()) != known:
-        known = found
-        up = ways.select(F.col("below").alias("above"), F.col("above").alias("top"), F.col("levels").alias("more"))
-        longer = ways.join(up, "above").where("below <> top").select("below", F.col("top").alias("above"), (F.col("levels") + F.col("more")).alias("levels"))
-        ways = cut_lineage(ways.unionByName(longer).groupBy("below", "above").agg(F.min("levels").alias("levels")))
-    return ways
-
-
 def management_headcount(spark: SparkSession, root: str) -> DataFrame:
     """Per manager: direct reports, everyone below at any depth, and how many levels that spans."""
     e = employees(spark, root)
     known = e.select(F.col("employee_id").alias("above")).distinct()
     steps = e.select(F.col("employee_id").alias("below"), F.col("manager_id").alias("above")).where("below <> above")
-    below = all_reports(steps.distinct().join(known, "above", "left_semi"))
-    return below.groupBy(F.col("above").alias("employee_id")).agg(
-        F.count(F.when(F.col("levels") == 1, 1)).alias("direct_reports"),
-        F.count(F.lit(1)).alias("all_reports"),
-        F.max("levels").alias("levels"),
+    below = hierarchy.totals_below(steps.join(known, "above", "left_semi"))
+    return below.select(
+        F.col("id").alias("employee_id"), F.col("direct").alias("direct_reports"), F.col("total").alias("all_reports"), "levels"
     )
 
 

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from dayfold.functions.dates import duration_text
+from dayfold.operators.hierarchy import all_pairs_below
 from dayfold.operators.windows import grouped_prefix_sums
 from dayfold.plans import exports, pipeline
 from dayfold.plans.landing import bronze_shortage_feed
-from dayfold.plans.staff import all_reports
 from dayfold.session import scratch_path
 from dayfold.sources import bronze, landed
 from dayfold.sources.archives import unpack_archives
@@ -83,7 +83,7 @@ def test_sums_within_a_group_that_fills_several_partitions(spark):
 
 def test_reports_over_a_long_line_and_a_loop(spark):
     steps = [(i + 1, i) for i in range(40)] + [(101, 102), (102, 103), (103, 101)]
-    got = {(r["below"], r["above"]): r["levels"] for r in all_reports(spark.createDataFrame(steps, "below long, above long")).collect()}
+    got = {(r["below"], r["above"]): r["levels"] for r in all_pairs_below(spark.createDataFrame(steps, "below long, above long")).collect()}
     line = {(b, a): b - a for a in range(41) for b in range(a + 1, 41)}
     loop = {(101, 102): 1, (102, 103): 1, (103, 101): 1, (101, 103): 2, (102, 101): 2, (103, 102): 2}
     assert got == line | loop
