@@ -107,24 +107,16 @@ def fit_rates(rows: DataFrame, targets: np.ndarray, growth: float, most: float,
     return steps
 
 
-def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], growth: float = 1.2,
-                most: float = 3.0) -> DataFrame:
-    """``docs`` with ``n_tokens``, ``posterior``, ``rate`` and ``copies``.
+def rate_documents(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], growth: float = 1.2,
+                   most: float = 3.0) -> DataFrame | None:
+    """(_doc, n_tokens, posterior, rate, copies) of each doc_id; None without labels to learn from.
 
-    ``posterior`` has the probability of each domain of ``targets``, in their
-    order.  ``copies`` is the rate rounded up or down by a hash of the
-    document's id, so that copies add up to the rates.  The first domain grows
-    by ``growth``, which leaves its documents with a rate of 1 or more; no rate
-    is above ``most``, so rare domains aren't repeated endlessly.  A NULL or
-    empty text has no tokens.  Without labels of the first domain and another
-    one, all rates are 1.
+    Of rows that share a doc_id, the text with the most words counts.
     """
     names, shares = list(targets), np.array(list(targets.values()), float)
     model = train_domains(docs, labels, names)
     if model is None:
-        extra = {"n_tokens": F.size(_words()).cast("long"), "posterior": F.array(*[F.lit(1.0 / len(names))] * len(names)),
-                 "rate": F.lit(1.0), "copies": F.lit(1)}
-        return docs.withColumns(extra)
+        return None
     scored = model.transform(_word_counts(docs.select("doc_id", "text"), model.numFeatures))
     posterior = vector_to_array("_probability")
     full = F.concat(posterior, F.array_repeat(F.lit(0.0), len(names) - model.numClasses))
@@ -132,9 +124,29 @@ def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]
         F.max(F.struct("n_tokens", "posterior")).alias("x")).select("_doc", "x.*"))
     steps = fit_rates(rows, shares, growth, most)
     part = F.pmod(F.xxhash64("_doc", F.lit("copies")), F.lit(1 << 20)) / float(1 << 20)
-    rated = rows.withColumn("rate", _rate(steps, most)).withColumn("copies", F.floor(F.col("rate") + part).cast("int"))
-    clashing = [c for c in ("n_tokens", "posterior", "rate", "copies") if c in docs.columns]
-    return docs.drop(*clashing).join(rated, F.col("doc_id").eqNullSafe(F.col("_doc"))).drop("_doc")
+    return rows.withColumn("rate", _rate(steps, most)).withColumn("copies", F.floor(F.col("rate") + part).cast("int"))
+
+
+def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], growth: float = 1.2,
+                most: float = 3.0) -> DataFrame:
+    """``docs`` with ``n_tokens``, ``posterior``, ``rate`` and ``copies``, in place of any columns of these names.
+
+    ``posterior`` has the probability of each domain of ``targets``, in their
+    order.  ``copies`` is the rate rounded up or down by a hash of the
+    document's id, so that copies add up to the rates.  The first domain grows
+    by ``growth``, which leaves its documents with a rate of 1 or more; no rate
+    is above ``most``, so rare domains aren't repeated endlessly.  A NULL or
+    empty text has no tokens.  Rows that share a doc_id all get the values of
+    the one with the most words.  Without labels of the first domain and
+    another one, all rates are 1.
+    """
+    rated = rate_documents(docs, labels, targets, growth, most)
+    if rated is None:
+        extra = {"n_tokens": F.size(_words()).cast("long"), "posterior": F.array(*[F.lit(1.0 / len(targets))] * len(targets)),
+                 "rate": F.lit(1.0), "copies": F.lit(1)}
+        return docs.withColumns(extra)
+    own = docs.drop(*[c for c in rated.columns if c != "_doc"])
+    return own.join(rated, own["doc_id"].eqNullSafe(rated["_doc"])).drop(rated["_doc"])
 
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,7 +156,11 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeat_to_targets(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as many times as its rate asks for."""
-    mixed = mix_domains(docs, label_domains(labels), TARGETS)
-    each = mixed.where("copies > 0").withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
-    return each.select(docs.columns)
+    """The rows of ``docs`` unchanged, each as many times as its rate asks for."""
+    rated = rate_documents(docs, label_domains(labels), TARGETS)
+    if rated is None:
+        return docs
+    # As one value, a document's columns can't clash with others.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    seen = rows.join(rated.select("_doc", "copies").where("copies > 0"), F.col("row.doc_id").eqNullSafe(F.col("_doc")))
+    return seen.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*")
