@@ -31,5 +31,6 @@ def close_pairs(texts: DataFrame, text: str, within: list[str]) -> DataFrame:
     # A few texts have very many remainders: they are spread before, not after.
     sides = texts.repartition(parts, text).select(*within, F.col(text).alias("a"), F.explode(shortened(F.col(text))).alias("_rest"))
     other = sides.withColumnRenamed("a", "b")
-    pairs = sides.join(other, [*within, "_rest"]).where("a < b").select(*within, "a", "b").distinct()
+    # Remainders take hundreds of times the room of their texts, by which Spark would judge them small enough to broadcast.
+    pairs = sides.join(other.hint("merge"), [*within, "_rest"]).where("a < b").select(*within, "a", "b").distinct()
     return pairs.withColumn("errors", F.levenshtein("a", "b")).where("errors <= 2")

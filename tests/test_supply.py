@@ -82,6 +82,12 @@ def test_close_pairs_lose_none(spark):
     assert got == {(g, a, b, distance(a, b)) for a, g in rows for b, h in rows if g == h and a < b and distance(a, b) <= 2}
 
 
+def test_remainders_of_names_are_never_broadcast(spark):
+    names = spark.createDataFrame([("acetaminophen", 1), ("acetaminofen", 1)], "name string, g int")
+    plan = close_pairs(names, "name", ["g"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_a_new_day_leaves_other_summaries(spark, tmp_path):
     rows = [(dt.date(2024, 3, d), f"drug {n}", None if n == 3 else n) for d in (1, 2, 4) for n in range(d, 6)] + [(dt.date(2024, 3, 3), None, 1)]
     feed = spark.createDataFrame(rows, "day date, name string, code int")
