@@ -37,6 +37,16 @@ def spread(hashes: np.ndarray, parts: int) -> np.ndarray:
     return (((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
 
 
+def squeezed(data: bytes) -> bytes:
+    """Compressed bytes behind their length; text gets smaller than by the compression of a shuffle."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def restored(data: pa.Buffer) -> pa.Buffer:
+    """What :func:`squeezed` compressed."""
+    return pa.decompress(data[8:], int.from_bytes(data[:8].to_pybytes(), "little"), "zstd")
+
+
 class Packer:
     """Gathers arrays of records and their partitions; gives packed rows once there are enough."""
 
@@ -83,7 +93,7 @@ def unpack(batches: Iterator[pa.RecordBatch], **kinds: type) -> dict[str, np.nda
 
 #: Bytes of a hash that are sent to be counted.  Hashes that agree in them and
 #: in their partition count as one, which is rare and the same for everyone.
-_SENT = 5
+_SENT = 4
 HASHES = "part int, home int, hashes binary"
 
 

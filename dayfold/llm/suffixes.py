@@ -5,9 +5,12 @@ document with a smaller id is removed.  Sorting all suffixes of a corpus would
 move each byte ``length`` times, so the suffix order is built over few of them:
 
 1. Each window of ``length`` bytes names one of its positions by the least hash
-   of the bytes there.  Equal windows name the same position, so only suffixes
-   at named positions need comparing, about one in sixteen.
-2. Suffixes whose first bytes occur once only are dropped, by hash alone.
+   of the bytes there, or one a fixed step before it if that is far into the
+   window.  Equal windows name the same position, so only suffixes at named
+   positions need comparing, about one in eleven, and all windows that name one
+   have most of their bytes in common.
+2. Suffixes whose common bytes occur once only are dropped, by hash alone.  As
+   these are many bytes, chance repeats stay rare however large the corpus is.
 3. The rest are range-partitioned by their leading bytes, at cut points taken
    from a sample.  Each partition sorts its suffixes by multikey quicksort and
    compares neighbours.  A cut point never parts suffixes with equal leading
@@ -27,26 +30,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayfold.llm.packed import (
-    HASHES, Counts, Packer, ask_counts, count_hashes, deal, home_texts, homes, spread, text_partitions, unpack,
+    HASHES, Counts, Packer, ask_counts, count_hashes, deal, home_texts, homes, restored, spread, squeezed,
+    text_partitions, unpack,
 )
 from dayfold.llm.sampling import about
 from dayfold.llm.textbytes import SpanHasher, mix, text_blocks
 from dayfold.sources.tables import read_table
 
 _NO_ID = (1 << 63) - 1
-_LEAD = 20
+#: Bytes by whose hash a window names a position.
+_GRAM = 20
 #: From 2 to this power suffixes with equal leading bytes on, their windows are compared one by one.
 _HOT = 12
 _PACKED = "part int, home int, strings binary, ids binary, at binary, first binary, count binary"
 
 
 class Layout:
-    """Sizes that follow from the window length: k-grams of ``_LEAD`` bytes, ``reach`` windows around each."""
+    """Sizes that follow from the window length: up to ``reach`` windows name a position and share ``lead`` bytes from it on."""
 
     def __init__(self, length: int):
-        if not _LEAD + 1 <= length <= _LEAD + 32:
-            raise ValueError(f"length must be {_LEAD + 1} to {_LEAD + 32} bytes")
-        self.length, self.reach = length, length - _LEAD + 1
+        if not _GRAM + 1 <= length <= _GRAM + 32:
+            raise ValueError(f"length must be {_GRAM + 1} to {_GRAM + 32} bytes")
+        self.length, self.grams = length, length - _GRAM + 1
+        self.reach = -(-self.grams // 2)
+        self.lead = length - self.reach + 1
         self.width = length + self.reach - 1
 
 
@@ -55,12 +62,12 @@ def named_suffixes(data: np.ndarray, offsets: np.ndarray, layout: Layout) -> tup
     windows = len(data) - layout.length + 1
     if windows <= 0:
         return tuple(np.zeros(0, kind) for kind in (np.int64, np.uint64, np.int64, np.int64))
-    at = np.arange(len(data) - _LEAD + 1)
-    hashes = SpanHasher(data)(at, at + _LEAD)
+    at, hasher = np.arange(len(data) - _GRAM + 1), SpanHasher(data)
+    hashes = hasher(at, at + _GRAM)
     least = (hashes & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
     size = 1
-    while size < layout.reach:
-        step = min(size, layout.reach - size)
+    while size < layout.grams:
+        step = min(size, layout.grams - size)
         least = np.minimum(least[:-step], least[step:])
         size += step
     named = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
@@ -70,12 +77,13 @@ def named_suffixes(data: np.ndarray, offsets: np.ndarray, layout: Layout) -> tup
     np.subtract.at(whole, offsets[1:][long] - layout.length + 1, 1)
     inside = np.flatnonzero(np.cumsum(whole)[:windows])
     named = named[inside]
+    named -= np.where(named - inside >= layout.reach, layout.reach, 0)
     new = np.ones(len(inside), bool)
     new[1:] = (named[1:] != named[:-1]) | (inside[1:] != inside[:-1] + 1)
     begins = np.flatnonzero(new)
     ends = np.append(begins[1:], len(inside)) - 1
     position = named[begins] if len(begins) else np.zeros(0, np.int64)
-    return position, hashes[position], inside[begins], inside[ends] if len(begins) else np.zeros(0, np.int64)
+    return position, hasher(position, position + layout.lead), inside[begins], inside[ends] if len(begins) else np.zeros(0, np.int64)
 
 
 def multikey_sort(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,11 +172,11 @@ def _strings(layout: Layout, parts: int, cuts: np.ndarray):
             strings = padded[named[:, None] + columns]
             from_, to = first - named + layout.reach - 1, last - named + layout.reach - 1 + layout.length
             strings[(columns < from_[:, None]) | (columns >= to[:, None])] = 0
-            lead = np.ascontiguousarray(strings[:, layout.reach - 1 : layout.reach - 1 + _LEAD]).view(f"S{_LEAD}")
+            lead = np.ascontiguousarray(strings[:, layout.reach - 1 : layout.length]).view(f"S{layout.lead}")
             part = np.where(alone, spread(own_sums, parts), np.searchsorted(cuts, lead.ravel(), "right"))
             packer.hold(part, strings, doc, (base + first).astype(np.int64), from_.astype(np.uint8),
                         (last - first + 1).astype(np.uint8))
-        rows = list(packer.flush())
+        rows = [b.set_column(1, "strings", pa.array([squeezed(x.as_buffer()) for x in b.column("strings")], pa.binary())) for b in packer.flush()]
         starts, counts = (np.concatenate(x) for x in zip(*done, strict=True))
         own = pa.RecordBatch.from_arrays(
             [pa.array([home % parts], pa.int32()), *[pa.array([x], pa.binary()) for x in (
@@ -190,7 +198,7 @@ def earlier_windows(strings: np.ndarray, ids: np.ndarray, first: np.ndarray, cou
     begins = np.flatnonzero(new)
     least = np.minimum.reduceat(ids[order], begins)
     sample = order[begins]  # one suffix of each kind of equal ones
-    lead = strings[sample, left : left + _LEAD]
+    lead = strings[sample, left : left + layout.lead]
     begin = np.concatenate([[True], (lead[1:] != lead[:-1]).any(axis=1)])
     group = np.cumsum(begin) - 1
     several = np.bincount(group)[group] > 1
@@ -238,10 +246,11 @@ def _compare(layout: Layout):
                 homes.append(home)
                 sizes.append(n)
             held.append(batch.filter(pc.not_equal(pc.binary_length(batch.column("strings")), 0)))
-        got = unpack(held, strings=np.uint8, ids=np.int64, at=np.int64, first=np.uint8, count=np.uint8)
+        got = unpack(held, ids=np.int64, at=np.int64, first=np.uint8, count=np.uint8)
         if not len(got["ids"]):
             return
-        bits = earlier_windows(got["strings"].reshape(-1, layout.width), got["ids"], got["first"], got["count"], layout)
+        strings = np.concatenate([np.frombuffer(restored(x.as_buffer()), np.uint8) for batch in held for x in batch.column("strings")])
+        bits = earlier_windows(strings.reshape(-1, layout.width), got["ids"], got["first"], got["count"], layout)
         ends = np.cumsum(sizes)
         for home, n, end in zip(homes, sizes, ends, strict=True):
             some = np.flatnonzero(bits[end - n : end]) + end - n
@@ -283,9 +292,9 @@ def _cut(layout: Layout):
 def _cut_points(texts: DataFrame, parts: int, layout: Layout, sample: int) -> np.ndarray:
     """Leading bytes that divide a sample of the named suffixes evenly."""
     rows = about(texts, sample, "doc_id").select(F.substring("text", 1, 2000).alias("text")).toArrow()
-    found = [np.zeros(0, f"S{_LEAD}")]
+    found = [np.zeros(0, f"S{layout.lead}")]
     for data, named in ((d, s[0]) for _, _, d, _, s in _suffix_blocks(rows.column("text").combine_chunks(), layout)):
-        found.append(np.ascontiguousarray(data[named[:, None] + np.arange(_LEAD)]).view(f"S{_LEAD}").ravel())
+        found.append(np.ascontiguousarray(data[named[:, None] + np.arange(layout.lead)]).view(f"S{layout.lead}").ravel())
     ordered = np.sort(np.concatenate(found))
     return np.unique(ordered[np.arange(1, parts) * len(ordered) // parts]) if len(ordered) else ordered
 

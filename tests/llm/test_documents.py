@@ -61,6 +61,17 @@ def test_a_common_beginning_fills_no_single_partition(spark):
     assert got == brute.without_repeats(rows, 50)
 
 
+def test_short_chance_repeats_send_no_suffixes(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefgh", k=24)) for _ in range(30)]  # any word occurs often, hardly any two in the same order
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(words, k=12))) for i in range(40)], "doc_id long, text string")
+    layout, parts = suffixes.Layout(50), 8
+    sent = suffixes.repeated_suffixes(packed.homes(docs, parts, 0), layout, parts, 40).agg(F.sum(F.octet_length("ids") / 8)).first()[0]
+    texts = [r.text.encode() for r in docs.collect()]
+    named = suffixes.named_suffixes(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]), layout)[0]
+    assert sent < 0.6 * len(named)
+
+
 def test_groups_follow_the_size_of_the_texts(spark):
     docs = spark.createDataFrame([(i, "x" * 1000) for i in range(240)], "doc_id long, text string")
     assert packed.text_partitions(docs, 1000) == 80 == 2 * packed.text_partitions(docs.where("doc_id < 120"), 1000)
