@@ -148,15 +148,17 @@ def repeated_export_keys(spark: SparkSession, root: str) -> DataFrame:
     """Keys occurring more than once in one export, and how many distinct versions they have.
 
     Both steps are aggregations with map-side combining: first per distinct
-    row version, then per key.
+    row version, then per key.  A version is known by the hash of its columns,
+    so that a task which meets millions of them holds few bytes for each.
     """
-    keyed = feed(spark, root).select(*COMPARED_FEED_COLUMNS, record_key().alias("shortage_id"))
-    versions = keyed.groupBy("shortage_id", *COMPARED_FEED_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    version = F.unhex(F.md5(F.to_json(F.struct(*COMPARED_FEED_COLUMNS))))
+    keyed = feed(spark, root).select("export_date", F.unhex(record_key()).alias("shortage_id"), version.alias("version"))
+    versions = keyed.groupBy("export_date", "shortage_id", "version").agg(F.count(F.lit(1)).alias("n"))
     return (
         versions.groupBy("export_date", "shortage_id")
         .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("distinct_versions"))
         .where(F.col("copies") > 1)
-        .select("export_date", "shortage_id", F.col("copies").cast("bigint"), "distinct_versions")
+        .select("export_date", F.lower(F.hex("shortage_id")).alias("shortage_id"), F.col("copies").cast("bigint"), "distinct_versions")
     )
 
 

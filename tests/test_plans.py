@@ -61,3 +61,8 @@ def test_copies_collapse_before_the_shuffle(spark, sf001, capsys):
     head = plan.split("\n\n")[0]
     assert "WindowGroupLimit" in head
     assert "row_number(), 1, Partial" in plan
+
+
+def test_versions_are_grouped_by_hashes(spark, sf001, capsys):
+    plan = plan_of(shortages.repeated_export_keys(spark, sf001), capsys)
+    assert not [line for line in plan.splitlines() if line.startswith("Keys") and "shortage_reason" in line]
