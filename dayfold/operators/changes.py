@@ -8,7 +8,7 @@ The non-resolved rows of silver d-1 are exactly the de-duplicated records of
 export d-1, so a silver day depends on two consecutive exports and nothing
 earlier.  That lets the whole history be computed set-based, pairing each
 date's records with the previous day's on ``(shortage_id, export_date)``: a
-de-duplication and one self-join on the key replace a sequential day-by-day
+de-duplication and one look at each key's dates replace a sequential day-by-day
 replay, and refreshing any set of dates only needs those dates and their
 previous days.
 """
@@ -139,10 +139,9 @@ def silver_history(records: DataFrame, export_dates: DataFrame | None = None,
 
     Records are first reduced to one per (export_date, shortage_id); that
     step drops repeated copies on the map side, so even a key flooded with
-    copies reaches the reducers as a handful of rows.  The snapshot is then
-    full-outer joined with itself shifted by one day on (shortage_id,
-    export_date); the unshifted side keeps the de-duplication's partitioning,
-    so only the shifted side is shuffled again.
+    copies reaches the reducers as a handful of rows.  Whole records are
+    shuffled only there: each key's dates are compared on the key and the
+    ``compare`` columns alone, and what changed is joined back to the records.
 
     ``export_dates`` (column ``export_date``) restricts the dates produced; it
     defaults to the dates present in ``records``.  It has one row per
@@ -151,28 +150,23 @@ def silver_history(records: DataFrame, export_dates: DataFrame | None = None,
     if export_dates is None:
         export_dates = records.select("export_date").distinct()
     snapshot = dedup_snapshot(records, order)
-    cur = snapshot.select(
-        "shortage_id", "export_date", *[F.col(c).alias(f"c_{c}") for c in RECORD_COLUMNS], F.lit(True).alias("c_in")
+    by_key = Window.partitionBy("shortage_id").orderBy("export_date")
+    day, before, after = F.col("export_date"), F.lag("export_date").over(by_key), F.lead("export_date").over(by_key)
+    seen = snapshot.select(
+        "shortage_id", "export_date",
+        before.eqNullSafe(F.date_sub(day, 1)).alias("_before"), after.eqNullSafe(F.date_add(day, 1)).alias("_after"),
+        *[(F.col(c), F.lag(c).over(by_key).alias(f"p_{c}"))[i] for c in compare for i in (0, 1)],
     )
-    prev = snapshot.select(
-        "shortage_id",
-        F.date_add("export_date", 1).alias("export_date"),
-        *[F.col(c).alias(f"p_{c}") for c in RECORD_COLUMNS],
-        F.lit(True).alias("p_in"),
-    )
-    joined = cur.join(prev, ["export_date", "shortage_id"], "full_outer")
+    change = _classify(F.lit(True), F.col("_before"), F.lit(None), F.lit(None), [(F.col(c), F.col(f"p_{c}")) for c in compare])
+    moved = seen.select("shortage_id", "export_date", change.alias("_change"), (~F.col("_after")).alias("_gone")).where(
+        "_change <> 'unchanged' OR _gone")
+    # In a steady feed few rows change, but on a first load all do: too many to broadcast.
+    joined = snapshot.join(moved.hint("merge"), ["export_date", "shortage_id"], "left")
+    own = F.struct("export_date", F.coalesce("_change", F.lit("unchanged")).alias("change_type"))
+    resolved = F.struct(F.date_add("export_date", 1).alias("export_date"), F.lit("resolved").alias("change_type"))
+    rows = joined.select("shortage_id", *RECORD_COLUMNS, F.inline(F.when(F.col("_gone"), F.array(own, resolved)).otherwise(F.array(own))))
     # Resolved rows are only emitted on dates that are exports themselves.
-    joined = joined.join(F.broadcast(export_dates.select("export_date").distinct()), "export_date", "left_semi")
-    cur_in = F.coalesce(F.col("c_in"), F.lit(False))
-    prev_in = F.coalesce(F.col("p_in"), F.lit(False))
-    change = _classify(cur_in, prev_in, F.col("c_status"), F.col("p_status"),
-                       [(F.col(f"c_{c}"), F.col(f"p_{c}")) for c in compare])
-    return joined.select(
-        "shortage_id",
-        *[F.when(cur_in, F.col(f"c_{c}")).otherwise(F.col(f"p_{c}")).alias(c) for c in RECORD_COLUMNS],
-        "export_date",
-        change.alias("change_type"),
-    )
+    return rows.join(F.broadcast(export_dates.select("export_date").distinct()), "export_date", "left_semi").select(*SILVER_COLUMNS)
 
 
 def silver_from_feed(feed: DataFrame) -> DataFrame:

@@ -63,6 +63,11 @@ def test_copies_collapse_before_the_shuffle(spark, sf001, capsys):
     assert "row_number(), 1, Partial" in plan
 
 
+def test_whole_records_are_shuffled_only_to_drop_copies(spark, sf001, capsys):
+    blocks = [b for b in plan_of(shortages.silver(spark, sf001), capsys).split("\n\n") if ") Exchange\n" in b and "shortage_reason" in b]
+    assert len(blocks) == 2  # of the same rows, so that the second one is reused
+
+
 def test_versions_are_grouped_by_hashes(spark, sf001, capsys):
     plan = plan_of(shortages.repeated_export_keys(spark, sf001), capsys)
     assert not [line for line in plan.splitlines() if line.startswith("Keys") and "shortage_reason" in line]
