@@ -199,15 +199,16 @@ def publish_gold(spark: SparkSession, silver: DataFrame, gold_root: str) -> dict
 
     Dimensions are rebuilt from every silver date so older facts keep their
     drug and manufacturer rows.  The fact and its rejects are partitioned by
-    date; every stored date is replaced, also by nothing.
+    date; every stored date is replaced, also by nothing.  Silver read from its
+    stored table has its dates in files of their own, so that no fact is shuffled.
     """
-    paths = _gold_paths(gold_root)
+    paths, stored = _gold_paths(gold_root), bool(silver.inputFiles()) and all("/export_date=" in f for f in silver.inputFiles())
     _run_together([
         lambda: _replace_dimension(dim_drug(silver), paths["dim_drug"]),
         lambda: _replace_dimension(dim_manufacturer(silver), paths["dim_manufacturer"]),
         lambda: write_table(dim_status(spark), paths["dim_status"]),
-        lambda: replace_days(fact_shortages(silver), paths["fact_shortages"], "last_updated_date", FACT_SCHEMA),
-        lambda: replace_days(fact_rejects(silver), paths["fact_rejects"], "export_date", REJECT_SCHEMA),
+        lambda: replace_days(fact_shortages(silver), paths["fact_shortages"], "last_updated_date", FACT_SCHEMA, gathered=stored),
+        lambda: replace_days(fact_rejects(silver), paths["fact_rejects"], "export_date", REJECT_SCHEMA, gathered=stored),
     ])
     return paths
 

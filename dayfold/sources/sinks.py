@@ -21,16 +21,17 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], gathered: bool = False) -> None:
     """Replace only the partitions present in ``df``; others stay untouched.
 
     Rows are rebalanced on the partition columns first so each task writes few
     files per partition instead of one small file per (task, partition); with
     adaptive execution a large partition value is split over several tasks
-    rather than landing in one.
+    rather than landing in one.  ``gathered`` rows, which come from files that
+    are partitioned in the same way, are written as they are read.
     """
     (
-        df.hint("rebalance", *partition_by)
+        (df if gathered else df.hint("rebalance", *partition_by))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -39,12 +40,12 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
 
 
 def replace_days(df: DataFrame, path: str, column: str, schema: T.StructType,
-                 days: Collection[dt.date] | None = None, present: DataFrame | None = None) -> None:
+                 days: Collection[dt.date] | None = None, present: DataFrame | None = None, gathered: bool = False) -> None:
     """Replace the partitions of ``days`` (all stored ones when None) by the rows of ``df``.
 
     Unlike :func:`write_partitions`, a stored day for which ``df`` has no rows
     is left empty.  ``present`` may name the days that ``df`` has rows for, if
-    that is cheaper to read than ``df``.
+    that is cheaper to read than ``df``.  For ``gathered`` see :func:`write_partitions`.
     """
     spark = df.sparkSession
     stored = read_parquet_or_none(spark, path, schema)
@@ -52,7 +53,7 @@ def replace_days(df: DataFrame, path: str, column: str, schema: T.StructType,
         stored = stored.where(F.col(column).isin(list(days)))  # reads no other partition
     # One row per day: a bounded list, not data.
     before = set() if stored is None else {r[0] for r in stored.select(column).distinct().collect()}
-    write_partitions(df, path, [column])
+    write_partitions(df, path, [column], gathered)
     if not before:
         return
     now = {r[0] for r in (df if present is None else present).select(column).distinct().collect()}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from dayfold.plans import landing, retail, shortages, staff
+from dayfold.plans import landing, pipeline, retail, shortages, staff
 
 
 def plan_of(df, capsys) -> str:
@@ -68,6 +68,15 @@ def test_whole_records_are_shuffled_only_to_drop_copies(spark, sf001, capsys):
     assert len(blocks) == 2  # of the same rows, so that the second one is reused
 
 
+def test_stored_dates_reach_the_star_without_a_shuffle(spark, sf001, tmp_path, monkeypatch):
+    stored = pipeline.publish_silver(spark, shortages.feed(spark, sf001), f"{tmp_path}/silver")
+    asked, write = [], pipeline.replace_days
+    monkeypatch.setattr(pipeline, "replace_days", lambda *a, **k: (asked.append(k["gathered"]), write(*a, **k)))
+    pipeline.publish_gold(spark, stored, f"{tmp_path}/stored")
+    pipeline.publish_gold(spark, shortages.silver(spark, sf001), f"{tmp_path}/computed")
+    assert asked == [True, True, False, False]
+
+
 def test_versions_are_grouped_by_hashes(spark, sf001, capsys):
     plan = plan_of(shortages.repeated_export_keys(spark, sf001), capsys)
     assert not [line for line in plan.splitlines() if line.startswith("Keys") and "shortage_reason" in line]
