@@ -24,7 +24,8 @@ from dayfold.operators.keys import record_key
 from dayfold.operators.star import ACTIVE_STATUS_IDS, dim_drug, dim_manufacturer, fact_rejects, reject_reason, status_id
 from dayfold.plans import pipeline
 from dayfold.session import scratch_path
-from dayfold.sources.tables import read_table
+from dayfold.sources.sinks import write_partitions
+from dayfold.sources.tables import SCHEMAS, read_table
 
 SILVER_OUT = [
     "shortage_id", "drug_name", "ndc", "manufacturer_name", "status", "shortage_reason",
@@ -693,10 +694,13 @@ def silver_replayed_daily(spark: SparkSession, root: str) -> DataFrame:
     """Silver built the daily way: each export date in order against the stored previous day.
 
     This is the production path for a new day's export; it gives the same
-    rows as the set-based :func:`silver_daily_snapshots`.
+    rows as the set-based :func:`silver_daily_snapshots`.  The feed is stored by
+    export date first, so that each day reads its own export only.
     """
-    f = feed(spark, root)
     path = scratch_path(spark, "silver_daily")
+    exports = f"{path}_feed"
+    write_partitions(feed(spark, root), exports, ["export_date"], gathered=True)
+    f = spark.read.schema(SCHEMAS["shortage_feed"]).parquet(exports)
     # One row per export day: a bounded list of dates, not data.
     days = [r[0] for r in f.select("export_date").distinct().orderBy("export_date").collect()]
     for day in days:

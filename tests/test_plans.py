@@ -80,3 +80,9 @@ def test_stored_dates_reach_the_star_without_a_shuffle(spark, sf001, tmp_path, m
 def test_versions_are_grouped_by_hashes(spark, sf001, capsys):
     plan = plan_of(shortages.repeated_export_keys(spark, sf001), capsys)
     assert not [line for line in plan.splitlines() if line.startswith("Keys") and "shortage_reason" in line]
+
+
+def test_each_day_reads_its_own_export_only(spark, sf001, monkeypatch):
+    read, append = [], pipeline.append_silver_day
+    monkeypatch.setattr(pipeline, "append_silver_day", lambda s, feed, *a: (read.append(feed), append(s, feed, *a)))
+    assert shortages.silver_replayed_daily(spark, sf001).count() and all("/export_date=" in f for f in read[0].inputFiles())
