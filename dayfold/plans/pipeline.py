@@ -31,6 +31,7 @@ from dayfold.operators.changes import (
     keyed_records,
     silver_history,
 )
+from dayfold.operators.keys import record_key
 from dayfold.operators.star import dim_drug, dim_manufacturer, dim_status, fact_rejects, fact_shortages
 from dayfold.session import cut_lineage
 from dayfold.sources.sinks import append_rows, read_parquet_or_none, replace_days, write_partitions, write_table
@@ -91,25 +92,36 @@ def read_silver_partition(spark: SparkSession, silver_root: str, export_date: st
     return read_silver(spark, silver_root).where(F.col("export_date") == F.lit(d))
 
 
+def _history_by_date(feed: DataFrame, export_dates: DataFrame | None = None) -> DataFrame:
+    """Silver history with the rows of each date in few tasks.
+
+    Keys are hashes, which don't compress.  They are shuffled as bytes, half the
+    size of their text, and made again from the names once rows are gathered.
+    """
+    key = F.coalesce(F.unhex("shortage_id"), F.lit(b""))  # never NULL, or Spark filters one side of a join and shuffles both
+    history = silver_history(keyed_records(feed).withColumn("shortage_id", key), export_dates)
+    gathered = history.drop("shortage_id").hint("rebalance", "export_date")
+    return gathered.withColumn("shortage_id", record_key()).select(*SILVER_COLUMNS)
+
+
 def silver_for_dates(feed: DataFrame, dates: Iterable[str | dt.date] | None = None) -> DataFrame:
-    """Silver rows for ``dates`` (all export dates when None), computed from the feed.
+    """Silver rows for ``dates`` (all export dates when None), computed from the feed and gathered by date.
 
     Only the requested dates and their previous calendar days are read; the
     date filter is pushed into the feed scan.
     """
     if dates is None:
-        return silver_history(keyed_records(feed))
+        return _history_by_date(feed)
     wanted = _as_dates(dates)
     needed = sorted(set(wanted) | {d - dt.timedelta(days=1) for d in wanted})
     texts = [d.isoformat() for d in needed]
     scoped = feed.where(F.col("export_date").isin(texts))
-    records = keyed_records(scoped)
     export_dates = (
         scoped.select(text_date("export_date").alias("export_date"))
         .where(F.col("export_date").isin(wanted))
         .distinct()
     )
-    return silver_history(records, export_dates)
+    return _history_by_date(scoped, export_dates)
 
 
 def publish_silver(spark: SparkSession, feed: DataFrame, silver_root: str,
@@ -123,7 +135,7 @@ def publish_silver(spark: SparkSession, feed: DataFrame, silver_root: str,
     """
     silver = silver_for_dates(feed, dates).select(*[f.name for f in SILVER_SCHEMA.fields])
     exported = feed.select(text_date("export_date").alias("export_date"))
-    replace_days(silver, silver_root, "export_date", SILVER_SCHEMA, None if dates is None else _as_dates(dates), exported)
+    replace_days(silver, silver_root, "export_date", SILVER_SCHEMA, None if dates is None else _as_dates(dates), exported, gathered=True)
     return read_silver(spark, silver_root)
 
 

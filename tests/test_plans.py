@@ -86,3 +86,10 @@ def test_each_day_reads_its_own_export_only(spark, sf001, monkeypatch):
     read, append = [], pipeline.append_silver_day
     monkeypatch.setattr(pipeline, "append_silver_day", lambda s, feed, *a: (read.append(feed), append(s, feed, *a)))
     assert shortages.silver_replayed_daily(spark, sf001).count() and all("/export_date=" in f for f in read[0].inputFiles())
+
+
+def test_silver_is_gathered_by_date_without_its_keys(spark, sf001, capsys):
+    silver = pipeline.silver_for_dates(shortages.feed(spark, sf001))
+    gathered = [b for b in plan_of(silver, capsys).split("\n\n") if "REBALANCE_PARTITIONS_BY_COL" in b]
+    assert gathered and not [b for b in gathered if "shortage_id" in b]
+    assert silver.where("shortage_id IS NULL OR length(shortage_id) <> 32").isEmpty()
