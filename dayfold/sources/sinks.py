@@ -27,13 +27,15 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], gath
     Rows are rebalanced on the partition columns first so each task writes few
     files per partition instead of one small file per (task, partition); with
     adaptive execution a large partition value is split over several tasks
-    rather than landing in one.  ``gathered`` rows, which come from files that
-    are partitioned in the same way, are written as they are read.
+    rather than landing in one.  Files are compressed by zstd, which halves hashes
+    written as text.  ``gathered`` rows, which come from files that
+    are partitioned in the same way or were rebalanced before, are written as they are.
     """
     (
         (df if gathered else df.hint("rebalance", *partition_by))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")
         .partitionBy(*partition_by)
         .parquet(path)
     )

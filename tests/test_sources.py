@@ -7,10 +7,11 @@ import os
 import tempfile
 import zipfile
 
+import pyarrow.parquet as pq
 import pytest
 
 from dayfold.sources import archives, landed
-from dayfold.sources.sinks import read_parquet_or_none
+from dayfold.sources.sinks import read_parquet_or_none, write_partitions
 
 
 def test_archive_members_one_row_per_member(spark):
