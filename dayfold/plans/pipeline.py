@@ -192,6 +192,12 @@ def _replace_dimension(rows: DataFrame, path: str) -> None:
     write_table(rows.sparkSession.read.schema(rows.schema).parquet(f"{path}_next"), path)
 
 
+def _dimension_size(dimension: DataFrame) -> Row:
+    """Rows of a dimension and entries of its lists; a dimension that only grows has changed if these have."""
+    lists = [f.name for f in dimension.schema.fields if isinstance(f.dataType, T.ArrayType)]
+    return dimension.agg(F.count(F.lit(1)), *[F.sum(F.size(c)) for c in lists]).first()
+
+
 def _extend_dimension(build: Callable[[DataFrame], DataFrame], rows: DataFrame, path: str) -> None:
     """Add to a stored dimension what ``rows`` of silver bring; write nothing if that is nothing.
 
@@ -201,9 +207,16 @@ def _extend_dimension(build: Callable[[DataFrame], DataFrame], rows: DataFrame,
     new = build(rows)
     table, copy = (read_parquet_or_none(rows.sparkSession, p, new.schema) for p in (path, f"{path}_next"))
     shared = [c for c in new.columns if c in rows.columns]
-    merged = build(reduce(DataFrame.unionByName, [part.select(shared) for part in (rows, table, copy) if part is not None]))
-    if table is None or not merged.exceptAll(table).isEmpty():
-        _replace_dimension(cut_lineage(merged), path)  # neither can be read while it is replaced
+    parts = [part.select(shared) for part in (rows, table, copy) if part is not None]
+    merged = cut_lineage(build(reduce(DataFrame.unionByName, parts)))  # neither can be read while it is replaced
+    if table is None or _dimension_size(merged) != _dimension_size(table):
+        _replace_dimension(merged, path)
+
+
+def _stored_by_date(silver: DataFrame) -> bool:
+    """Whether silver is read from files that hold one export date each."""
+    files = silver.inputFiles()
+    return bool(files) and all("/export_date=" in f for f in files)
 
 
 def publish_gold(spark: SparkSession, silver: DataFrame, gold_root: str) -> dict[str, str]:
@@ -214,7 +227,7 @@ def publish_gold(spark: SparkSession, silver: DataFrame, gold_root: str) -> dict
     date; every stored date is replaced, also by nothing.  Silver read from its
     stored table has its dates in files of their own, so that no fact is shuffled.
     """
-    paths, stored = _gold_paths(gold_root), bool(silver.inputFiles()) and all("/export_date=" in f for f in silver.inputFiles())
+    paths, stored = _gold_paths(gold_root), _stored_by_date(silver)
     _run_together([
         lambda: _replace_dimension(dim_drug(silver), paths["dim_drug"]),
         lambda: _replace_dimension(dim_manufacturer(silver), paths["dim_manufacturer"]),
@@ -234,12 +247,12 @@ def publish_gold_day(spark: SparkSession, silver: DataFrame, gold_root: str, exp
     stopped on the way and the next date published after it.
     """
     days = _as_dates([export_date])
-    rows, paths = silver.where(F.col("export_date") == F.lit(days[0])), _gold_paths(gold_root)
+    rows, paths, stored = silver.where(F.col("export_date") == F.lit(days[0])), _gold_paths(gold_root), _stored_by_date(silver)
     writes = [
         lambda: _extend_dimension(dim_drug, rows, paths["dim_drug"]),
         lambda: _extend_dimension(dim_manufacturer, rows, paths["dim_manufacturer"]),
-        lambda: replace_days(fact_shortages(rows), paths["fact_shortages"], "last_updated_date", FACT_SCHEMA, days),
-        lambda: replace_days(fact_rejects(rows), paths["fact_rejects"], "export_date", REJECT_SCHEMA, days),
+        lambda: replace_days(fact_shortages(rows), paths["fact_shortages"], "last_updated_date", FACT_SCHEMA, days, gathered=stored),
+        lambda: replace_days(fact_rejects(rows), paths["fact_rejects"], "export_date", REJECT_SCHEMA, days, gathered=stored),
     ]
     if read_parquet_or_none(spark, paths["dim_status"]) is None:
         writes.append(lambda: write_table(dim_status(spark), paths["dim_status"]))

@@ -93,3 +93,11 @@ def test_silver_is_gathered_by_date_without_its_keys(spark, sf001, capsys):
     gathered = [b for b in plan_of(silver, capsys).split("\n\n") if "REBALANCE_PARTITIONS_BY_COL" in b]
     assert gathered and not [b for b in gathered if "shortage_id" in b]
     assert silver.where("shortage_id IS NULL OR length(shortage_id) <> 32").isEmpty()
+
+
+def test_one_stored_date_reaches_the_star_without_a_shuffle(spark, sf001, tmp_path, monkeypatch):
+    stored = pipeline.publish_silver(spark, shortages.feed(spark, sf001), f"{tmp_path}/silver")
+    asked, write = [], pipeline.replace_days
+    monkeypatch.setattr(pipeline, "replace_days", lambda *a, **k: (asked.append(k.get("gathered")), write(*a, **k)))
+    pipeline.publish_gold_day(spark, stored, f"{tmp_path}/gold", "2024-03-02")
+    assert asked == [True, True]
