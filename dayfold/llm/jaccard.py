@@ -7,10 +7,10 @@ Similarity is intersection over union.  The join loses no link:
    similar sets share one among the first few of both, so nodes that share
    such an n-gram join a candidate group.  Texts that only have a common
    passage in common never meet: their rare n-grams differ.
-3. Inside a candidate group, sets already linked form small groups of their
-   own, each with the union of its members' n-grams as a row of a bit matrix.
-   The overlap of a new set with that union bounds its overlap with every
-   member, so only groups that reach the needed overlap are opened.
+3. Inside a candidate group, n-grams are ordered anew by how many of its sets
+   hold them.  How many of its rarest ones a set shares with another bounds
+   their overlap, so that among thousands of edited copies of one text few
+   pairs are compared in full.  Sets already linked aren't compared again.
 4. Links found in all groups are merged into connected components.
 """
 
@@ -31,9 +31,6 @@ from dayfold.llm.textbytes import LOWER, SpanHasher, mix, text_blocks, word_ngra
 from dayfold.session import cut_lineage
 from dayfold.sources.tables import read_table
 
-#: Columns of the bit matrix of unions; n-grams that share a column only raise the bound.
-_COLUMNS_LOG2 = 13
-
 
 def ngram_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
     """The sorted hashes of each text's distinct n-grams of lower-cased words."""
@@ -129,58 +126,52 @@ def _edges_of_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     )
 
 
-class _Groups:
-    """Linked sets so far, each group's union a row of the bit matrix."""
-
-    def __init__(self, percent: int, sets: list[np.ndarray]):
-        self.percent, self.sets = percent, sets
-        tokens, ids = np.unique(np.concatenate(sets), return_inverse=True)
-        self.ids = np.split(ids, np.cumsum([len(s) for s in sets])[:-1])
-        self.marked = np.zeros(len(tokens), bool)
-        self.matrix = np.zeros((4, 1 << _COLUMNS_LOG2), bool)
-        self.members: list[list[int]] = []
-
-    def _links(self, x: int, y: int) -> bool:
-        """Whether set y is similar to x, whose tokens are marked."""
-        a, b = len(self.sets[x]), len(self.sets[y])
-        if 100 * min(a, b) < self.percent * max(a, b):
-            return False
-        common = int(np.count_nonzero(self.marked[self.ids[y]]))
-        return 100 * common >= self.percent * (a + b - common)
-
-    def add(self, x: int) -> None:
-        columns = (self.sets[x] >> np.uint64(64 - _COLUMNS_LOG2)).astype(np.int64)
-        bound = np.count_nonzero(self.matrix[: len(self.members), columns], axis=1)
-        self.marked[self.ids[x]] = True
-        home = None
-        for g in np.flatnonzero(100 * bound >= self.percent * len(columns)):
-            group = self.members[g]
-            hit = next((i for i, y in enumerate(group) if self._links(x, y)), None)
-            if hit is None:
-                continue
-            group.insert(0, group.pop(hit))  # a set that links with many is tried first
-            if home is None:
-                home = g
-            else:
-                self.members[home] += group
-                self.matrix[home] |= self.matrix[g]
-                self.members[g], self.matrix[g] = [], False
-        self.marked[self.ids[x]] = False
-        if home is None:
-            home = len(self.members)
-            self.members.append([])
-            if home == len(self.matrix):
-                self.matrix = np.concatenate([self.matrix, np.zeros_like(self.matrix)])
-        self.members[home].append(x)
-        self.matrix[home, columns] = True
-
-
 def link_sets(sets: list[np.ndarray], percent: int) -> list[list[int]]:
-    """Groups of the sets connected by a similarity of ``percent`` or more, as positions."""
-    groups = _Groups(percent, sets)
-    for x in sorted(range(len(sets)), key=lambda i: len(sets[i])):
-        groups.add(x)
-    return [g for g in groups.members if g]
+    """Groups of the sets connected by a similarity of ``percent`` or more, as positions.
+
+    Each set looks among the smaller ones for those that share enough of its
+    locally rarest n-grams; only these are compared with it in full.
+    """
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    sizes = np.array([len(sets[i]) for i in order])
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    _, ids, counts = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True, return_counts=True)
+    rarest = np.argsort(counts, kind="stable")
+    rank = np.empty(len(counts), np.int32)
+    rank[rarest] = np.arange(len(counts))
+    keys = np.repeat(np.arange(len(sets)), sizes) * len(counts) + rank[ids]
+    keys.sort()  # by set, then from its rarest n-gram on
+    own = np.split((keys % len(counts)).astype(np.int32), starts[1:-1])
+    first = np.concatenate([[0], np.cumsum(counts[rarest])])
+    holders, filled = np.empty(starts[-1], np.int32), first[:-1].copy()  # the sets so far that hold an n-gram
+    marked, group = np.zeros(len(counts), bool), np.arange(len(sets))
+    for x, grams in enumerate(own):
+        size = len(grams)
+        few = size - -(-percent * size // 100) + 1
+        shared = np.bincount(np.concatenate([holders[first[g] : filled[g]] for g in grams[:few]]), minlength=x)
+        holders[filled[grams]] = x
+        filled[grams] += 1
+        needed = percent * (size + sizes[:x])
+        near = np.flatnonzero((shared > 0) & (100 * sizes[:x] >= percent * size) & ((100 + percent) * (shared + size - few) >= needed))
+        later = starts[near + 1] - np.searchsorted(keys, near * len(counts) + grams[few - 1], "right")
+        near = near[(100 + percent) * (shared[near] + later) >= needed[near]]
+        near = near[np.argsort(-shared[near], kind="stable")]
+        marked[grams] = True
+        step = 1
+        while len(near):
+            tried, near = near[:step], near[step:]
+            common = np.array([np.count_nonzero(marked[own[y]]) for y in tried])
+            for g in np.unique(group[tried[(100 + percent) * common >= needed[tried]]]):
+                if group[x] == x:
+                    group[x] = g
+                else:
+                    group[group == g] = group[x]
+            near = near[group[near] != group[x]]
+            step = min(4 * step, 256)
+        marked[grams] = False
+    by_group = np.argsort(group, kind="stable")
+    cuts = np.flatnonzero(np.diff(group[by_group])) + 1
+    return [x.tolist() for x in np.split(order[by_group], cuts)]
 
 
 def _verify(n: int, percent: int):
@@ -197,7 +188,8 @@ def _verify(n: int, percent: int):
     return run
 
 
-def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, task_grams: int = 20_000_000) -> DataFrame:
+def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, task_grams: int = 20_000_000,
+                   task_sets: int = 10_000) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document.
 
     Two documents link when their sets of ``n``-word shingles have an
@@ -207,8 +199,9 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, task_grams: i
     of fewer than ``n`` words has all its words as its one shingle; without
     words, or NULL, it has none and links with nothing.
 
-    A candidate group of over ``task_grams`` shingles is dealt out to several
-    tasks as pairs of blocks, so that no pair of its members is missed.
+    A candidate group of over ``task_grams`` shingles or ``task_sets`` sets is
+    dealt out to several tasks as pairs of blocks, so that no pair of its
+    members is missed.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     parts = text_partitions(texts)
@@ -222,7 +215,8 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, task_grams: i
     keys = grouped.cogroup(counts.groupBy("home")).applyInArrow(_keys(n, percent, parts), "part int, keys binary, nodes binary")
     edges = deal(keys, parts).mapInArrow(_edges_of_keys, "u long, v long")
     candidates = connected_components(edges).join(nodes, "node")
-    sizes = candidates.groupBy("root").agg(F.ceil(F.sum("size") * 2 / F.lit(task_grams)).cast("int").alias("blocks"))
+    tasks = F.greatest(F.sum("size") / F.lit(task_grams), F.count(F.lit(1)) / F.lit(task_sets))
+    sizes = candidates.groupBy("root").agg(F.ceil(tasks * 2).cast("int").alias("blocks"))
     placed = candidates.join(sizes, "root").withColumn("blocks", F.when(F.col("blocks") <= 2, 1).otherwise(F.col("blocks")))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     placed = (

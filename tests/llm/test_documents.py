@@ -97,6 +97,27 @@ def test_large_groups_are_split_without_losing_links(docs, rows):
     assert got == brute.groups(rows, 1, 50)
 
 
+def test_edited_copies_are_seldom_compared(monkeypatch):
+    # Made-up sets: half of them differ from one text in few n-grams and link, half in too many.
+    rng, n = np.random.default_rng(3), 200
+    sets = []
+    for i in range(n):
+        own = np.arange(400, dtype=np.uint64)
+        edited = rng.choice(400, 10 if i % 2 else 80, replace=False)
+        own[edited] = 1000 * (i + 1) + edited
+        sets.append(np.sort(own))
+    compared, count = [], np.count_nonzero
+    monkeypatch.setattr(jaccard.np, "count_nonzero", lambda *a, **k: compared.append(1) or count(*a, **k))
+    groups = jaccard.link_sets(sets, 85)
+    assert sorted(map(sorted, groups), key=len)[-1] == list(range(1, n, 2)) and len(groups) == n // 2 + 1
+    assert len(compared) < 2 * n
+
+
+def test_many_small_sets_are_dealt_out(spark, docs, rows):
+    got = {r.doc_id: r.component_id for r in jaccard.similar_groups(docs, 1, 50, task_sets=3).collect()}
+    assert got == brute.groups(rows, 1, 50)
+
+
 def test_one_of_each_group_stays(spark, docs, rows):
     kept = jaccard.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
