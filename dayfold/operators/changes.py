@@ -75,7 +75,8 @@ def dedup_snapshot(keyed: DataFrame, order: Sequence[str] = DEDUP_ORDER) -> Data
     ``row_number() == 1`` over the key is planned with a partial window group
     limit before the shuffle, so repeated copies are dropped map-side.
     """
-    w = Window.partitionBy("export_date", "shortage_id").orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    # Hashes first: rows are sorted by them, and nearly all differ in their first bytes.
+    w = Window.partitionBy("shortage_id", "export_date").orderBy(*[F.col(c).desc_nulls_last() for c in order])
     return (
         keyed.withColumn("_pick", F.row_number().over(w))
         .where(F.col("_pick") == 1)
@@ -161,7 +162,7 @@ def silver_history(records: DataFrame, export_dates: DataFrame | None = None,
     moved = seen.select("shortage_id", "export_date", change.alias("_change"), (~F.col("_after")).alias("_gone")).where(
         "_change <> 'unchanged' OR _gone")
     # In a steady feed few rows change, but on a first load all do: too many to broadcast.
-    joined = snapshot.join(moved.hint("merge"), ["export_date", "shortage_id"], "left")
+    joined = snapshot.join(moved.hint("merge"), ["shortage_id", "export_date"], "left")
     own = F.struct("export_date", F.coalesce("_change", F.lit("unchanged")).alias("change_type"))
     resolved = F.struct(F.date_add("export_date", 1).alias("export_date"), F.lit("resolved").alias("change_type"))
     rows = joined.select("shortage_id", *RECORD_COLUMNS, F.inline(F.when(F.col("_gone"), F.array(own, resolved)).otherwise(F.array(own))))

@@ -54,9 +54,12 @@ def dim_drug(silver: DataFrame) -> DataFrame:
     ``related_treatments`` is the sorted, duplicate-free union of the pair's
     non-NULL treatments over all rows.  ``collect_set`` aggregates partially on
     the map side, so a group's buffer is bounded by its distinct treatments.
+    Most rows repeat those of other days and are dropped before that.
     """
     return (
-        silver.select("drug_name", "ndc", F.explode_outer("related_treatments").alias("t"))
+        silver.select("drug_name", "ndc", "related_treatments")
+        .distinct()
+        .select("drug_name", "ndc", F.explode_outer("related_treatments").alias("t"))
         .groupBy("drug_name", "ndc")
         .agg(F.array_sort(F.collect_set("t")).alias("related_treatments"))
         .withColumn("drug_id", drug_key())

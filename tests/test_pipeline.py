@@ -32,6 +32,15 @@ def silver_of(spark, rows):
     return sorted(out.collect(), key=lambda r: (r["export_date"], r["drug_name"] or "", r["manufacturer_name"] or ""))
 
 
+def test_drugs_take_apart_each_list_of_treatments_once(spark):
+    lists = F.from_json(F.lit('[["b", "a"], ["a", null], [], null]'), "array<array<string>>")
+    days = spark.range(50).selectExpr("'D' AS drug_name", "CAST(NULL AS string) AS ndc", "CAST(id % 4 AS int) AS i")
+    silver = days.withColumn("related_treatments", F.element_at(lists, F.col("i") + 1))
+    drugs = star.dim_drug(silver)
+    assert [tuple(r)[:3] for r in drugs.collect()] == [("D", None, ["a", "b"])]
+    assert "Aggregate" in drugs._jdf.queryExecution().optimizedPlan().toString().partition("Generate explode")[2]
+
+
 def test_record_key_matches_published_example(spark):
     df = spark.createDataFrame([("Test Drug", "Test Manufacturer", None)], "d string, m string, n string")
     assert df.select(record_key("d", "m", "n")).first()[0] == "f352e9aa58335df53ed1582154187f61"
