@@ -1,24 +1,28 @@
 """An inventory of all fields that occur in JSON documents, whatever they are called.
 
-Explicit schemas pass over fields that they don't name.  Here every document is
-parsed as a ``VARIANT``, which keeps whatever it holds, and is taken apart level
-by level.
+Explicit schemas pass over fields that they don't name.  Here a document is
+whatever parses as a ``VARIANT``.  Its fields are counted where it is read, all
+values of a path at once: most documents repeat a few paths many times, and a
+row for each value would cost far more than reading the text.
 """
 
 from __future__ import annotations
 
+import json
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from dayfold.session import cut_lineage
 from dayfold.sources.landed import files, is_readable, read_documents
 
-#: Levels of nesting that are taken apart in one pass.
-_LEVELS = 8
+#: Documents whose counts are passed on together.
+_SLICE = 100
+_KINDS = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 _REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
@@ -40,70 +44,70 @@ def parse_documents(landed: DataFrame, body: str = "body") -> DataFrame:
         return files(landed).withColumn("document", parsed)
 
 
-def _node(path: Column, kind: Column | None, value: Column | None) -> Column:
-    """A value that is still to be taken apart, or one whose type is known."""
-    return F.struct(path.alias("path"), (F.lit(None).cast("string") if kind is None else kind).alias("kind"),
-                    (F.lit(None).cast("variant") if value is None else value).alias("value"))
-
-
-def _children(path: Column, fields: Column, elements: Column) -> Column:
-    """What an object or array holds; NULL for other values."""
-    name = F.when(path == "", "").otherwise(F.concat(path, F.lit(".")))
-    nothing = F.parse_json(F.lit("null"))
-    return F.coalesce(F.transform(fields, lambda e: _node(F.concat(name, e["key"]), None, F.coalesce(e["value"], nothing))),
-                      F.transform(elements, lambda v: _node(F.concat(path, F.lit("[]")), None, F.coalesce(v, nothing))))
-
-
-def _opened(value: Column) -> tuple[Column, Column]:
-    """The fields of a value that is an object, and the elements of one that is an array."""
-    return (F.map_entries(F.try_variant_get(value, "$", "map<string,variant>")).alias("fields"),
-            F.try_variant_get(value, "$", "array<variant>").alias("elements"))
-
-
-def _kind(value: Column) -> Column:
-    schema = F.schema_of_variant(value)  # of a single value, as others are told by what they hold
-    return (
-        F.when(F.col("fields").isNotNull(), "object").when(F.col("elements").isNotNull(), "array").when(F.is_variant_null(value), "null")
-        .when(schema == "STRING", "string").when(schema == "BOOLEAN", "boolean").otherwise("number")
-    )
-
-
-def _taken_apart(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``nodes``, each open one followed by what it holds."""
-    path, kind, value = F.col("path"), F.col("kind"), F.col("value")
-    opened = nodes.select(*keys, "path", "kind", "value", *_opened(value))
-    itself = F.array(_node(path, F.coalesce(kind, _kind(value)), None))
-    inside = _children(path, F.col("fields"), F.col("elements"))
-    return opened.select(*keys, F.inline(F.concat(itself, F.coalesce(inside, F.array().cast("array<struct<path:string,kind:string,value:variant>>")))))
-
-
-def field_counts(documents: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
-    """Every path and type in the ``document`` of each ``key``, with its number of ``values`` and ``documents``.
-
-    A path joins the keys of objects by ``.``; elements of an array have its
-    path and ``[]``.  Types are object, array, string, number, boolean and
-    null.  Counts are kept for each combination of the columns ``by``.  Values
-    are counted where they are read; a document sends one row for each path
-    and type.  Nesting may be of any depth: what is deeper than a pass reaches
-    is stored and taken apart by the next one.
+def _paths(document: dict) -> Counter[tuple[str, str]]:
+    """How many values each path and type has in a parsed document, at any depth."""
+    found, unopened = Counter(), [("", [document])]
+    while unopened:
+        path, values = unopened.pop()
+        inside = defaultdict(list)
+        for value in values:
+            if type(value) is dict:
+                for name, v in value.items():
+                    inside[f"{path}.{name}" if path else name].append(v)
+            elif type(value) is list and value:
+                inside[f"{path}[]"] += value
+        for where, held in inside.items():
+            types = Counter(map(type, held))
+            for kind, n in types.items():
+                found[where, _KINDS.get(kind, "number")] += n
+            if dict in types or list in types:
+                unopened.append((where, held))
+    return found
+
+
+def _count(keys: Sequence[str]):
+    """The paths and types of each document, beside its ``keys``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), _SLICE):
+                part = batch.slice(at, _SLICE)
+                rows, paths, types, values = [], [], [], []
+                for row, body in enumerate(part.column("body")):
+                    for (path, kind), n in _paths(json.loads(body.as_py().decode(errors="replace"))).items():
+                        rows.append(row)
+                        paths.append(path.encode(errors="replace"))  # an escape can name half a character
+                        types.append(kind)
+                        values.append(n)
+                counted = [pa.array(paths, pa.binary()).cast(pa.string()), pa.array(types, pa.string()), pa.array(values, pa.int64())]
+                kept = [part.column(k).take(pa.array(rows, pa.int64())) for k in keys]
+                yield pa.RecordBatch.from_arrays([*kept, *counted], names=[*keys, "path", "type", "values"])
+
+    return run
+
+
+def field_counts(documents: DataFrame, key: str | None, by: Sequence[str] = ()) -> DataFrame:
+    """Every path and type in the documents of each ``key``, with its number of ``values`` and ``documents``.
+
+    ``documents`` come from :func:`parse_documents`, with their text in column
+    ``body``.  Rows of one ``key`` count as one document; without a key, each
+    row is a document of its own, and only totals are shuffled.  A path joins the keys of objects by ``.``;
+    elements of an array have its path and ``[]``.  Types are object, array,
+    string, number, boolean and null.  Counts are kept for each combination of
+    the columns ``by``.
     """
-    keys = [key, *by]
-    open_nodes = documents.where("document IS NOT NULL").select(*keys, *_opened(F.col("document"))).select(
-        *keys, F.inline(_children(F.lit(""), F.col("fields"), F.col("elements"))))
-    found = []
-    while True:
-        nodes = reduce(lambda rows, _: _taken_apart(rows, keys), range(_LEVELS), open_nodes)
-        counted = cut_lineage(nodes.groupBy(*keys, "path", "kind").agg(F.count(F.lit(1)).alias("values")))
-        found.append(counted.where("kind IS NOT NULL"))
-        if counted.where("kind IS NULL").isEmpty():
-            break
-        open_nodes = cut_lineage(nodes.where("kind IS NULL"))
-    every = reduce(DataFrame.unionByName, found).groupBy(*keys, "path", "kind").agg(F.sum("values").alias("values"))
-    return every.groupBy(*by, "path", F.col("kind").alias("type")).agg(
-        F.sum("values").alias("values"), F.count(F.lit(1)).alias("documents"))
+    keys = [*by] if key is None else [key, *by]
+    kinds = T.StructType([documents.schema[k] for k in keys]).add("path", "string").add("type", "string").add("values", "long")
+    texts = documents.where("document IS NOT NULL").select(*keys, F.col("body").cast("binary").alias("body"))
+    found = texts.mapInArrow(_count(keys), kinds)
+    if key is not None:
+        found = found.groupBy(*keys, "path", "type").agg(F.sum("values").alias("values"))
+    return found.groupBy(*by, "path", "type").agg(F.sum("values").alias("values"), F.count(F.lit(1)).alias("documents"))
 
 
 def file_fields(spark: SparkSession, path: str, glob: str = "*.json") -> tuple[DataFrame, DataFrame]:
     """The fields of all JSON files below a folder, at any depth, and the files that can't be read."""
-    documents = parse_documents(read_documents(spark, path, glob))
-    return field_counts(documents, "member"), documents.where("document IS NULL").select(F.col("member").alias("file_path"))
+    # Spark gives a task few small files, and starting it takes longer than reading them.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    documents = parse_documents(read_documents(spark, path, glob).coalesce(tasks))
+    return field_counts(documents, None), documents.where("document IS NULL").select(F.col("member").alias("file_path"))

@@ -60,6 +60,44 @@ def test_files_at_any_depth(spark, tmp_path):
     assert {r.file_path[-6:] for r in unread.collect()} == {f"{i}.json" for i in range(5, 9)}
 
 
+def test_unusual_texts_are_counted(spark):
+    # Made-up documents: a byte that isn't UTF-8, half a character in a name, a number beyond a double, 900 levels.
+    bodies = [b'{"a": "\xe9", "\xe9": 1}', b'{"\\ud800": null}', b'{"a": 1e999}', b'{"a": ' + b"[" * 900 + b"]" * 900 + b"}"]
+    rows = spark.createDataFrame([(None, "m", b) for b in bodies], "file_id long, member string, body binary")
+    documents = fields.parse_documents(rows.withColumn("body", rows.body.cast("string")))
+    want = {("a", "string"): (1, 1), ("\ufffd", "number"): (1, 1), ("?", "null"): (1, 1), ("a", "number"): (1, 1)}
+    want |= {("a" + "[]" * i, "array"): (1, 1) for i in range(900)}
+    for key in ("file_id", None):
+        got = fields.field_counts(documents, key).collect()
+        assert {(r.path, r.type): (r["values"], r.documents) for r in got} == want
+
+
+def test_only_totals_of_files_are_shuffled(spark, tmp_path):
+    # Made-up documents.
+    for i in range(20):
+        (tmp_path / f"{i}.json").write_text(json.dumps({"rows": [{"n": n, "t": "x"} for n in range(500)]}))
+    found, _ = fields.file_fields(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(path") == plan.count("Exchange") == 1 and "ExistingRDD" not in plan
+    assert {(r.path, r.type, r["values"], r.documents) for r in found.collect()} == {
+        ("rows", "array", 20, 20), ("rows[]", "object", 10000, 20), ("rows[].n", "number", 10000, 20), ("rows[].t", "string", 10000, 20)}
+
+
+def test_small_files_share_tasks(spark, tmp_path):
+    for i in range(60):  # made-up documents
+        (tmp_path / f"{i}.json").write_text('{"n": 1}' if i % 2 else "{")
+    cost, most = "spark.sql.files.openCostInBytes", "spark.sql.files.maxPartitionBytes"
+    before = {name: spark.conf.get(name) for name in (cost, most)}
+    try:
+        spark.conf.set(most, spark.conf.get(cost))  # so that each file is a partition
+        found, unread = fields.file_fields(spark, str(tmp_path))
+        assert unread.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert [tuple(r) for r in found.collect()] == [("n", "number", 30, 30)] and unread.count() == 30
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @pytest.mark.parametrize("folder", data_sets(), ids=os.path.basename)
 def test_landed_documents(spark, folder):
     unread = {r.file_id for r in landing.unreadable_documents(spark, folder).collect()}
