status_transitions: compare each snapshot row with the key's previous one

Symptom: the query shuffled far more data than counting status changes needs.
Evidence: it joined the daily snapshots with themselves, so the feed was scanned and whole records were shuffled twice (2.2 million feed rows: 4,494,510 rows read, 611 MB shuffled).
Fix: read each key's previous status with a window, drop copies by the first report and status alone, and shuffle keys as bytes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 811 -> 419 s, shuffle 7.26 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.21 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 671 -> 269 MB; at 6 GB of input CPU 3918 -> 1569 s, shuffle 43.69 -> 7.83 GB, spill 9.30 -> 0.00 GB, read 3.51 -> 1.27 GB, longest task 64 -> 35 s, peak JVM execution memory of a task 1309 -> 503 MB; with hot keys, at 1 GB of input CPU 743 -> 380 s, shuffle 7.23 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.21 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 705 -> 269 MB.

@@ -8,12 +8,15 @@ date's snapshot, which saves the change-detection join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayfold.functions.dates import iso_date, str_to_date, text_date
 from dayfold.functions.strings import pad_left
 from dayfold.operators.changes import (
+    DEDUP_ORDER,
     change_between,
     dedup_snapshot,
     keyed_records,
@@ -38,9 +41,15 @@ def feed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "shortage_feed")
 
 
-def snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """De-duplicated daily snapshots (one row per export date and key)."""
-    return dedup_snapshot(keyed_records(feed(spark, root)))
+def snapshots(spark: SparkSession, root: str, order: Sequence[str] = DEDUP_ORDER, byte_keys: bool = False) -> DataFrame:
+    """De-duplicated daily snapshots (one row per export date and key).
+
+    A job that reads only the first columns of ``order`` may leave out those
+    after them: copies that tie so far are alike in what it reads, and no other
+    column is shuffled.  ``byte_keys`` are half the size of their text, for jobs that don't return them.
+    """
+    records = keyed_records(feed(spark, root))
+    return dedup_snapshot(records.withColumn("shortage_id", F.unhex("shortage_id")) if byte_keys else records, order)
 
 
 def silver(spark: SparkSession, root: str) -> DataFrame:
@@ -289,14 +298,16 @@ def status_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Counts of (from_status, to_status) over updated silver rows.
 
     An updated row on d is a key present in the snapshots of d and d-1 with a
-    different status, so the previous status comes from the shifted snapshot.
+    different status, so each row is compared with the key's previous one.
     """
-    snap = snapshots(spark, root)
-    cur = snap.select("shortage_id", "export_date", F.col("status").alias("to_status"))
-    prev = snap.select(
-        "shortage_id", F.date_add("export_date", 1).alias("export_date"), F.col("status").alias("from_status")
+    snap = snapshots(spark, root, order=["first_reported_date", "status"], byte_keys=True)
+    by_key = Window.partitionBy("shortage_id").orderBy("export_date")
+    steps = snap.select(
+        F.lag("status").over(by_key).alias("from_status"),
+        F.col("status").alias("to_status"),
+        (F.lag("export_date").over(by_key) == F.date_sub("export_date", 1)).alias("next_day"),
     )
-    moved = cur.join(prev, ["shortage_id", "export_date"]).where(~F.col("from_status").eqNullSafe(F.col("to_status")))
+    moved = steps.where(F.col("next_day") & ~F.col("from_status").eqNullSafe(F.col("to_status")))
     return moved.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
 
 

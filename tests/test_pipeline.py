@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dayfold.operators import changes, star
 from dayfold.operators.keys import drug_key, record_key
-from dayfold.plans import pipeline
+from dayfold.plans import pipeline, shortages
 from dayfold.session import scratch_path
 from dayfold.sources.tables import FEED_SCHEMA
 
@@ -216,3 +216,21 @@ def test_compared_columns_are_a_parameter(spark, compare):
     snap = changes.dedup_snapshot(changes.keyed_records(f))
     out = changes.silver_history(snap, compare=compare).where(F.col("export_date") == D(2024, 1, 2)).first()
     assert out["change_type"] == ("unchanged" if compare == ("status",) else "updated")
+
+
+def test_status_moves_with_copies_gaps_and_missing_values(spark, monkeypatch):
+    rows = [
+        ("2024-01-01", "A", "M", "1", "Active", "r", [], "2023-01-01"),
+        ("2024-01-01", "A", "M", "1", "Resolved", "r", [], "2022-01-01"),  # the later first report wins
+        ("2024-01-02", "A", "M", "1", None, "r", [], "2023-01-01"),
+        ("2024-01-02", "A", "M", "1", "Active", "r", [], None),
+        ("2024-01-04", "A", "M", "1", "Active", "r", [], "2023-01-01"),  # after a day without it
+        ("soon", "B", None, None, "Unheard", None, None, None),
+        ("2024-01-01", "B", None, None, None, None, None, None),
+        ("2024-01-02", "b", None, None, "x", None, None, None),
+        ("2024-01-02", "b", None, None, "X", None, None, None),
+        ("2024-01-03", "B", None, None, "X", None, None, None),
+        ("2024-01-03", "B", None, None, "X", None, None, None),
+    ]
+    monkeypatch.setattr(shortages, "feed", lambda *_: feed_rows(spark, rows))
+    assert {tuple(r) for r in shortages.status_transitions(spark, "").collect()} == {("Active", None, 1), (None, "x", 1), ("x", "X", 1)}

@@ -68,6 +68,13 @@ def test_whole_records_are_shuffled_only_to_drop_copies(spark, sf001, capsys):
     assert len(blocks) == 2  # of the same rows, so that the second one is reused
 
 
+def test_status_moves_shuffle_only_keys_dates_and_statuses(spark, sf001, capsys):
+    blocks = plan_of(shortages.status_transitions(spark, sf001), capsys).split("\n\n")
+    assert len([b for b in blocks if ") Scan parquet" in b]) == 1
+    shuffled = [b for b in blocks if ") Exchange\n" in b]
+    assert shuffled and not [b for b in shuffled if "drug_name" in b or "shortage_reason" in b]
+
+
 def test_stored_dates_reach_the_star_without_a_shuffle(spark, sf001, tmp_path, monkeypatch):
     stored = pipeline.publish_silver(spark, shortages.feed(spark, sf001), f"{tmp_path}/silver")
     asked, write = [], pipeline.replace_days
