@@ -26,7 +26,7 @@ from dayfold.operators.changes import (
 from dayfold.operators.keys import record_key
 from dayfold.operators.star import ACTIVE_STATUS_IDS, dim_drug, dim_manufacturer, fact_rejects, reject_reason, status_id
 from dayfold.plans import pipeline
-from dayfold.session import scratch_path
+from dayfold.session import cut_lineage, scratch_path
 from dayfold.sources.sinks import write_partitions
 from dayfold.sources.tables import SCHEMAS, read_table
 
@@ -186,23 +186,35 @@ def gold_date_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publish the star one export date at a time; report what each date added to it."""
     base = scratch_path(spark, "gold_by_date")
     stored = pipeline.publish_silver(spark, feed(spark, root), f"{base}/silver")
+    report = cut_lineage(publishing_report(stored))
     # One row per export day: a bounded list of dates, not data.
-    days = [r[0] for r in stored.select("export_date").where("export_date IS NOT NULL").distinct().orderBy("export_date").collect()]
-    for day in days:
-        pipeline.publish_gold_day(spark, stored, f"{base}/gold", day)
-    return publishing_report(stored)
+    for row in report.where("export_date IS NOT NULL").orderBy("export_date").collect():
+        pipeline.publish_gold_day(spark, stored, f"{base}/gold", row["export_date"])
+    return report
 
 
 def publishing_report(silver_rows: DataFrame) -> DataFrame:
-    """Per export date: facts, rejects, dimension rows that no earlier date has, and the dimensions' sizes."""
-    rejected = F.count(F.when(reject_reason().isNotNull(), 1))
-    report = silver_rows.groupBy("export_date").agg(
-        (F.count(F.lit(1)) - rejected).alias("fact_rows"), rejected.alias("rejected_rows")
+    """Per export date: facts, rejects, dimension rows that no earlier date has, and the dimensions' sizes.
+
+    Dates, drugs and manufacturers are grouped in one scan; each drug and
+    manufacturer then counts for its first date.
+    """
+    drug, manufacturer = ["drug_name", "ndc"], ["manufacturer_name"]
+    groups = silver_rows.groupingSets([["export_date"], drug, manufacturer], "export_date", *drug, *manufacturer).agg(
+        (F.grouping("export_date") == 0).alias("is_date"),
+        (F.grouping("drug_name") == 0).alias("is_drug"),
+        (F.grouping("manufacturer_name") == 0).alias("is_manufacturer"),
+        F.min("export_date").alias("first_date"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count(reject_reason()).alias("rejected"),
+    )
+    dated = F.col("first_date").isNotNull()
+    report = groups.groupBy(F.col("first_date").alias("export_date")).agg(
+        F.sum(F.when(F.col("is_date"), F.col("rows") - F.col("rejected"))).alias("fact_rows"),
+        F.sum(F.when(F.col("is_date"), F.col("rejected"))).alias("rejected_rows"),
+        F.count_if(F.col("is_drug") & dated).alias("new_drugs"),
+        F.count_if(F.col("is_manufacturer") & dated).alias("new_manufacturers"),
     )
-    for name, key in {"drugs": ["drug_name", "ndc"], "manufacturers": ["manufacturer_name"]}.items():
-        first = silver_rows.groupBy(*key).agg(F.min("export_date").alias("export_date"))
-        report = report.join(first.groupBy("export_date").agg(F.count(F.lit(1)).alias(f"new_{name}")), "export_date", "left")
-    report = report.fillna(0, ["new_drugs", "new_manufacturers"])
     so_far = Window.orderBy("export_date")  # over one row per day
     return report.select(
         "export_date", "fact_rows", "rejected_rows", "new_drugs", "new_manufacturers",

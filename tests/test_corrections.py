@@ -73,6 +73,22 @@ def test_gold_by_date_equals_gold_at_once(spark):
     assert report == [(1, 0, 1, 1, 1, 1), (1, 1, 1, 1, 2, 2), (1, 2, 1, 1, 3, 3), (1, 1, 0, 0, 3, 3)]
 
 
+def test_publishing_report_reads_silver_once(spark, capsys):
+    day = dt.date(2024, 1, 1)
+    rows = [
+        (day, "A", "1", "M", "Active"), (day, "A", "1", "M", "Active"), (day, "A", None, None, "Active"), (day, None, None, "N", None),
+        (dt.date(2024, 1, 2), "A", None, "M", "Unheard"), (dt.date(2024, 1, 2), "a", "1", "", "Resolved"),
+        (None, "B", "2", "O", "Active"), (None, "A", "1", None, "Active"),
+    ]
+    silver = spark.createDataFrame(rows, "export_date date, drug_name string, ndc string, manufacturer_name string, status string")
+    report = shortages.publishing_report(silver)
+    # Rows without a date count as facts or rejects, but their names are new on no date.
+    assert [tuple(r)[1:] for r in report.orderBy("export_date").collect()] == [(1, 1, 0, 0, 0, 0), (2, 2, 3, 3, 3, 3), (1, 1, 1, 1, 4, 4)]
+    assert shortages.publishing_report(silver.limit(0)).isEmpty()
+    report.explain()
+    assert capsys.readouterr().out.count("Scan ExistingRDD") == 1
+
+
 def test_bronze_documents_become_silver(spark):
     # Documents made up for the test.
     one = '{"results": [{"drug_name": "Test Drug", "manufacturer_name": "Test Manufacturer", "status": "Active"}]}'
